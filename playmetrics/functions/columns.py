@@ -53,7 +53,7 @@ def be_bytes_to_long(b) -> Column:
 def decimal_text_to_long(s) -> Column:
     """Unsigned decimal text to a long; null when not all digits or too large."""
     s = col_(s)
-    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("long"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("long"))
 
 
 def customer_number(s) -> Column:
@@ -63,7 +63,7 @@ def customer_number(s) -> Column:
     null (tabs and other whitespace are not trimmed).
     """
     t = F.btrim(col_(s), F.lit(" "))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("long"))
 
 
 def utf8_text(b) -> Column:

@@ -48,7 +48,7 @@ def window_key_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     msgs = read_table(spark, tables_dir, "count_messages").where(F.col("topic") == WINDOW_TOPIC)
     d = decode_counts(msgs)
-    pattern = r"^(.*)#([0-9]+)_([0-9]+)$"
+    pattern = r"(?s)^(.*)#([0-9]+)_([0-9]+)\z"
     ok = F.col("key").rlike(pattern)
     start = F.regexp_extract("key", pattern, 2).try_cast("long")
     end = F.regexp_extract("key", pattern, 3).try_cast("long")

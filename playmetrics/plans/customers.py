@@ -30,7 +30,7 @@ def customers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 def numeric_id(id_text) -> F.Column:
     """A change's id text as a base-10 integer after trimming spaces (leading zeros allowed)."""
     t = F.btrim(F.col(id_text), F.lit(" "))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("long"))
 
 
 def latest_by_numeric_id(changes: DataFrame) -> DataFrame:

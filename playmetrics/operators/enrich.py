@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,74 +69,88 @@ def enrich_as_of(
     change_cols: Sequence[str],
     how: str = "left",
     bucket_ms: int = DEFAULT_BUCKET_MS,
-    ts_col: str = "ts",
 ) -> DataFrame:
-    """Attach to each play the latest change with equal key and ``ts`` <= the play's.
+    """Attach to each play the latest change with equal key and time <= the play's.
 
-    ``play_order`` / ``change_order`` start with the time column and break ties
-    (for example partition, offset, record).  The result is the play's columns
-    plus a struct column ``change`` holding ``change_cols`` and the change's
-    time (null when there is none).  ``how='inner'`` drops plays without one.
-    Plays with a null key never match and skip the windows entirely.
+    ``play_order`` / ``change_order`` start with the time column (a timestamp)
+    and continue with tie-breakers (for example partition, offset, record).
+    The result is the play's columns plus a struct column ``change`` holding
+    ``change_cols`` and ``changed_at`` (null when there is none);
+    ``how='inner'`` drops plays without one.  Plays with a null key never
+    match; they get a hashed placeholder key so they spread across tasks.
+
+    Plays and changes are decoded once; whole rows are shuffled once, by
+    (key, bucket), for the final window.
     """
+    if len(play_order) != len(change_order):
+        raise ValueError("play_order and change_order must have the same length")
     play_cols = plays.columns
-    pt, ct = play_order[0], change_order[0]
-    n_order = max(len(play_order), len(change_order)) - 1
+    tail = len(play_order) - 1
 
     def order_struct(cols: Sequence[str]) -> Column:
-        rest = [F.col(c) for c in cols[1:]]
-        rest += [F.lit(None)] * (n_order - len(rest))
-        return F.struct(*[r.alias(f"o{i}") for i, r in enumerate(rest)])
+        return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(cols[1:])])
+
+    def bucket(t: str) -> Column:
+        return F.floor(epoch_ms(t) / F.lit(bucket_ms))
 
     ch = changes.where(F.col(change_key).isNotNull()).select(
-        F.col(change_key).alias("_k"),
-        F.col(ct).alias("_t"),
+        F.struct(F.lit(False).alias("none"), F.col(change_key).cast("string").alias("v")).alias("_k"),
+        bucket(change_order[0]).alias("_b"),
+        F.col(change_order[0]).alias("_t"),
+        F.lit(0).alias("_kind"),
         order_struct(change_order).alias("_o"),
-        F.struct(*[F.col(c) for c in change_cols], F.col(ct).alias("changed_at")).alias("change"),
-    ).withColumn("_b", F.floor(epoch_ms("_t") / F.lit(bucket_ms)))
-
-    keyed = plays.where(F.col(play_key).isNotNull())
-    keyless = plays.where(F.col(play_key).isNull())
-
-    pl = keyed.select(
-        F.col(play_key).alias("_k"),
-        F.col(pt).alias("_t"),
+        F.struct(*[F.col(c) for c in change_cols], F.col(change_order[0]).alias("changed_at")).alias("change"),
+    )
+    placeholder = F.xxhash64(*[F.col(c) for c in play_order]).cast("string")
+    pl = plays.select(
+        F.struct(
+            F.col(play_key).isNull().alias("none"),
+            F.coalesce(F.col(play_key).cast("string"), placeholder).alias("v"),
+        ).alias("_k"),
+        bucket(play_order[0]).alias("_b"),
+        F.col(play_order[0]).alias("_t"),
+        F.lit(1).alias("_kind"),
         order_struct(play_order).alias("_o"),
         F.struct(*[F.col(c) for c in play_cols]).alias("_p"),
-    ).withColumn("_b", F.floor(epoch_ms("_t") / F.lit(bucket_ms)))
+    )
+    change_type = ch.schema["change"].dataType
+    if tail and ch.schema["_o"].dataType != pl.schema["_o"].dataType:
+        pl = pl.withColumn("_o", F.col("_o").cast(ch.schema["_o"].dataType))
+    rows = (
+        ch.withColumn("_p", F.lit(None).cast(pl.schema["_p"].dataType))
+        .unionByName(pl.withColumn("change", F.lit(None).cast(change_type)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
 
-    # Step 2: latest change from an earlier bucket, per (key, bucket) with plays.
-    latest_in_bucket = ch.groupBy("_k", "_b").agg(F.max_by("change", F.struct("_t", "_o")).alias("change"))
-    buckets = pl.select("_k", "_b").distinct()
-    w_carry = Window.partitionBy("_k").orderBy("_b", "_tag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One summary row per (key, bucket) -- its play count and latest change --
+    # then, per key, the latest change of an earlier bucket.  ``rows`` is read
+    # twice (summary and final window), so it is persisted: the inputs are
+    # decoded once, and a lost block is recomputed from lineage.  The summary
+    # aggregates map-side, so only the final window shuffles whole rows.
+    is_change = F.col("_kind") == 0
+    summary = rows.groupBy("_k", "_b").agg(
+        F.count("_p").alias("_plays"),
+        F.max_by(F.when(is_change, F.col("change")), F.when(is_change, F.struct("_t", "_o"))).alias("_last"),
+    )
+    w_carry = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        buckets.select("_k", "_b", F.lit(0).alias("_tag"), F.lit(None).cast(ch.schema["change"].dataType).alias("change"))
-        .unionByName(latest_in_bucket.select("_k", "_b", F.lit(1).alias("_tag"), "change"))
-        .withColumn("_c", F.last("change", ignorenulls=True).over(w_carry))
-        .where((F.col("_tag") == 0) & F.col("_c").isNotNull())
-        .select("_k", "_b", F.col("_c").alias("change"))
+        summary.withColumn("_carried", F.last("_last", ignorenulls=True).over(w_carry))
+        .where((F.col("_plays") > 0) & F.col("_carried").isNotNull())
+        .select("_k", "_b", "_carried")
     )
 
-    # Step 3: within (key, bucket): carried change, then changes and plays by time.
-    null_o = F.lit(None).cast(pl.schema["_o"].dataType)
-    null_p = F.lit(None).cast(pl.schema["_p"].dataType)
-    null_c = F.lit(None).cast(ch.schema["change"].dataType)
-    rows = (
-        carry.select("_k", "_b", F.lit(0).alias("_phase"), F.lit(None).cast("timestamp").alias("_t"),
-                     F.lit(0).alias("_kind"), null_o.alias("_o"), "change", null_p.alias("_p"))
-        .unionByName(ch.select("_k", "_b", F.lit(1).alias("_phase"), "_t", F.lit(0).alias("_kind"), "_o", "change", null_p.alias("_p")))
-        .unionByName(pl.select("_k", "_b", F.lit(1).alias("_phase"), "_t", F.lit(1).alias("_kind"), "_o", null_c.alias("change"), "_p"))
-    )
+    # Within (key, bucket): changes and plays by time, a change first on ties.
     w = (
         Window.partitionBy("_k", "_b")
-        .orderBy("_phase", "_t", "_kind", "_o")
+        .orderBy("_t", "_kind", "_o")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     joined = (
-        rows.withColumn("_seen", F.last("change", ignorenulls=True).over(w))
+        rows.join(carry, ["_k", "_b"], "left")
+        .withColumn("_seen", F.coalesce(F.last("change", ignorenulls=True).over(w), F.col("_carried")))
         .where(F.col("_kind") == 1)
         .select("_p.*", F.col("_seen").alias("change"))
     )
     if how == "inner":
         return joined.where(F.col("change").isNotNull())
-    return joined.unionByName(keyless.withColumn("change", null_c))
+    return joined

@@ -31,6 +31,9 @@ class AvroDecodeError(ValueError):
 
 
 def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
+    if pos < len(buf) and buf[pos] < 0x80:
+        b = buf[pos]
+        return (b >> 1) ^ -(b & 1), pos + 1
     shift = 0
     acc = 0
     end = len(buf)
@@ -225,6 +228,9 @@ class RecordCodec:
         self._writers = [_writer(t) for _, t in fields]
         self._sync = hashlib.md5(self.schema_text.encode("utf-8")).digest()
         self._readers: dict[bytes, list] = {}
+        # Header bytes before the sync marker, for writers seen before: a
+        # container starting with one of them skips metadata parsing.
+        self._known_headers: dict[bytes, list] = {}
 
     # -- decoding
     def _record_reader(self, schema_raw: bytes):
@@ -256,13 +262,23 @@ class RecordCodec:
         Raises ``AvroDecodeError`` unless every byte is consumed by a valid
         header followed by complete blocks.
         """
-        meta, sync, pos = read_header(buf)
-        codec = meta.get("avro.codec", b"null")
-        if codec != b"null":
-            raise AvroDecodeError(f"unsupported codec {codec!r}")
-        if "avro.schema" not in meta:
-            raise AvroDecodeError("no writer schema")
-        readers = self._record_reader(meta["avro.schema"])
+        readers = None
+        for prefix, known in self._known_headers.items():
+            if buf.startswith(prefix) and len(buf) >= len(prefix) + SYNC_SIZE:
+                readers, pos = known, len(prefix)
+                sync = buf[pos : pos + SYNC_SIZE]
+                pos += SYNC_SIZE
+                break
+        if readers is None:
+            meta, sync, pos = read_header(buf)
+            codec = meta.get("avro.codec", b"null")
+            if codec != b"null":
+                raise AvroDecodeError(f"unsupported codec {codec!r}")
+            if "avro.schema" not in meta:
+                raise AvroDecodeError("no writer schema")
+            readers = self._record_reader(meta["avro.schema"])
+            if len(self._known_headers) < 8:
+                self._known_headers[buf[: pos - SYNC_SIZE]] = readers
         rows = []
         end = len(buf)
         while pos < end:

@@ -119,6 +119,21 @@ def _decoder(record: str):
     return decode
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    Decoding runs Python per message, so a topic stored as one large row group
+    would otherwise decode in a single task.  A topic read from many files
+    already has enough splits and is left as it is (no extra shuffle).
+    """
+    if messages.isStreaming:
+        return messages
+    target = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < target:
+        return messages.repartition(target)
+    return messages
+
+
 def decode_messages(messages: DataFrame, record: str) -> DataFrame:
     """Decode a message DataFrame whose values are containers of ``record``.
 
@@ -126,9 +141,8 @@ def decode_messages(messages: DataFrame, record: str) -> DataFrame:
     container), the record's fields, then reason/detail/raw, which are null on
     decoded rows and describe the message on reject rows.
     """
-    return messages.select("value", "topic", "partition", "offset", "timestamp").mapInArrow(
-        _decoder(record), decoded_schema(record)
-    )
+    cols = messages.select("value", "topic", "partition", "offset", "timestamp")
+    return spread(cols).mapInArrow(_decoder(record), decoded_schema(record))
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def decoded_schema(record: str) -> T.StructType:
     )
 
 
-def _decoder(record: str):
+def _decoder(record: str, fail_fast: bool = False):
     codec, fields = RECORDS[record]
     ftypes = [_arrow_type(t) for _, t in fields]
 
@@ -84,6 +84,10 @@ def _decoder(record: str):
                 try:
                     rows = codec.decode(v)
                 except avro_codec.AvroDecodeError as exc:
+                    if fail_fast:
+                        off = batch.column("offset")[i].as_py()
+                        part = batch.column("partition")[i].as_py()
+                        raise avro_codec.AvroDecodeError(f"partition {part} offset {off}: {exc}") from exc
                     src.append(i)
                     rec_idx.append(None)
                     reasons.append(REASON_MALFORMED)
@@ -134,15 +138,16 @@ def spread(messages: DataFrame) -> DataFrame:
     return messages
 
 
-def decode_messages(messages: DataFrame, record: str) -> DataFrame:
+def decode_messages(messages: DataFrame, record: str, fail_fast: bool = False) -> DataFrame:
     """Decode a message DataFrame whose values are containers of ``record``.
 
     Output columns: topic, partition, offset, ts, record (0-based index in the
     container), the record's fields, then reason/detail/raw, which are null on
-    decoded rows and describe the message on reject rows.
+    decoded rows and describe the message on reject rows.  With ``fail_fast``
+    the job fails on the first undecodable (non-null) value instead.
     """
     cols = messages.select("value", "topic", "partition", "offset", "timestamp")
-    return spread(cols).mapInArrow(_decoder(record), decoded_schema(record))
+    return spread(cols).mapInArrow(_decoder(record, fail_fast), decoded_schema(record))
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:

@@ -13,6 +13,50 @@ BINARY_TOPICS = ("counts.by-window", "counts.by-country")
 TEXT_TOPICS = ("counts.by-minute-text",)
 WINDOW_TOPIC = "counts.by-window"
 
+# The count-record rules as DuckDB SQL over the raw table.
+COUNT_RECORDS_CTE = """
+unsigned AS (
+  SELECT topic, TRY(decode(key)) AS key, value, "offset", partition, "timestamp",
+         CASE WHEN topic IN ('counts.by-window', 'counts.by-country') AND octet_length(value) = 8
+              THEN CAST(('0x' || hex(value)) AS UBIGINT) END AS u,
+         CASE WHEN topic = 'counts.by-minute-text' AND regexp_full_match(TRY(decode(value)), '[0-9]+')
+              THEN TRY_CAST(TRY(decode(value)) AS BIGINT) END AS text_count
+  FROM count_messages
+),
+counts AS (
+  SELECT topic, key, value, "offset", partition, "timestamp",
+         coalesce(CAST(CASE WHEN u > 9223372036854775807 THEN CAST(u AS HUGEINT) - 18446744073709551616
+                            ELSE CAST(u AS HUGEINT) END AS BIGINT), text_count) AS count
+  FROM unsigned
+)"""
+
+COUNT_TOPIC_READBACK_SQL = f"""
+WITH {COUNT_RECORDS_CTE}
+SELECT topic, key, count, "offset", partition FROM counts"""
+
+WINDOW_KEY_PARSE_SQL = f"""
+WITH {COUNT_RECORDS_CTE},
+parsed AS (
+  SELECT partition, "offset", count, key, regexp_full_match(key, '(?s)(.*)#([0-9]+)_([0-9]+)') AS ok
+  FROM counts WHERE topic = 'counts.by-window'
+)
+SELECT partition, "offset",
+       CASE WHEN ok THEN regexp_extract(key, '(?s)^(.*)#([0-9]+)_([0-9]+)$', 1) END AS title,
+       CASE WHEN ok THEN make_timestamptz(CAST(regexp_extract(key, '(?s)^(.*)#([0-9]+)_([0-9]+)$', 2) AS BIGINT) * 1000) END
+         AS window_start,
+       CASE WHEN ok THEN make_timestamptz(CAST(regexp_extract(key, '(?s)^(.*)#([0-9]+)_([0-9]+)$', 3) AS BIGINT) * 1000) END
+         AS window_end,
+       count
+FROM parsed"""
+
+LATEST_COUNT_PER_KEY_SQL = f"""
+WITH {COUNT_RECORDS_CTE},
+latest AS (
+  SELECT * FROM counts WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY topic, key ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) = 1
+)
+SELECT topic, key, count, "timestamp" AS ts FROM latest WHERE value IS NOT NULL"""
+
 
 def decode_counts(messages: DataFrame) -> DataFrame:
     """Records as topic, key (UTF-8), count, offset, partition, timestamp, value_null.

@@ -24,11 +24,56 @@ from playmetrics.operators.enrich import DEFAULT_BUCKET_MS, enrich_as_of, enrich
 from playmetrics.operators.scans import running_count
 from playmetrics.schemas import UNKNOWN
 from playmetrics.sources.avro_topics import avro_customer_changes, avro_plays
-from playmetrics.sources.json_plays import json_plays
+from playmetrics.sources.json_plays import JSON_PLAYS_CTE, json_plays
 from playmetrics.sources.snapshot import read_snapshot
 
 ORDER = ["ts", "partition", "offset", "record"]
 
+# The snapshot rule as DuckDB SQL over the raw tables: every (play, matching
+# snapshot row) pair, and a null-country row for each play with no match.
+SNAPSHOT_PAIRS_CTE = f"""{JSON_PLAYS_CTE},
+pairs AS (
+  SELECT p.*, s.id, s.country, s.name
+  FROM plays p LEFT JOIN customer_snapshot s ON s.id = p.customer_number
+)"""
+
+COUNTRY_COUNTS_SNAPSHOT_SQL = f"""
+WITH {SNAPSHOT_PAIRS_CTE}
+SELECT coalesce(country, 'unknown') AS country, count(*) AS plays FROM pairs GROUP BY 1"""
+
+COUNTRY_TITLE_COUNTS_SNAPSHOT_SQL = f"""
+WITH {SNAPSHOT_PAIRS_CTE}
+SELECT coalesce(country, 'unknown') AS country, coalesce(title, 'unknown') AS title, count(*) AS plays
+FROM pairs GROUP BY 1, 2"""
+
+DAILY_COUNTRY_COUNTS_SQL = f"""
+WITH {SNAPSHOT_PAIRS_CTE}
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, coalesce(country, 'unknown') AS country, count(*) AS plays
+FROM pairs GROUP BY 1, 2"""
+
+TOP_TITLES_PER_COUNTRY_SQL = f"""
+WITH {SNAPSHOT_PAIRS_CTE},
+counts AS (
+  SELECT coalesce(country, 'unknown') AS country, coalesce(title, 'unknown') AS title, count(*) AS plays
+  FROM pairs GROUP BY 1, 2
+)
+SELECT country, title, plays, CAST(rank() OVER (PARTITION BY country ORDER BY plays DESC) AS INTEGER) AS rank
+FROM counts QUALIFY rank <= 10"""
+
+UNMATCHED_CUSTOMER_IDS_SQL = f"""
+WITH {JSON_PLAYS_CTE}
+SELECT customerId, count(*) AS plays FROM plays p
+WHERE NOT EXISTS (SELECT 1 FROM customer_snapshot s WHERE s.id = p.customer_number)
+GROUP BY 1"""
+
+ENRICH_STATIC_SQL = f"""
+WITH {SNAPSHOT_PAIRS_CTE}
+SELECT partition, "offset", sequence, coalesce(customerId, 'unknown') AS customerId,
+       coalesce(title, 'unknown') AS title, coalesce(artist, 'unknown') AS artist,
+       coalesce(album, 'unknown') AS album, ts, id, coalesce(country, 'unknown') AS country,
+       coalesce(name, 'unknown') AS name
+FROM pairs"""
+
 
 # ------------------------------------------------------------ snapshot rule
 

@@ -11,6 +11,12 @@ from playmetrics.sources.snapshot import duplicate_ids, read_snapshot
 
 ORDER = ["ts", "partition", "offset", "record"]
 
+CUSTOMER_SNAPSHOT_SCAN_SQL = "SELECT id, country, name FROM customer_snapshot"
+
+SNAPSHOT_DUPLICATE_IDS_SQL = """
+SELECT id, count(*) AS rows, count(DISTINCT (country, name)) AS distinct_rows
+FROM customer_snapshot GROUP BY id HAVING count(*) >= 2"""
+
 
 def latest_customers(changes: DataFrame) -> DataFrame:
     """Last change per exact id text: id, name, country, ts (the change wins whole)."""

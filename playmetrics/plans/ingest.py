@@ -9,6 +9,9 @@ from playmetrics.sources.avro_topics import decoded_rows, read_decoded
 from playmetrics.sources.json_plays import json_plays
 from playmetrics.sources.tables import read_table
 
+TOPIC_SCAN_FROM_OFFSETS_SQL = """
+SELECT key, value, topic, partition, "offset", "timestamp" FROM play_json_messages"""
+
 
 def json_play_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every JSON play record as a typed row; unparsable values keep their row with null fields."""

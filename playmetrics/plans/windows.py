@@ -25,9 +25,25 @@ from playmetrics.operators.counts import (
 )
 from playmetrics.operators.dedup import drop_retries
 from playmetrics.sources.avro_topics import avro_plays, decode_messages, decoded_rows
-from playmetrics.sources.json_plays import json_plays
+from playmetrics.sources.json_plays import JSON_PLAYS_CTE, json_plays
 from playmetrics.sources.tables import read_table
 
+TOP_TITLES_PER_WINDOW_SQL = f"""
+WITH {JSON_PLAYS_CTE},
+counts AS (
+  SELECT epoch_ms(ts) // 3600000 * 3600000 AS w, title, count(*) AS plays
+  FROM plays WHERE title IS NOT NULL GROUP BY 1, 2
+)
+SELECT make_timestamptz(w * 1000) AS window_start, title, plays,
+       CAST(rank() OVER (PARTITION BY w ORDER BY plays DESC) AS INTEGER) AS rank
+FROM counts QUALIFY rank <= 10"""
+
+TITLE_MINUTE_COUNTS_CLOSED_SQL = f"""
+WITH {JSON_PLAYS_CTE},
+counts AS (SELECT title, epoch_ms(ts) // 60000 * 60000 AS w, count(*) AS plays FROM plays GROUP BY 1, 2)
+SELECT title, make_timestamptz(w * 1000) AS window_start, make_timestamptz((w + 60000) * 1000) AS window_end, plays
+FROM counts WHERE w + 60000 <= (SELECT max(epoch_ms(ts)) - 60000 FROM plays)"""
+
 
 def judged_plays(spark: SparkSession, tables_dir: str, size_ms: int = MINUTE_MS, grace_ms: int | None = None) -> DataFrame:
     """Avro plays with window start, stream time and an ``accepted`` flag."""

@@ -38,3 +38,32 @@ def parse_plays(messages: DataFrame, with_envelope: bool = False) -> DataFrame:
 
 def json_plays(spark: SparkSession, tables_dir: str, with_envelope: bool = False) -> DataFrame:
     return parse_plays(read_table(spark, tables_dir, "play_json_messages"), with_envelope)
+
+
+# The JSON play rules as DuckDB SQL over the raw table (a CTE list ending in
+# ``plays``), used as an independent statement of what parse_plays computes.
+JSON_PLAYS_CTE = """
+json_text AS (
+  SELECT partition, "offset", "timestamp" AS ts, TRY(decode(value)) AS s FROM play_json_messages
+),
+json_objects AS (
+  SELECT partition, "offset", ts, CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS o FROM json_text
+),
+plays AS (
+  SELECT
+    CASE WHEN json_type(o, '$.sequence') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract_string(o, '$.sequence') AS INTEGER) END AS sequence,
+    CASE WHEN json_type(o, '$.customerId') = 'VARCHAR' THEN json_extract_string(o, '$.customerId') END AS customerId,
+    CASE WHEN json_type(o, '$.title') = 'VARCHAR' THEN json_extract_string(o, '$.title') END AS title,
+    CASE WHEN json_type(o, '$.artist') = 'VARCHAR' THEN json_extract_string(o, '$.artist') END AS artist,
+    CASE WHEN json_type(o, '$.album') = 'VARCHAR' THEN json_extract_string(o, '$.album') END AS album,
+    ts, partition, "offset",
+    CASE WHEN regexp_full_match(trim(json_extract_string(o, '$.customerId'), ' '), '[+-]?[0-9]+')
+              AND json_type(o, '$.customerId') = 'VARCHAR'
+         THEN TRY_CAST(trim(json_extract_string(o, '$.customerId'), ' ') AS BIGINT) END AS customer_number
+  FROM json_objects
+)"""
+
+JSON_PLAY_INGEST_SQL = f"""
+WITH {JSON_PLAYS_CTE}
+SELECT sequence, customerId, title, artist, album, ts, partition, "offset" FROM plays"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTE_MS = 60_000
+SCAN_BUCKET_MS = 600_000  # time slice for splitting hot keys in ordered scans
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 

@@ -14,7 +14,7 @@ send a large share of all plays) is split across many tasks:
 1. Bucket plays and changes by ``floor(ts / bucket_ms)``.
 2. For every (customer, bucket) that has plays, find the latest change of an
    *earlier* bucket -- a window over one row per (customer, bucket), so at most
-   a few hundred rows per customer whatever its play volume.
+   one row per ten minutes of topic time per customer, whatever its volume.
 3. Per (customer, bucket), order that carried-in change, the bucket's changes
    and its plays by time (a change before a play at equal time) and take the
    last change seen so far for each play.
@@ -30,10 +30,14 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from playmetrics.functions.columns import HOUR_MS, epoch_ms
+from playmetrics.functions.columns import SCAN_BUCKET_MS, epoch_ms
 
-DEFAULT_BUCKET_MS = HOUR_MS
+# Ten-minute buckets: a customer holding a third of all plays is spread over
+# every ten-minute slice of the topic, while a typical customer still has few
+# (customer, bucket) pairs.
+DEFAULT_BUCKET_MS = SCAN_BUCKET_MS
 
 
 def latest_by_key(changes: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -72,7 +76,8 @@ def enrich_as_of(
 ) -> DataFrame:
     """Attach to each play the latest change with equal key and time <= the play's.
 
-    ``play_order`` / ``change_order`` start with the time column (a timestamp)
+    ``play_order`` / ``change_order`` start with the time column (a timestamp,
+    or a numeric position such as a shared arrival counter, bucketed by value)
     and continue with tie-breakers (for example partition, offset, record).
     The result is the play's columns plus a struct column ``change`` holding
     ``change_cols`` and ``changed_at`` (null when there is none);
@@ -90,12 +95,13 @@ def enrich_as_of(
     def order_struct(cols: Sequence[str]) -> Column:
         return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(cols[1:])])
 
-    def bucket(t: str) -> Column:
-        return F.floor(epoch_ms(t) / F.lit(bucket_ms))
+    def bucket(df: DataFrame, t: str) -> Column:
+        is_time = isinstance(df.schema[t].dataType, (T.TimestampType, T.TimestampNTZType))
+        return F.floor((epoch_ms(t) if is_time else F.col(t)) / F.lit(bucket_ms))
 
     ch = changes.where(F.col(change_key).isNotNull()).select(
         F.struct(F.lit(False).alias("none"), F.col(change_key).cast("string").alias("v")).alias("_k"),
-        bucket(change_order[0]).alias("_b"),
+        bucket(changes, change_order[0]).alias("_b"),
         F.col(change_order[0]).alias("_t"),
         F.lit(0).alias("_kind"),
         order_struct(change_order).alias("_o"),
@@ -107,7 +113,7 @@ def enrich_as_of(
             F.col(play_key).isNull().alias("none"),
             F.coalesce(F.col(play_key).cast("string"), placeholder).alias("v"),
         ).alias("_k"),
-        bucket(play_order[0]).alias("_b"),
+        bucket(plays, play_order[0]).alias("_b"),
         F.col(play_order[0]).alias("_t"),
         F.lit(1).alias("_kind"),
         order_struct(play_order).alias("_o"),

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.functions.columns import HOUR_MS, customer_number, utc_day
+from playmetrics.functions.columns import HOUR_MS, SCAN_BUCKET_MS, customer_number, utc_day
 from playmetrics.operators.counts import count_by, count_by_window, rank_within
 from playmetrics.operators.enrich import DEFAULT_BUCKET_MS, enrich_as_of, enrich_static
 from playmetrics.operators.scans import running_count
@@ -211,11 +211,11 @@ def title_window_counts_by_country(
 
 
 def country_counts_changelog(
-    spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS, scan_bucket_ms: int = HOUR_MS
+    spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS, scan_bucket_ms: int = SCAN_BUCKET_MS
 ) -> DataFrame:
     """One update per play: the running count of its country, plays ordered by
-    (ts, partition, offset, record).  Countries are scanned per hour and the
-    hours' counts prefix-summed, so a big country is not one task."""
+    (ts, partition, offset, record).  Countries are scanned per ten-minute
+    slice and the slices' counts prefix-summed, so a big country is not one task."""
     e = temporal_plays(spark, tables_dir, "left", bucket_ms).select(*ORDER, "country")
     bucket = F.floor(F.unix_millis("ts") / F.lit(scan_bucket_ms))
     return running_count(e, ["country"], ORDER, bucket, "plays").select("partition", "offset", "record", "country", "plays")

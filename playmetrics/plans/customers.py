@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmetrics.functions.columns import SCAN_BUCKET_MS
 from playmetrics.operators.enrich import latest_by_key
 from playmetrics.sources.avro_topics import avro_customer_changes
 from playmetrics.sources.snapshot import duplicate_ids, read_snapshot
@@ -83,18 +84,40 @@ def customer_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, tables_dir)
 
 
-def country_history(changes: DataFrame) -> DataFrame:
+def country_history(changes: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
     """One interval per stretch of consecutive changes of an id with the same country.
 
     valid_from = first change of the stretch, valid_to = start of the next
     stretch (null for the last), changes = changes in it.
+
+    Each id is scanned per time bucket: a per-(id, bucket) summary carries the
+    previous bucket's last country in, and stretch numbers are in-bucket
+    running sums plus a prefix over the buckets, so one id with a huge history
+    is still many tasks.
     """
-    w = Window.partitionBy("id").orderBy(*ORDER)
-    flagged = changes.withColumn(
-        "_new", F.coalesce(~F.lag("country", 1).over(w).eqNullSafe(F.col("country")), F.lit(True)).cast("int")
-    ).withColumn("_stretch", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    stretches = flagged.groupBy("id", "_stretch").agg(
-        F.min_by("country", F.struct(*ORDER)).alias("country"),
+    order = [F.col(c) for c in ORDER]
+    d = changes.select("id", "country", *ORDER).withColumn("_b", F.floor(F.unix_millis("ts") / F.lit(bucket_ms)))
+    last = d.groupBy("id", "_b").agg(F.max_by(F.struct("country"), F.struct(*order)).alias("_last"))
+    carry = last.select(
+        "id", "_b", F.lag("_last", 1).over(Window.partitionBy("id").orderBy("_b")).alias("_carry")
+    )
+    w_in = Window.partitionBy("id", "_b").orderBy(*order)
+    prev = F.when(F.row_number().over(w_in) == 1, F.col("_carry")).otherwise(F.lag(F.struct("country"), 1).over(w_in))
+    flagged = (
+        d.join(carry, ["id", "_b"])
+        .withColumn("_prev", prev)
+        .withColumn("_new", (F.col("_prev").isNull() | ~F.col("_prev.country").eqNullSafe(F.col("country"))).cast("int"))
+        .withColumn("_in", F.sum("_new").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    )
+    per_bucket = flagged.groupBy("id", "_b").agg(F.sum("_new").alias("_bn"))
+    prefix = per_bucket.select(
+        "id", "_b",
+        F.coalesce(F.sum("_bn").over(Window.partitionBy("id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_pre"),
+    )
+    numbered = flagged.join(prefix, ["id", "_b"]).withColumn("_stretch", F.col("_in") + F.col("_pre"))
+    stretches = numbered.groupBy("id", "_stretch").agg(
+        F.min_by("country", F.struct(*order)).alias("country"),
         F.min("ts").alias("valid_from"),
         F.count(F.lit(1)).alias("changes"),
     )

@@ -300,3 +300,16 @@ def read_latest_customers(spark: SparkSession, path: str) -> DataFrame:
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All micro-batch folders written by a ``batch_folder_sink``, with ``batch``."""
     return spark.read.parquet(path)
+
+
+def start_topic_scan(messages: DataFrame, out: str, starts: dict | None = None, name: str = "topic_scan",
+                     **kw) -> StreamingQuery:
+    """Deliver every record at or after its partition's start position once.
+
+    Consumed positions live in the query checkpoint (files for a message
+    folder, offsets for Kafka), so a restart resumes after the last processed
+    record; ``starts`` maps partition -> 'earliest', 'latest' or an offset.
+    """
+    from playmetrics.plans.ingest import scan_from_offsets
+
+    return start(scan_from_offsets(messages, starts), name, "append", batch_folder_sink(out), **kw)

@@ -185,3 +185,40 @@ def test_stream_window_counts_match_batch(spark, tmp_path):
     drain(q)
     batch = {r["key"]: r["plays"] for r in windows.title_window_counts_all(spark, data).collect()}
     assert published_counts(spark, out) == batch
+
+
+def test_batch_jobs_write_tables(spark, tmp_path):
+    from playmetrics.plans import jobs
+    from playmetrics.plans.customers import customer_snapshot_merge
+    from playmetrics.sinks.tables import current_version, read_current
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    m = jobs.ingest_avro_topic(spark, data, "play_avro_messages", str(tmp_path / "plays"), str(tmp_path / "q"))
+    assert spark.read.parquet(str(tmp_path / "plays")).count() == m["decoded"]
+    assert spark.read.parquet(str(tmp_path / "q")).where("raw IS NOT NULL OR reason = 'null'").count() == sum(
+        v for k, v in m.items() if k in ("null", "malformed"))
+    jobs.publish_title_window_counts(spark, data, str(tmp_path / "counts"), str(tmp_path / "late"))
+    assert spark.read.parquet(str(tmp_path / "counts")).count() > 0
+    root = str(tmp_path / "snapshot")
+    assert jobs.merge_changes_into_snapshot(spark, data, root) == 1
+    first = Counter(tuple(r) for r in read_current(spark, root).collect())
+    assert first == Counter(tuple(r) for r in customer_snapshot_merge(spark, data).collect())
+    assert jobs.merge_changes_into_snapshot(spark, data, root) == 2 and current_version(spark, root) == 2
+    assert Counter(tuple(r) for r in read_current(spark, root).collect()) == first
+
+
+def test_latest_customer_and_topic_scan_resume(spark, tmp_path):
+    src = str(tmp_path / "changes")
+    write_messages(src, "a", [customer_msg(0, 0, "1", "Belgium"), customer_msg(1, 5, "2", "Spain")])
+    out, cp = str(tmp_path / "latest"), str(tmp_path / "cp")
+    drain(jobs.start_latest_customer(message_stream(spark, src), out, checkpoint=cp, trigger={"availableNow": True}))
+    write_messages(src, "b", [customer_msg(2, 9, "1", "France"), customer_msg(3, 1, "2", "Italy")])
+    drain(jobs.start_latest_customer(message_stream(spark, src), out, checkpoint=cp, trigger={"availableNow": True}))
+    got = {r["id"]: r["country"] for r in jobs.read_latest_customers(spark, out).collect()}
+    assert got == {"1": "France", "2": "Spain"}  # the Italy change is older than the Spain one
+
+    scan, scp = str(tmp_path / "scan"), str(tmp_path / "scp")
+    drain(jobs.start_topic_scan(message_stream(spark, src), scan, starts={0: 1}, checkpoint=scp, trigger={"availableNow": True}))
+    write_messages(src, "c", [customer_msg(4, 12, "3", "Peru")])
+    drain(jobs.start_topic_scan(message_stream(spark, src), scan, starts={0: 1}, checkpoint=scp, trigger={"availableNow": True}))
+    assert sorted(r["offset"] for r in spark.read.parquet(scan).collect()) == [1, 2, 3, 4]

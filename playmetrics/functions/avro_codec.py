@@ -327,8 +327,8 @@ class RecordCodec:
         return bytes(out)
 
 
-def read_header(buf: bytes) -> tuple[dict[str, bytes], bytes, int]:
-    """Parse magic, metadata map and sync marker; return (meta, sync, pos)."""
+def read_metadata(buf: bytes) -> tuple[dict[str, bytes], int]:
+    """Parse magic and the metadata map; return (meta, position after the map)."""
     if buf[:4] != MAGIC:
         raise AvroDecodeError("bad magic")
     pos = 4
@@ -344,15 +344,21 @@ def read_header(buf: bytes) -> tuple[dict[str, bytes], bytes, int]:
             k, pos = _read_string(buf, pos)
             v, pos = _read_raw(buf, pos)
             meta[k] = v
+    return meta, pos
+
+
+def read_header(buf: bytes) -> tuple[dict[str, bytes], bytes, int]:
+    """Parse magic, metadata map and sync marker; return (meta, sync, pos)."""
+    meta, pos = read_metadata(buf)
     if pos + SYNC_SIZE > len(buf):
         raise AvroDecodeError("truncated sync marker")
     return meta, buf[pos : pos + SYNC_SIZE], pos + SYNC_SIZE
 
 
 def writer_schema(buf: bytes) -> str | None:
-    """The ``avro.schema`` metadata text, or None if the header is unreadable."""
+    """The ``avro.schema`` metadata text, or None if magic or metadata are unreadable."""
     try:
-        meta, _, _ = read_header(buf)
+        meta, _ = read_metadata(buf)
         raw = meta.get("avro.schema")
         return None if raw is None else raw.decode("utf-8")
     except (AvroDecodeError, UnicodeDecodeError):

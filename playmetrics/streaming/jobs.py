@@ -80,6 +80,17 @@ def start(
     return w.start()
 
 
+def start_console(df: DataFrame, name: str, output_mode: str, checkpoint: str | None = None,
+                  trigger: dict | None = None, rows: int = 20) -> StreamingQuery:
+    """Print the result table (or its changes) on each trigger, for watching a query."""
+    cp = checkpoint or f"{checkpoint_root(df.sparkSession)}/{name}"
+    w = (df.writeStream.queryName(name).outputMode(output_mode).format("console")
+         .option("numRows", str(rows)).option("truncate", "false").option("checkpointLocation", cp))
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
 # ---------------------------------------------------------------- ingest
 
 

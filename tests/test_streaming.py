@@ -11,6 +11,8 @@ from datetime import datetime, timedelta, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playmetrics.functions.avro_codec import CUSTOMER, PLAYED
@@ -222,3 +224,45 @@ def test_latest_customer_and_topic_scan_resume(spark, tmp_path):
     write_messages(src, "c", [customer_msg(4, 12, "3", "Peru")])
     drain(jobs.start_topic_scan(message_stream(spark, src), scan, starts={0: 1}, checkpoint=scp, trigger={"availableNow": True}))
     assert sorted(r["offset"] for r in spark.read.parquet(scan).collect()) == [1, 2, 3, 4]
+
+
+def test_console_sink_and_json_snapshot(spark, tmp_path):
+    from playmetrics.sources.snapshot import read_snapshot_json
+
+    path = tmp_path / "customers.json"
+    path.write_text('{"id":1,"country":"Belgium","name":"Niels"}\n{"id":2,"country":null,"name":"Ann"}\n')
+    snap = read_snapshot_json(spark, str(path))
+    assert [tuple(r) for r in snap.orderBy("id").collect()] == [(1, "Belgium", "Niels"), (2, None, "Ann")]
+    src = str(tmp_path / "in")
+    write_messages(src, "a", [{"key": None, "value": b'{"customerId":"1"}', "topic": "plays.json", "partition": 0,
+                               "offset": 0, "timestamp": T0}])
+    q = jobs.start_console(jobs.snapshot_country_counts(message_stream(spark, src), snap), "console_test", "complete",
+                           checkpoint=str(tmp_path / "cp"), trigger={"availableNow": True})
+    drain(q)
+    assert q.lastProgress["numInputRows"] == 1
+
+
+_split_runs = iter(range(10**6))
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.integers(1, 39), min_size=1, max_size=3, unique=True))
+def test_any_split_into_micro_batches_gives_batch_counts(spark, tmp_path_factory, cuts):
+    """However an ordered log is cut into micro-batches, with nothing beyond the
+    watermark, the last published counts equal the batch counts."""
+    run = next(_split_runs)
+    base = tmp_path_factory.mktemp(f"split{run}")
+    src, out, cp = str(base / "in"), str(base / "out"), str(base / "cp")
+    plays = [play_msg(i, i * 13_000, f"t{i % 4}") for i in range(40)]
+    bounds = [0, *sorted(cuts), len(plays)]
+    for n, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        write_messages(src, f"f{n:03d}", plays[a:b])
+    q = jobs.start_title_window_counts(message_stream(spark, src, max_files_per_trigger=1), out, checkpoint=cp,
+                                       grace_ms=30 * 86_400_000, trigger={"availableNow": True})
+    drain(q)
+    want = Counter()
+    for i in range(40):
+        ms = int((T0 - datetime(1970, 1, 1, tzinfo=timezone.utc)).total_seconds() * 1000) + i * 13_000
+        w = ms - ms % 60_000
+        want[f"t{i % 4}#{w}_{w + 60_000}"] += 1
+    assert published_counts(spark, out) == dict(want)

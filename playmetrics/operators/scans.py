@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,21 +32,28 @@ def running_max(
     out_col: str,
     inclusive: bool = True,
     block_size: int = DEFAULT_OFFSET_BLOCK,
+    persist_input: bool = False,
 ) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows of the same group whose
     ``order_col`` (an integer such as an offset) is <= (``inclusive``) or < the
     row's own.  Rows sharing an order value see each other when inclusive.
     Null when no such row exists.  Group columns must not be null.
+
+    The input is read twice (block summaries and the in-block scan); with
+    ``persist_input`` it is persisted first, for inputs that are costly to
+    recompute such as decoded topics.
     """
     g = list(group_cols)
     d = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_size)))
+    if persist_input:
+        d = d.persist(StorageLevel.MEMORY_AND_DISK)
     w_in = (
         Window.partitionBy(*g, "_blk")
         .orderBy(order_col)
         .rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
-    d = d.withColumn("_in", F.max(value_col).over(w_in))
     blocks = d.groupBy(*g, "_blk").agg(F.max(value_col).alias("_bmax"))
+    d = d.withColumn("_in", F.max(value_col).over(w_in))
     w_pre = Window.partitionBy(*g).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = blocks.select(*g, "_blk", F.max("_bmax").over(w_pre).alias("_pre"))
     return (

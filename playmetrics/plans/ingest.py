@@ -45,17 +45,22 @@ def scan_from_offsets(messages: DataFrame, starts: dict | None = None, default:
     """
     starts = dict(starts or {})
 
-    def start_for(value) -> F.Column:
-        if value == "earliest":
-            return F.lit(True)
+    def from_start(value, scope: F.Column) -> F.Column | None:
         if value == "latest":
-            return F.lit(False)
-        return F.col("offset") >= F.lit(int(value))
-
-    cond = None
-    for p, v in starts.items():
-        cond = (F.when(F.col("partition") == p, start_for(v)) if cond is None else cond.when(F.col("partition") == p, start_for(v)))
-    cond = start_for(default) if cond is None else cond.otherwise(start_for(default))
+            return None
+        if value == "earliest":
+            return scope
+        return scope & (F.col("offset") >= F.lit(int(value)))
+
+    # An OR of simple (partition, offset) predicates, so the scan can skip row groups.
+    named = [from_start(v, F.col("partition") == F.lit(p)) for p, v in starts.items()]
+    others = F.lit(True) if not starts else ~F.col("partition").isin(*starts)
+    terms = [t for t in [*named, from_start(default, others)] if t is not None]
+    if not terms:
+        return messages.where(F.lit(False))
+    cond = terms[0]
+    for t in terms[1:]:
+        cond = cond | t
     return messages.where(cond)
 
 

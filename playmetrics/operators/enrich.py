@@ -73,6 +73,7 @@ def enrich_as_of(
     change_cols: Sequence[str],
     how: str = "left",
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    persist_rows: bool = True,
 ) -> DataFrame:
     """Attach to each play the latest change with equal key and time <= the play's.
 
@@ -122,11 +123,11 @@ def enrich_as_of(
     change_type = ch.schema["change"].dataType
     if tail and ch.schema["_o"].dataType != pl.schema["_o"].dataType:
         pl = pl.withColumn("_o", F.col("_o").cast(ch.schema["_o"].dataType))
-    rows = (
-        ch.withColumn("_p", F.lit(None).cast(pl.schema["_p"].dataType))
-        .unionByName(pl.withColumn("change", F.lit(None).cast(change_type)))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    rows = ch.withColumn("_p", F.lit(None).cast(pl.schema["_p"].dataType)).unionByName(
+        pl.withColumn("change", F.lit(None).cast(change_type))
     )
+    if persist_rows:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     # One summary row per (key, bucket) -- its play count and latest change --
     # then, per key, the latest change of an earlier bucket.  ``rows`` is read

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmetrics.functions import avro_codec
-from playmetrics.sources.tables import read_table
+from playmetrics.sources.tables import read_table, spread
 
 REASON_NULL = "null"
 REASON_MALFORMED = "malformed"
@@ -123,21 +123,6 @@ def _decoder(record: str, fail_fast: bool = False):
     return decode
 
 
-def spread(messages: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    Decoding runs Python per message, so a topic stored as one large row group
-    would otherwise decode in a single task.  A topic read from many files
-    already has enough splits and is left as it is (no extra shuffle).
-    """
-    if messages.isStreaming:
-        return messages
-    target = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < target:
-        return messages.repartition(target)
-    return messages
-
-
 def decode_messages(messages: DataFrame, record: str, fail_fast: bool = False) -> DataFrame:
     """Decode a message DataFrame whose values are containers of ``record``.
 

@@ -99,7 +99,7 @@ def heavy_hitters(df: DataFrame, key_col: str, min_share: float, err_share: floa
         [T.StructField("key", T.StringType()), T.StructField("c", T.LongType()), T.StructField("is_total", T.BooleanType())]
     )
     summaries = df.select(key_col).mapInArrow(_misra_gries(key_col, k), out)
-    total = summaries.where("is_total").agg(F.sum("c")).scalar()
+    total = df.where(F.col(key_col).isNotNull()).select(F.count(F.lit(1))).scalar()
     merged = summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("c").alias("estimate"))
     return merged.where(F.col("estimate") >= total * F.lit(round(min_share - err_share, 12))).select(
         F.col("key").alias(key_col), F.col("estimate").cast("long").alias("estimate"), total.alias("n_total")

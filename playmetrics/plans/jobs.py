@@ -29,6 +29,19 @@ def ingest_avro_topic(spark: SparkSession, tables_dir: str, table: str, out: str
     return {"record": TOPIC_RECORDS[table], **counts}
 
 
+def ingest_json_topic(spark: SparkSession, tables_dir: str, out: str) -> dict:
+    """Write the typed JSON play table; returns rows and unparsable values as run metrics."""
+    from pyspark.sql import Observation
+
+    from playmetrics.sources.json_plays import json_plays
+
+    obs = Observation("json_ingest")
+    plays = json_plays(spark, tables_dir, with_envelope=True)
+    plays = plays.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("parsed")).alias("unparsed"))
+    plays.drop("topic", "key", "parsed").write.mode("overwrite").parquet(out)
+    return obs.get
+
+
 def quarantine_rejects(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Write every rejected payload record of the four topics with its raw value."""
     parts = [operations.json_rejects(spark.read.parquet(f"{tables_dir.rstrip('/')}/play_json_messages.parquet"))

@@ -266,3 +266,13 @@ def test_any_split_into_micro_batches_gives_batch_counts(spark, tmp_path_factory
         w = ms - ms % 60_000
         want[f"t{i % 4}#{w}_{w + 60_000}"] += 1
     assert published_counts(spark, out) == dict(want)
+
+
+def test_json_ingest_job_metrics(spark, tmp_path):
+    from playmetrics.plans import jobs as batch_jobs
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    m = batch_jobs.ingest_json_topic(spark, data, str(tmp_path / "plays"))
+    rows = pq.read_table(os.path.join(data, "play_json_messages.parquet")).num_rows
+    assert m["rows"] == rows == spark.read.parquet(str(tmp_path / "plays")).count()
+    assert 0 < m["unparsed"] < rows

@@ -57,5 +57,6 @@ def retry_runs(messages: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFram
     """Retry records with ``first_offset``, the offset where their run of equal records starts."""
     marked = mark_retries(messages.select("key", "value", "topic", "partition", "offset", "timestamp"), block_size)
     marked = marked.withColumn("_start", F.when(~F.col("is_retry"), F.col("offset")))
-    runs = running_max(marked.drop("key", "value"), ["topic", "partition"], "offset", "_start", "first_offset", True, block_size)
+    runs = running_max(marked.drop("key", "value"), ["topic", "partition"], "offset", "_start", "first_offset", True, block_size,
+                       persist_input=True)
     return runs.where("is_retry").select("topic", "partition", "offset", "first_offset")

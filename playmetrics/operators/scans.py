@@ -69,6 +69,7 @@ def running_count(
     order_cols: Sequence[str | Column],
     bucket: Column,
     out_col: str,
+    persist_input: bool = False,
 ) -> DataFrame:
     """Add ``out_col`` = number of rows with the same key at or before each row,
     in ``order_cols`` order (ties must be broken by the caller's columns).
@@ -77,10 +78,13 @@ def running_count(
     column (for example the hour of the timestamp): rows of an earlier bucket
     always come first.  Each (key, bucket) is scanned on its own and the counts
     of earlier buckets are added from a per-bucket prefix sum.  Key columns must
-    not be null (the prefix is joined back by equality).
+    not be null (the prefix is joined back by equality).  ``persist_input`` as
+    for ``running_max``.
     """
     k = list(key_cols)
     d = df.withColumn("_bkt", bucket)
+    if persist_input:
+        d = d.persist(StorageLevel.MEMORY_AND_DISK)
     w_in = Window.partitionBy(*k, "_bkt").orderBy(*order_cols)
     d = d.withColumn("_in", F.row_number().over(w_in))
     blocks = d.groupBy(*k, "_bkt").agg(F.count(F.lit(1)).alias("_bn"))

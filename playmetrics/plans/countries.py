@@ -218,7 +218,9 @@ def country_counts_changelog(
     slice and the slices' counts prefix-summed, so a big country is not one task."""
     e = temporal_plays(spark, tables_dir, "left", bucket_ms).select(*ORDER, "country")
     bucket = F.floor(F.unix_millis("ts") / F.lit(scan_bucket_ms))
-    return running_count(e, ["country"], ORDER, bucket, "plays").select("partition", "offset", "record", "country", "plays")
+    return running_count(e, ["country"], ORDER, bucket, "plays", persist_input=True).select(
+        "partition", "offset", "record", "country", "plays"
+    )
 
 
 def country_counts_reconcile(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:

@@ -28,6 +28,6 @@ def token_counts_changelog(spark: SparkSession, tables_dir: str, scan_bucket_ms:
     occ = occurrences(avro_token_lists(spark, tables_dir))
     bucket = F.floor(F.unix_millis("ts") / F.lit(scan_bucket_ms))
     order = ["ts", "partition", "offset", "record", "position"]
-    return running_count(occ, ["token"], order, bucket, "n").select(
+    return running_count(occ, ["token"], order, bucket, "n", persist_input=True).select(
         "partition", "offset", F.col("position").cast("int").alias("position"), "token", "n"
     )

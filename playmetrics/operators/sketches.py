@@ -20,6 +20,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +47,8 @@ def count_min_estimates(
     """
     depth, width = count_min_shape(eps, delta)
     g = list(group_cols)
+    # read twice (cells and the keys to estimate): keep the projected input
+    df = df.select(*g, key_col).persist(StorageLevel.MEMORY_AND_DISK)
     row = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row")
 
     def cell(frame: DataFrame) -> DataFrame:

@@ -148,9 +148,10 @@ def enrich_static_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- change-stream rule
 
 
-def _temporal(plays: DataFrame, changes: DataFrame, how: str, bucket_ms: int) -> DataFrame:
+def _temporal(plays: DataFrame, changes: DataFrame, how: str, bucket_ms: int, persist_rows: bool = True) -> DataFrame:
     return enrich_as_of(
-        plays, changes, "customerId", "id", ORDER, ORDER, ["id", "name", "country"], how=how, bucket_ms=bucket_ms
+        plays, changes, "customerId", "id", ORDER, ORDER, ["id", "name", "country"], how=how, bucket_ms=bucket_ms,
+        persist_rows=persist_rows,
     )
 
 
@@ -228,8 +229,9 @@ def country_counts_reconcile(spark: SparkSession, tables_dir: str, bucket_ms: in
     static = country_counts_snapshot(spark, tables_dir).withColumnRenamed("plays", "static_plays")
     plays = json_plays(spark, tables_dir).withColumn("record", F.lit(0))
     changes = avro_customer_changes(spark, tables_dir)
+    # JSON plays are parsed JVM-side, so re-reading them is cheaper than caching
     temporal = (
-        _temporal(plays, changes, "left", bucket_ms)
+        _temporal(plays, changes, "left", bucket_ms, persist_rows=False)
         .withColumn("country", F.coalesce(F.col("change.country"), F.lit(UNKNOWN)))
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("temporal_plays"))

@@ -51,16 +51,51 @@ def latest_by_key(changes: DataFrame, key_cols: Sequence[str], order_cols: Seque
     return changes.groupBy(*key_cols).agg(F.max_by(keep, order).alias("_w")).select(*key_cols, "_w.*")
 
 
-def enrich_static(plays: DataFrame, play_key: Column, snapshot: DataFrame, snapshot_key: str = "id", how: str = "left") -> DataFrame:
+def enrich_static(
+    plays: DataFrame,
+    play_key: Column,
+    snapshot: DataFrame,
+    snapshot_key: str = "id",
+    how: str = "left",
+    salt_cols: Sequence[str] | None = None,
+    hot_share: float = 0.001,
+    salts: int = 32,
+) -> DataFrame:
     """Join every play to every snapshot row whose ``snapshot_key`` equals ``play_key``.
 
     Repeated snapshot rows each match (as the plain join does).  Spark picks
     the strategy from table sizes: a broadcast hash join only while the
-    snapshot stays under the broadcast threshold, otherwise a sort-merge join
-    whose skewed partitions adaptive execution splits.
+    snapshot stays under the broadcast threshold, otherwise a sort-merge join.
+
+    With ``salt_cols`` (columns that spread a key's plays, such as partition
+    and offset), keys holding at least ``hot_share`` of all plays are split
+    over ``salts`` tasks: their plays get a salt from a hash of ``salt_cols``
+    and their snapshot rows are repeated once per salt.  At most
+    ``1 / hot_share`` keys can be hot, so the hot-key list is broadcast with a
+    known bound; all other keys join with salt 0.
     """
     p = plays.withColumn("_k", play_key)
-    return p.join(snapshot, p["_k"] == snapshot[snapshot_key], how).drop("_k")
+    if not salt_cols:
+        return p.join(snapshot, p["_k"] == snapshot[snapshot_key], how).drop("_k")
+    total = p.select(F.count(F.lit(1))).scalar()
+    counts = p.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") >= total * F.lit(hot_share)).select(F.col("_k").alias("_hot"), F.lit(True).alias("_is_hot"))
+    hot = F.broadcast(hot)
+    salted = (
+        p.join(hot, p["_k"] == hot["_hot"], "left")
+        .withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(salts))).otherwise(F.lit(0)))
+        .drop("_hot", "_is_hot")
+    )
+    dim = (
+        snapshot.join(hot, snapshot[snapshot_key] == hot["_hot"], "left")
+        .withColumn(
+            "_salt",
+            F.explode(F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+        )
+        .drop("_hot", "_is_hot")
+    )
+    cond = (salted["_k"] == dim[snapshot_key]) & (salted["_salt"] == dim["_salt"])
+    return salted.join(dim, cond, how).drop("_k", "_salt")
 
 
 def enrich_as_of(

@@ -132,13 +132,13 @@ def unmatched_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_static_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every JSON play with its matching snapshot row(s); every null string becomes unknown.
 
-    Row-level output, so plays are not pre-aggregated: the join is left to
-    Spark's size-checked strategy choice (broadcast while the snapshot is
-    small, otherwise sort-merge with adaptive skew splitting).
+    Row-level output, so plays cannot be pre-aggregated.  Customers holding at
+    least 0.1% of plays (a shared in-store account holds far more) are salted
+    over 32 tasks by (partition, offset); the rest join normally.
     """
     plays = json_plays(spark, tables_dir)
     snap = read_snapshot(spark, tables_dir)
-    joined = enrich_static(plays, customer_number("customerId"), snap)
+    joined = enrich_static(plays, customer_number("customerId"), snap, salt_cols=["partition", "offset"])
     strings = ["customerId", "title", "artist", "album", "country", "name"]
     return joined.select(
         "partition", "offset", "sequence", "customerId", "title", "artist", "album", "ts", "id", "country", "name"

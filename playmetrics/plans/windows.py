@@ -45,7 +45,7 @@ SELECT title, make_timestamptz(w * 1000) AS window_start, make_timestamptz((w +
 FROM counts WHERE w + 60000 <= (SELECT max(epoch_ms(ts)) - 60000 FROM plays)"""
 
 
-def judged_plays(spark: SparkSession, tables_dir: str, size_ms: int = MINUTE_MS, grace_ms: int | None = None) -> DataFrame:
+def windowed_plays(spark: SparkSession, tables_dir: str, size_ms: int = MINUTE_MS, grace_ms: int | None = None) -> DataFrame:
     """Avro plays with window start, stream time and an ``accepted`` flag."""
     grace = grace_ms_for(size_ms) if grace_ms is None else grace_ms
     plays = with_stream_time(avro_plays(spark, tables_dir))
@@ -54,14 +54,14 @@ def judged_plays(spark: SparkSession, tables_dir: str, size_ms: int = MINUTE_MS,
 
 def title_window_counts(spark: SparkSession, tables_dir: str, size_ms: int = MINUTE_MS, grace_ms: int | None = None) -> DataFrame:
     """Final plays per title per window, late plays counted within the grace period."""
-    accepted = judged_plays(spark, tables_dir, size_ms, grace_ms).where("accepted")
+    accepted = windowed_plays(spark, tables_dir, size_ms, grace_ms).where("accepted")
     counts = count_by_window(accepted, ["title"], size_ms)
     return with_window_key(counts, "title", size_ms).select("title", "window_start", "window_end", "key", "plays")
 
 
 def late_plays(spark: SparkSession, tables_dir: str, size_ms: int = MINUTE_MS, grace_ms: int | None = None) -> DataFrame:
     """The plays ``title_window_counts`` drops as too late, with their stream time."""
-    late = judged_plays(spark, tables_dir, size_ms, grace_ms).where(~F.col("accepted"))
+    late = windowed_plays(spark, tables_dir, size_ms, grace_ms).where(~F.col("accepted"))
     return late.select(
         "partition",
         "offset",
@@ -80,7 +80,7 @@ def title_window_changelog(spark: SparkSession, tables_dir: str, size_ms: int =
     A (title, window) group is bounded by the window length, so a plain window
     partitioned by it stays small even for the top title.
     """
-    accepted = judged_plays(spark, tables_dir, size_ms, grace_ms).where("accepted")
+    accepted = windowed_plays(spark, tables_dir, size_ms, grace_ms).where("accepted")
     w = Window.partitionBy("title", "_wstart_ms").orderBy("ts", "partition", "offset", "record")
     return with_window_key(accepted, "title", size_ms).select(
         "partition", "offset", "record", "key", F.row_number().over(w).cast("long").alias("plays")

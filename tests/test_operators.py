@@ -1,6 +1,6 @@
 """Operators on small inputs built here, with block and bucket sizes small enough
-that every two-level scan crosses block boundaries, plus the original
-service's ten example cases.  Customers, titles and payloads are made up for
+that every two-level scan crosses block boundaries, plus small worked examples
+of the window, country and token rules.  Customers, titles and payloads are made up for
 the test."""
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ def test_as_of_matches_brute_force(spark, plays, changes, bucket):
     assert res == brute_as_of(p, c)
 
 
-def test_reference_country_cases(spark):
+def test_country_examples_follow_arrival_order(spark):
     """Arrival order decides: customer then play gives the country; a play
     alone, or a play before its customer, is unknown (inner: dropped)."""
     cases = [("customer_first", [("c", 0), ("p", 1)], "Belgium"), ("play_only", [("p", 0)], None),
@@ -109,7 +109,7 @@ def test_reference_country_cases(spark):
         assert inner.count() == (1 if want else 0), name
 
 
-def test_reference_window_cases(spark):
+def test_window_count_examples(spark):
     cases = [
         ([("My Hero", 0), ("My Hero", 10_000)], {"My Hero#0_60000": 2}),
         ([("Everlong", 0), ("Everlong", 65_000)], {"Everlong#0_60000": 1, "Everlong#60000_120000": 1}),
@@ -122,7 +122,7 @@ def test_reference_window_cases(spark):
         assert {r["key"]: r["plays"] for r in counts.collect()} == want
 
 
-def test_reference_word_count_changelog(spark):
+def test_token_changelog_example(spark):
     from playmetrics.plans.tokens import occurrences
 
     lists = spark.createDataFrame(
@@ -194,3 +194,16 @@ def test_avro_files_readable_by_spark(spark, tmp_path):
     except Exception:
         return  # Spark's Avro module is not on this classpath
     assert [tuple(r) for r in df.collect()] == records
+
+
+def test_salted_static_join_equals_plain_join(spark):
+    from playmetrics.operators.enrich import enrich_static
+
+    rng = random.Random(11)
+    plays = [(i, rng.choice([1, 1, 1, 2, 3, None, 9])) for i in range(300)]  # key 1 is hot, 9 has no snapshot row
+    snap = [(1, "BE"), (1, "BE"), (2, "ES"), (3, None)]
+    pdf = spark.createDataFrame(plays, "offset long, cid long")
+    sdf = spark.createDataFrame(snap, "id long, country string")
+    plain = Counter(tuple(r) for r in enrich_static(pdf, F.col("cid"), sdf).collect())
+    salted = Counter(tuple(r) for r in enrich_static(pdf, F.col("cid"), sdf, salt_cols=["offset"], hot_share=0.2, salts=5).collect())
+    assert plain == salted and sum(plain.values()) == 300 + sum(1 for _, c in plays if c == 1)

@@ -166,14 +166,20 @@ def enrich_as_of(
 
     # One summary row per (key, bucket) -- its play count and latest change --
     # then, per key, the latest change of an earlier bucket.  ``rows`` is read
-    # twice (summary and final window), so it is persisted: the inputs are
-    # decoded once, and a lost block is recomputed from lineage.  The summary
-    # aggregates map-side, so only the final window shuffles whole rows.
-    is_change = F.col("_kind") == 0
-    summary = rows.groupBy("_k", "_b").agg(
-        F.count("_p").alias("_plays"),
-        F.max_by(F.when(is_change, F.col("change")), F.when(is_change, F.struct("_t", "_o"))).alias("_last"),
+    # by the summaries and the final window, so it is persisted: the inputs are
+    # decoded once, and a lost block is recomputed from lineage.  The summaries
+    # aggregate map-side, so only the final window shuffles whole rows.
+    # Plays are only counted (a hash aggregate); the struct-valued max_by,
+    # which Spark runs as a sort-based aggregate, sees the change rows alone.
+    plays_per_bucket = (
+        rows.where((F.col("_kind") == 1) & ~F.col("_k.none")).groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_plays"))
     )
+    last_change = (
+        rows.where(F.col("_kind") == 0)
+        .groupBy("_k", "_b")
+        .agg(F.max_by("change", F.struct("_t", "_o")).alias("_last"))
+    )
+    summary = plays_per_bucket.join(last_change, ["_k", "_b"], "full").fillna(0, subset=["_plays"])
     w_carry = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         summary.withColumn("_carried", F.last("_last", ignorenulls=True).over(w_carry))

@@ -16,6 +16,11 @@ DEFAULTS = {
     # from many partitions and coalesces them to about this size.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (customers per id, all-time counts) grows with the number
+    # of keys: keep it in RocksDB on local disk, checkpointed with the query,
+    # rather than on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -14,6 +14,7 @@ from playmetrics.sinks.tables import read_current, write_version
 from playmetrics.sinks.topics import write_message_folder
 from playmetrics.sources.avro_topics import TOPIC_RECORDS, decoded_rows, read_decoded, rejected_rows
 from playmetrics.sources.snapshot import read_snapshot
+from playmetrics.sources.tables import read_table
 
 
 def ingest_avro_topic(spark: SparkSession, tables_dir: str, table: str, out: str, quarantine: str) -> dict:
@@ -44,7 +45,7 @@ def ingest_json_topic(spark: SparkSession, tables_dir: str, out: str) -> dict:
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Write every rejected payload record of the four topics with its raw value."""
-    parts = [operations.json_rejects(spark.read.parquet(f"{tables_dir.rstrip('/')}/play_json_messages.parquet"))
+    parts = [operations.json_rejects(read_table(spark, tables_dir, "play_json_messages"))
              .withColumnRenamed("timestamp", "ts").withColumnRenamed("value", "raw")]
     for table in TOPIC_RECORDS:
         parts.append(rejected_rows(read_decoded(spark, tables_dir, table)).select("topic", "partition", "offset", "ts", "reason", "raw"))

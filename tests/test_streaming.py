@@ -276,3 +276,44 @@ def test_json_ingest_job_metrics(spark, tmp_path):
     rows = pq.read_table(os.path.join(data, "play_json_messages.parquet")).num_rows
     assert m["rows"] == rows == spark.read.parquet(str(tmp_path / "plays")).count()
     assert 0 < m["unparsed"] < rows
+
+
+@pytest.mark.parametrize(
+    "plays, updates",
+    [
+        ([("My Hero", 0), ("My Hero", 10_000)], [("My Hero#0_60000", 1), ("My Hero#0_60000", 2)]),
+        ([("Everlong", 0), ("Everlong", 65_000)], [("Everlong#0_60000", 1), ("Everlong#60000_120000", 1)]),
+        ([("Learn to fly", 0), ("The pretender", 10_000)], [("Learn to fly#0_60000", 1), ("The pretender#0_60000", 1)]),
+    ],
+)
+def test_window_updates_one_play_per_batch(spark, tmp_path, plays, updates):
+    """With one play per micro-batch, the published updates are the per-play changelog."""
+    src, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    for i, (title, ms) in enumerate(plays):
+        rec = play_msg(i, 0, title)
+        rec["timestamp"] = epoch + timedelta(milliseconds=ms)
+        write_messages(src, f"p{i}", [rec])
+    drain(jobs.start_title_window_counts(message_stream(spark, src, max_files_per_trigger=1), out, checkpoint=cp,
+                                         trigger={"availableNow": True}))
+    rows = spark.read.parquet(out).select(F.col("key").cast("string"), "value", "batch").collect()
+    got = [(r[0], int.from_bytes(bytes(r[1]), "big")) for r in sorted(rows, key=lambda r: r["batch"])]
+    assert got == updates
+
+
+def test_known_customer_counts_drop_unknown_plays(spark, tmp_path):
+    plays, changes, out, cp = (str(tmp_path / n) for n in ("plays", "changes", "out", "cp"))
+    write_messages(changes, "c1", [customer_msg(0, 0, "customer1", "Belgium")])
+    write_messages(plays, "p1", [play_msg(0, 0, "My Hero", "customer1"), play_msg(1, 0, "My Hero", "customer2")])
+    q = jobs.start_country_counts_latest_customer(message_stream(spark, plays), message_stream(spark, changes), out,
+                                                  inner=True, checkpoint=cp, trigger={"availableNow": True})
+    drain(q)
+    assert published_counts(spark, out) == {"Belgium": 1}
+
+
+def test_command_line_runner(tmp_path):
+    from playmetrics.__main__ import main
+
+    out = str(tmp_path / "counts")
+    main(["country_counts_snapshot", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--out", out])
+    assert pq.read_table(out).num_rows > 0

@@ -3,10 +3,11 @@
 The operators are the batch ones where Spark allows it; what differs is the
 clock and the emission:
 
-* window counts run on record time with a watermark of one day less one
-  window and update output mode: every trigger publishes the counts that
-  changed (a per-partition stream time is a batch-only refinement, because a
-  stream has one watermark across partitions);
+* window counts run on record time in update output mode: every trigger
+  publishes the counts that changed.  Late plays are judged either by Spark's
+  watermark (one day less one window behind the greatest record time across
+  partitions) or, exactly as the batch job does, by a stream time kept per
+  topic partition in state;
 * closed-window counts use a one-minute watermark and append mode, so each
   window is published once, after it closes;
 * the snapshot country count joins a static snapshot and emits the whole table
@@ -27,6 +28,7 @@ import bisect
 import json
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,11 +148,57 @@ def window_count_updates(plays: DataFrame, size_ms: int = MINUTE_MS, grace_ms: i
     )
 
 
+STREAM_TIME_STATE = T.StructType([T.StructField("stream_ms", T.LongType())])
+
+
+def _stream_time_in_state(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per topic partition: running maximum of record time in offset order,
+    continued from the stream time kept in state."""
+    pdf = pd.concat(list(frames), ignore_index=True).sort_values(["offset", "record"], kind="stable")
+    per_offset = pdf.groupby("offset")["ts_ms"].transform("max").to_numpy()
+    running = np.maximum.accumulate(per_offset)
+    if state.exists:
+        running = np.maximum(running, state.get[0])
+    pdf["stream_ms"] = running
+    state.update((int(running[-1]),))
+    yield pdf
+
+
+def accept_by_stream_time(plays: DataFrame, size_ms: int = MINUTE_MS, grace_ms: int | None = None) -> DataFrame:
+    """Plays with ``accepted``: the play's window ends after its partition's
+    stream time less the grace.  Exact per-partition stream time, as the batch
+    job computes it, for records that arrive in offset order per partition."""
+    grace = grace_ms_for(size_ms) if grace_ms is None else grace_ms
+    cols = plays.select("topic", "partition", "offset", "record", "title", F.unix_millis("ts").alias("ts_ms"))
+    out = T.StructType([*cols.schema.fields, T.StructField("stream_ms", T.LongType())])
+    timed = cols.groupBy("topic", "partition").applyInPandasWithState(
+        _stream_time_in_state, out, STREAM_TIME_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    start_ms = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(size_ms))
+    return timed.withColumn("window_ms", start_ms).withColumn(
+        "accepted", F.col("window_ms") + F.lit(size_ms) > F.col("stream_ms") - F.lit(grace)
+    )
+
+
 def start_title_window_counts(messages: DataFrame, out: str, name: str = "title_window_counts",
-                              size_ms: int = MINUTE_MS, grace_ms: int | None = None, **kw) -> StreamingQuery:
-    """Avro plays -> every changed window count, published as (title#start_end, 8-byte count)."""
+                              size_ms: int = MINUTE_MS, grace_ms: int | None = None,
+                              per_partition: bool = False, **kw) -> StreamingQuery:
+    """Avro plays -> every changed window count, published as (title#start_end, 8-byte count).
+
+    By default late plays are judged by Spark's watermark (greatest record
+    time less the grace, across partitions).  With ``per_partition`` each topic
+    partition keeps its own stream time in state, as the batch job does; the
+    count state then keeps every window (no watermark to evict them).
+    """
     plays = decoded_rows(decode_messages(messages, "Played"))
-    updates = window_count_updates(plays, size_ms, grace_ms)
+    if per_partition:
+        accepted = accept_by_stream_time(plays, size_ms, grace_ms).where("accepted")
+        counts = accepted.groupBy("title", "window_ms").agg(F.count(F.lit(1)).alias("plays"))
+        updates = counts.select(
+            "title", window_key("title", "window_ms", F.col("window_ms") + F.lit(size_ms)).alias("key"), "plays"
+        )
+    else:
+        updates = window_count_updates(plays, size_ms, grace_ms)
     sink = batch_folder_sink(out, lambda b: b.select(*count_record(F.col("key"), F.col("plays"))))
     return start(updates, name, "update", sink, **kw)
 

@@ -317,3 +317,20 @@ def test_command_line_runner(tmp_path):
     out = str(tmp_path / "counts")
     main(["country_counts_snapshot", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--out", out])
     assert pq.read_table(out).num_rows > 0
+
+
+def test_per_partition_stream_time_matches_batch(spark, tmp_path):
+    """Fed in offset order, the per-partition streaming count equals the batch
+    count with its one-day grace, including the plays it drops."""
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = pq.read_table(os.path.join(data, "play_avro_messages.parquet")).sort_by([("offset", "ascending")])
+    src = str(tmp_path / "in")
+    os.makedirs(src)
+    n = table.num_rows
+    for i, a in enumerate(range(0, n, n // 3 + 1)):
+        pq.write_table(table.slice(a, n // 3 + 1), os.path.join(src, f"part{i}.parquet"))
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    drain(jobs.start_title_window_counts(message_stream(spark, src, max_files_per_trigger=1), out, checkpoint=cp,
+                                         per_partition=True, trigger={"availableNow": True}))
+    batch = {r["key"]: r["plays"] for r in windows.title_window_counts(spark, data).collect()}
+    assert published_counts(spark, out) == batch

@@ -203,6 +203,19 @@ def start_title_window_counts(messages: DataFrame, out: str, name: str = "title_
     return start(updates, name, "update", sink, **kw)
 
 
+def start_late_plays(messages: DataFrame, out: str, name: str = "late_plays", size_ms: int = MINUTE_MS,
+                     grace_ms: int | None = None, **kw) -> StreamingQuery:
+    """The plays the per-partition window count drops as too late, written as a
+    side table with their window start, stream time and lateness."""
+    plays = decoded_rows(decode_messages(messages, "Played"))
+    late = accept_by_stream_time(plays, size_ms, grace_ms).where(~F.col("accepted")).select(
+        "partition", "offset", "record", "title", F.timestamp_millis("ts_ms").alias("ts"),
+        F.timestamp_millis("window_ms").alias("window_start"), F.timestamp_millis("stream_ms").alias("stream_time"),
+        (F.col("stream_ms") - F.col("ts_ms")).alias("lateness_ms"),
+    )
+    return start(late, name, "append", batch_folder_sink(out), **kw)
+
+
 def closed_window_counts(plays: DataFrame, size_ms: int = MINUTE_MS, delay_ms: int = MINUTE_MS) -> DataFrame:
     """Final per-window title counts, each emitted once when the watermark passes its end."""
     counts = (

@@ -334,3 +334,9 @@ def test_per_partition_stream_time_matches_batch(spark, tmp_path):
                                          per_partition=True, trigger={"availableNow": True}))
     batch = {r["key"]: r["plays"] for r in windows.title_window_counts(spark, data).collect()}
     assert published_counts(spark, out) == batch
+    late_out = str(tmp_path / "late")
+    drain(jobs.start_late_plays(message_stream(spark, src, max_files_per_trigger=1), late_out,
+                                checkpoint=str(tmp_path / "cp_late"), trigger={"availableNow": True}))
+    got = sorted(tuple(r) for r in spark.read.parquet(late_out).select("partition", "offset", "record", "lateness_ms").collect())
+    want = sorted(tuple(r) for r in windows.late_plays(spark, data).select("partition", "offset", "record", "lateness_ms").collect())
+    assert got == want and want

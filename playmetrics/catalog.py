@@ -42,6 +42,7 @@ JOBS = {
     "title_window_counts_by_country": countries.title_window_counts_by_country,
     "country_counts_changelog": countries.country_counts_changelog,
     "country_counts_reconcile": countries.country_counts_reconcile,
+    "enrichment_match_rates": countries.enrichment_match_rates,
     # customers
     "latest_customer": customers.latest_customer,
     "customers_per_country": customers.customers_per_country,

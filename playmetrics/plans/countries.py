@@ -242,3 +242,33 @@ def country_counts_reconcile(spark: SparkSession, tables_dir: str, bucket_ms: in
         F.coalesce("static_plays", F.lit(0)).cast("long").alias("static_plays"),
         F.coalesce("temporal_plays", F.lit(0)).cast("long").alias("temporal_plays"),
     ).withColumn("diff", F.col("static_plays") - F.col("temporal_plays"))
+
+
+def enrichment_match_rates(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Per UTC day and rule, how many plays find their customer.
+
+    rule 'snapshot': JSON plays whose numeric id has a snapshot row (counted
+    once per play, however many rows match); rule 'change_stream': Avro plays
+    with a customer change at or before their time.  Watches the unknown
+    bucket of the country counts over time.
+    """
+    plays = json_plays(spark, tables_dir).withColumn("_id", customer_number("customerId"))
+    per_id_day = plays.groupBy("_id", utc_day("ts").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+    ids = read_snapshot(spark, tables_dir).select(F.col("id").alias("_sid")).distinct()
+    snap = (
+        per_id_day.join(ids, per_id_day["_id"] == ids["_sid"], "left")
+        .groupBy("day")
+        .agg(F.sum("_n").alias("plays"), F.sum(F.when(F.col("_sid").isNotNull(), F.col("_n")).otherwise(0)).alias("matched"))
+        .withColumn("rule", F.lit("snapshot"))
+    )
+    temporal = (
+        temporal_plays(spark, tables_dir, "left", bucket_ms)
+        .groupBy(utc_day("ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("plays"), F.count("change").alias("matched"))
+        .withColumn("rule", F.lit("change_stream"))
+    )
+    both = snap.unionByName(temporal)
+    return both.select(
+        "day", "rule", F.col("plays").cast("long"), F.col("matched").cast("long"),
+        (F.col("plays") - F.col("matched")).cast("long").alias("unknown"),
+    )

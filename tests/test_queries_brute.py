@@ -590,3 +590,19 @@ def test_heavy_hitters_small_summary(spark):
     got = {r["title"]: r["estimate"] for r in heavy_hitters(df, "title", 0.1, 0.05).collect()}
     assert "hot" in got and "warm" in got and 500 - 50 <= got["hot"] <= 500
     assert all(not k.startswith("k") for k in got)
+
+
+def test_enrichment_match_rates(spark, tables):
+    snap_ids = {s["id"] for s in B.snapshot(tables)}
+    c = Counter()
+    for p in B.json_plays(tables):
+        day = p["ts"].date()
+        c[(day, "snapshot", "plays")] += 1
+        c[(day, "snapshot", "matched")] += B.customer_number(p["customerId"]) in snap_ids
+    for p, ch in temporal_rows(tables):
+        day = p["ts"].date()
+        c[(day, "change_stream", "plays")] += 1
+        c[(day, "change_stream", "matched")] += ch is not None
+    keys = {(d, r) for d, r, _ in c}
+    want = [(d, r, c[(d, r, "plays")], c[(d, r, "matched")], c[(d, r, "plays")] - c[(d, r, "matched")]) for d, r in keys]
+    check(countries.enrichment_match_rates(spark, tables), want)

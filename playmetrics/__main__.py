@@ -1,7 +1,7 @@
 """Run one job: ``python -m playmetrics JOB TABLES_DIR [--out PATH] [--param NAME=VALUE ...]``.
 
 Without ``--out`` the first rows are printed; with it the result is written as
-parquet.  Integer parameters (window sizes, k) are given as ``--param size_ms=5000``.
+parquet to that new location (an existing one is an error, not replaced).  Integer parameters (window sizes, k) are given as ``--param size_ms=5000``.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = get_session(f"playmetrics-{args.job}", master=args.master)
     df = JOBS[args.job](spark, args.tables_dir, **params)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(20, truncate=80)
 

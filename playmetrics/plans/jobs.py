@@ -1,6 +1,8 @@
 """Batch jobs that write their results: typed tables with quarantines, count
 records with side tables, and the customer snapshot kept in step with the
-change topic.  Each takes the tables folder and output locations."""
+change topic.  Each takes the tables folder and output locations; an output
+location that already exists is an error (nothing is replaced), except for
+the versioned snapshot tables, which add a new version."""
 
 from __future__ import annotations
 
@@ -22,8 +24,8 @@ def ingest_avro_topic(spark: SparkSession, tables_dir: str, table: str, out: str
     undecodable messages (raw value kept); returns row counts as run metrics."""
     decoded = read_decoded(spark, tables_dir, table).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        decoded_rows(decoded).write.mode("overwrite").parquet(out)
-        rejected_rows(decoded).write.mode("overwrite").parquet(quarantine)
+        decoded_rows(decoded).write.parquet(out)
+        rejected_rows(decoded).write.parquet(quarantine)
         counts = {r["reason"] or "decoded": r["n"] for r in decoded.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
     finally:
         decoded.unpersist()
@@ -39,7 +41,7 @@ def ingest_json_topic(spark: SparkSession, tables_dir: str, out: str) -> dict:
     obs = Observation("json_ingest")
     plays = json_plays(spark, tables_dir, with_envelope=True)
     plays = plays.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("parsed")).alias("unparsed"))
-    plays.drop("topic", "key", "parsed").write.mode("overwrite").parquet(out)
+    plays.drop("topic", "key", "parsed").write.parquet(out)
     return obs.get
 
 
@@ -52,7 +54,7 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str, out: str) -> None:
     union = parts[0].select("topic", "partition", "offset", "ts", "reason", "raw")
     for p in parts[1:]:
         union = union.unionByName(p)
-    union.write.mode("overwrite").parquet(out)
+    union.write.parquet(out)
 
 
 def publish_title_window_counts(spark: SparkSession, tables_dir: str, counts_out: str, late_out: str,
@@ -60,8 +62,8 @@ def publish_title_window_counts(spark: SparkSession, tables_dir: str, counts_out
     """Window counts as count records (title#start_end, 8-byte count), with the
     plays dropped as too late written as a side table next to them."""
     counts = windows.title_window_counts(spark, tables_dir, size_ms)
-    write_message_folder(counts.select(*count_record(F.col("key"), F.col("plays"))), counts_out, mode="overwrite")
-    windows.late_plays(spark, tables_dir, size_ms).write.mode("overwrite").parquet(late_out)
+    write_message_folder(counts.select(*count_record(F.col("key"), F.col("plays"))), counts_out, mode="errorifexists")
+    windows.late_plays(spark, tables_dir, size_ms).write.parquet(late_out)
 
 
 def refresh_snapshot_from_updates(spark: SparkSession, tables_dir: str, table_root: str) -> int:

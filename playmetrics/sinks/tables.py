@@ -1,41 +1,43 @@
 """Versioned tables on shared storage.
 
-A table lives in a folder: each write goes to a new ``v=N`` subfolder and then
-``_current`` is rewritten to name it, so readers always see one complete
-version and a failed write leaves the previous version current.  Writing the
-same input again produces the same content in a new version, so reruns are
-harmless.  Old versions are left in place for readers still using them.
+A table lives in a folder of ``v=N`` subfolders, one per write.  A write goes
+to a version number no one has used and fails rather than replace existing
+files; the current version is the highest committed one, so readers always see
+one complete version and a failed write leaves the previous version current.
+Writing the same input again produces the same content in a new version, so
+reruns are harmless.  Old versions are left in place for readers still on them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
+import re
 
-def _pointer(root: str) -> str:
-    return f"{root.rstrip('/')}/_current"
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    """The version number ``_current`` names, or None for a table never written."""
+    """The highest version written under ``root``, or None for a table never written.
+
+    Read from the file listing (the ``v=N`` folder names), not from the data.
+    """
     try:
-        rows = spark.read.text(_pointer(root)).collect()
-    except Exception:
+        files = spark.read.parquet(root).inputFiles()
+    except AnalysisException:
         return None
-    return int(rows[0][0]) if rows else None
+    versions = [int(m.group(1)) for f in files if (m := re.search(r"/v=(\d+)/", f))]
+    return max(versions) if versions else None
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     v = current_version(spark, root)
     if v is None:
-        raise FileNotFoundError(f"no current version under {root}")
+        raise FileNotFoundError(f"no version under {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/v={v}")
 
 
 def write_version(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version of the table at ``root`` and make it current."""
-    spark = df.sparkSession
-    v = (current_version(spark, root) or 0) + 1
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={v}")
-    spark.createDataFrame([(str(v),)], "value string").coalesce(1).write.mode("overwrite").text(_pointer(root))
+    """Write ``df`` as the next version of the table at ``root``; returns its number."""
+    v = (current_version(df.sparkSession, root) or 0) + 1
+    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/v={v}")
     return v

@@ -17,7 +17,7 @@ clock and the emission:
   (``applyInPandasWithState``); a later change never revises an earlier play.
 
 Every query writes through ``foreachBatch`` into one folder per micro-batch
-(overwritten if the batch is replayed), and keeps its progress in a checkpoint
+(a replayed batch finds its folder and writes nothing), and keeps its progress in a checkpoint
 under ``spark.checkpoint.dir``: a restart resumes where it stopped, without
 losing or repeating a record.
 """
@@ -30,6 +30,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,16 +48,26 @@ from playmetrics.sources.json_plays import parse_plays
 # ------------------------------------------------------------------ sinks
 
 
-def batch_folder_sink(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing micro-batch N to ``{path}/batch=N``.
+def write_batch_once(df: DataFrame, path: str) -> None:
+    """Write one micro-batch's output to its own folder, unless it is already there.
 
-    A replayed batch overwrites its own folder, so the folder holds each
-    batch exactly once across restarts.
+    A batch replayed after a restart finds the folder its first run committed
+    and leaves it as it is, so each batch lands exactly once; nothing written
+    before is replaced.
     """
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    except AnalysisException as exc:
+        if "PATH_ALREADY_EXISTS" not in str(exc) and "already exists" not in str(exc):
+            raise
+
+
+def batch_folder_sink(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function writing micro-batch N to ``{path}/batch=N``, once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        write_batch_once(out, f"{path.rstrip('/')}/batch={batch_id}")
 
     return write
 
@@ -111,8 +122,8 @@ def avro_ingest_sink(table_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            decoded_rows(batch).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
-            rejected_rows(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+            write_batch_once(decoded_rows(batch), f"{table_path}/batch={batch_id}")
+            write_batch_once(rejected_rows(batch), f"{quarantine_path}/batch={batch_id}")
         finally:
             batch.unpersist()
 

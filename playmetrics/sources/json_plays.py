@@ -22,18 +22,35 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
+# Text that from_json may have produced from a non-string JSON value (a number,
+# true/false/null, an object or an array) rather than from a JSON string.
+_MAYBE_NOT_STRING = r"^(-?[0-9]|true$|false$|null$|[{\[])"
+
+
+def _string_field(text: Column, parsed: Column, field: str) -> Column:
+    """``from_json`` turns any JSON value into text for a string field; keep it
+    only when the value really is a JSON string.  The exact check (a variant
+    parse) runs only for the rare values whose text looks like another type."""
+    kind = F.schema_of_variant(F.variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
+    return F.when(parsed.rlike(_MAYBE_NOT_STRING) & F.coalesce(kind != "STRING", F.lit(False)), F.lit(None)).otherwise(parsed)
+
+
 def parse_plays(messages: DataFrame, with_envelope: bool = False) -> DataFrame:
     """Typed plays: sequence, customerId, title, artist, album, ts, partition, offset.
 
     ``with_envelope`` adds topic, key and a ``parsed`` flag (value was a JSON object).
     """
     text = utf8_text("value")
-    cols = [F.from_json(text, PLAYED).alias("p"), F.col("timestamp").alias("ts"), "partition", "offset"]
+    cols = [F.from_json(text, PLAYED).alias("p"), text.alias("_text"), F.col("timestamp").alias("ts"), "partition", "offset"]
     if with_envelope:
         cols += ["topic", "key", is_json_object(text).alias("parsed")]
     out = messages.select(*cols)
     rest = ["ts", "partition", "offset"] + (["topic", "key", "parsed"] if with_envelope else [])
-    return out.select(*[F.col(f"p.{f}").alias(f) for f in PLAYED_FIELDS], *rest)
+    fields = [
+        (F.col(f"p.{f}") if f == "sequence" else _string_field(F.col("_text"), F.col(f"p.{f}"), f)).alias(f)
+        for f in PLAYED_FIELDS
+    ]
+    return out.select(*fields, *rest)
 
 
 def json_plays(spark: SparkSession, tables_dir: str, with_envelope: bool = False) -> DataFrame:

@@ -207,3 +207,30 @@ def test_salted_static_join_equals_plain_join(spark):
     plain = Counter(tuple(r) for r in enrich_static(pdf, F.col("cid"), sdf).collect())
     salted = Counter(tuple(r) for r in enrich_static(pdf, F.col("cid"), sdf, salt_cols=["offset"], hot_share=0.2, salts=5).collect())
     assert plain == salted and sum(plain.values()) == 300 + sum(1 for _, c in plays if c == 1)
+
+
+_json_values = st.one_of(
+    st.none(), st.booleans(), st.integers(-(2**40), 2**40), st.floats(allow_nan=False, allow_infinity=False),
+    st.text(max_size=6), st.sampled_from(["5", "true", "null", "[1]", "{}", "-3", '{"a":1}']),
+    st.lists(st.integers(), max_size=2), st.dictionaries(st.text(max_size=3), st.integers(), max_size=2),
+)
+_json_keys = st.sampled_from(["sequence", "customerId", "title", "artist", "album", "Title", "extra"])
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.dictionaries(_json_keys, _json_values, max_size=6), min_size=1, max_size=8))
+def test_json_parse_matches_python(spark, objects):
+    """Field by field, the JSON play rules agree with Python's json module on
+    generated objects: exact names, wrong types give null."""
+    import json as pyjson
+
+    from playmetrics.sources.json_plays import parse_plays
+    from tests.brute import parse_json_play
+
+    values = [pyjson.dumps(o).encode() for o in objects] + [b"oops", b"[1, 2]", b"null", None]
+    rows = [(v, "plays.json", 0, i, T0) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, timestamp timestamp")
+    got = {r["offset"]: tuple(r[f] for f in ["sequence", "customerId", "title", "artist", "album"]) for r in parse_plays(df).collect()}
+    for i, v in enumerate(values):
+        want = parse_json_play(v)
+        assert got[i] == tuple(want[f] for f in ["sequence", "customerId", "title", "artist", "album"]), v

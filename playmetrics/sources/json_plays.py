@@ -35,22 +35,27 @@ def _string_field(text: Column, parsed: Column, field: str) -> Column:
     return F.when(parsed.rlike(_MAYBE_NOT_STRING) & F.coalesce(kind != "STRING", F.lit(False)), F.lit(None)).otherwise(parsed)
 
 
+def parse_fields(text: Column) -> dict[str, Column]:
+    """The five play fields of a JSON text column, typed by the play rules."""
+    p = F.from_json(text, PLAYED)
+    return {
+        f: (p.getField(f) if f == "sequence" else _string_field(text, p.getField(f), f)) for f in PLAYED_FIELDS
+    }
+
+
 def parse_plays(messages: DataFrame, with_envelope: bool = False) -> DataFrame:
     """Typed plays: sequence, customerId, title, artist, album, ts, partition, offset.
 
     ``with_envelope`` adds topic, key and a ``parsed`` flag (value was a JSON object).
     """
-    text = utf8_text("value")
-    cols = [F.from_json(text, PLAYED).alias("p"), text.alias("_text"), F.col("timestamp").alias("ts"), "partition", "offset"]
+    cols = [utf8_text("value").alias("_text"), F.col("timestamp").alias("ts"), "partition", "offset"]
     if with_envelope:
-        cols += ["topic", "key", is_json_object(text).alias("parsed")]
+        cols += ["topic", "key"]
     out = messages.select(*cols)
-    rest = ["ts", "partition", "offset"] + (["topic", "key", "parsed"] if with_envelope else [])
-    fields = [
-        (F.col(f"p.{f}") if f == "sequence" else _string_field(F.col("_text"), F.col(f"p.{f}"), f)).alias(f)
-        for f in PLAYED_FIELDS
-    ]
-    return out.select(*fields, *rest)
+    fields = parse_fields(F.col("_text"))
+    rest = ["ts", "partition", "offset"] + (["topic", "key"] if with_envelope else [])
+    extra = [is_json_object(F.col("_text")).alias("parsed")] if with_envelope else []
+    return out.select(*[c.alias(f) for f, c in fields.items()], *rest, *extra)
 
 
 def json_plays(spark: SparkSession, tables_dir: str, with_envelope: bool = False) -> DataFrame:

@@ -234,3 +234,15 @@ def test_json_parse_matches_python(spark, objects):
     for i, v in enumerate(values):
         want = parse_json_play(v)
         assert got[i] == tuple(want[f] for f in ["sequence", "customerId", "title", "artist", "album"]), v
+
+
+def test_window_boundaries_and_token_edges(spark):
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    df = spark.createDataFrame([("t", epoch + timedelta(milliseconds=ms)) for ms in (59_999, 60_000)], "title string, ts timestamp")
+    keys = sorted(r["key"] for r in with_window_key(count_by_window(df, ["title"], 60_000), "title", 60_000).collect())
+    assert keys == ["t#0_60000", "t#60000_120000"]
+    from playmetrics.plans.tokens import occurrences
+
+    lists = spark.createDataFrame([(T0, 0, 0, 0, []), (T0, 0, 1, 0, ["a", "A"])],
+                                  "ts timestamp, partition int, offset long, record int, elem array<string>")
+    assert sorted((r["offset"], r["token"]) for r in occurrences(lists).collect()) == [(1, "A"), (1, "a")]

@@ -340,3 +340,14 @@ def test_per_partition_stream_time_matches_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(late_out).select("partition", "offset", "record", "lateness_ms").collect())
     want = sorted(tuple(r) for r in windows.late_plays(spark, data).select("partition", "offset", "record", "lateness_ms").collect())
     assert got == want and want
+
+
+def test_single_batch_emits_only_closed_window(spark, tmp_path):
+    """One batch [0 s, 120 s] with a one-minute window and delay: only [0, 60) closes."""
+    src, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    msgs = [{"key": None, "value": b'{"title":"a"}', "topic": "plays.json", "partition": 0, "offset": i,
+             "timestamp": T0 + timedelta(seconds=s)} for i, s in enumerate([0, 120])]
+    write_messages(src, "a", msgs)
+    drain(jobs.start_title_minute_counts_closed(message_stream(spark, src), out, checkpoint=cp, trigger={"availableNow": True}))
+    rows = spark.read.parquet(out).select(F.col("key").cast("string"), "value").collect()
+    assert [(r[0], r[1]) for r in rows] == [("a", "1")]

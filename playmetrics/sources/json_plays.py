@@ -22,24 +22,23 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
-# Text that from_json may have produced from a non-string JSON value (a number,
-# true/false/null, an object or an array) rather than from a JSON string.
-_MAYBE_NOT_STRING = r"^(-?[0-9]|true$|false$|null$|[{\[])"
-
-
 def _string_field(text: Column, parsed: Column, field: str) -> Column:
     """``from_json`` turns any JSON value into text for a string field; keep it
-    only when the value really is a JSON string.  The exact check (a variant
-    parse) runs only for the rare values whose text looks like another type."""
-    kind = F.schema_of_variant(F.variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
-    return F.when(parsed.rlike(_MAYBE_NOT_STRING) & F.coalesce(kind != "STRING", F.lit(False)), F.lit(None)).otherwise(parsed)
-
-
-def parse_fields(text: Column) -> dict[str, Column]:
-    """The five play fields of a JSON text column, typed by the play rules."""
-    p = F.from_json(text, PLAYED)
+    only when the value is a JSON string.  A string value always appears in the
+    raw text as the quoted key, a colon and an opening quote (escaped quotes
+    inside other strings cannot match), so a substring search (compact JSON)
+    or one regex (spaced JSON) decides without a second parse."""
+    compact = F.instr(text, f'"{field}":"') > 0
+    quoted = compact | text.rlike(f'"{field}"\\s*:\\s*"')
+    return F.when(parsed.isNotNull() & ~quoted, F.lit(None)).otherwise(parsed)
+
+
+def typed_fields(text: Column, parsed: Column) -> dict[str, Column]:
+    """The five play fields from ``parsed`` = ``from_json(text, PLAYED)``, typed by
+    the play rules.  ``parsed`` should be a column computed in an earlier
+    projection, so each value is parsed once however many fields are read."""
     return {
-        f: (p.getField(f) if f == "sequence" else _string_field(text, p.getField(f), f)) for f in PLAYED_FIELDS
+        f: (parsed.getField(f) if f == "sequence" else _string_field(text, parsed.getField(f), f)) for f in PLAYED_FIELDS
     }
 
 
@@ -48,11 +47,12 @@ def parse_plays(messages: DataFrame, with_envelope: bool = False) -> DataFrame:
 
     ``with_envelope`` adds topic, key and a ``parsed`` flag (value was a JSON object).
     """
-    cols = [utf8_text("value").alias("_text"), F.col("timestamp").alias("ts"), "partition", "offset"]
+    text = utf8_text("value")
+    cols = [text.alias("_text"), F.from_json(text, PLAYED).alias("_p"), F.col("timestamp").alias("ts"), "partition", "offset"]
     if with_envelope:
         cols += ["topic", "key"]
     out = messages.select(*cols)
-    fields = parse_fields(F.col("_text"))
+    fields = typed_fields(F.col("_text"), F.col("_p"))
     rest = ["ts", "partition", "offset"] + (["topic", "key"] if with_envelope else [])
     extra = [is_json_object(F.col("_text")).alias("parsed")] if with_envelope else []
     return out.select(*[c.alias(f) for f, c in fields.items()], *rest, *extra)

@@ -351,3 +351,26 @@ def test_single_batch_emits_only_closed_window(spark, tmp_path):
     drain(jobs.start_title_minute_counts_closed(message_stream(spark, src), out, checkpoint=cp, trigger={"availableNow": True}))
     rows = spark.read.parquet(out).select(F.col("key").cast("string"), "value").collect()
     assert [(r[0], r[1]) for r in rows] == [("a", "1")]
+
+
+def test_stream_as_of_equals_batch_when_changes_come_first(spark, tmp_path):
+    """With every customer change in state before the plays arrive, the
+    streaming enrichment gives the batch as-of country counts."""
+    from playmetrics.plans import countries
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plays, changes = str(tmp_path / "plays"), str(tmp_path / "changes")
+    os.makedirs(plays)
+    os.makedirs(changes)
+    pq.write_table(pq.read_table(os.path.join(data, "customer_avro_messages.parquet")), os.path.join(changes, "c.parquet"))
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def run():
+        drain(jobs.start_country_counts_latest_customer(message_stream(spark, plays), message_stream(spark, changes), out,
+                                                        checkpoint=cp, trigger={"availableNow": True}))
+
+    run()
+    pq.write_table(pq.read_table(os.path.join(data, "play_avro_messages.parquet")), os.path.join(plays, "p.parquet"))
+    run()
+    batch = {r["country"]: r["plays"] for r in countries.country_counts_latest_customer(spark, data).collect()}
+    assert published_counts(spark, out) == batch

@@ -15,9 +15,9 @@ send a large share of all plays) is split across many tasks:
 2. For every (customer, bucket) that has plays, find the latest change of an
    *earlier* bucket -- a window over one row per (customer, bucket), so at most
    one row per ten minutes of topic time per customer, whatever its volume.
-3. Per (customer, bucket), order that carried-in change, the bucket's changes
-   and its plays by time (a change before a play at equal time) and take the
-   last change seen so far for each play.
+3. Per (customer, bucket), order the bucket's changes and plays by time (a
+   change before a play at equal time); each play takes the last change seen
+   so far in its bucket, or else the carried-in one.
 
 Changes travel as one struct, so a null field in a newer change never lets an
 older value through.
@@ -166,11 +166,12 @@ def enrich_as_of(
 
     # One summary row per (key, bucket) -- its play count and latest change --
     # then, per key, the latest change of an earlier bucket.  ``rows`` is read
-    # by the summaries and the final window, so it is persisted: the inputs are
-    # decoded once, and a lost block is recomputed from lineage.  The summaries
-    # aggregate map-side, so only the final window shuffles whole rows.
-    # Plays are only counted (a hash aggregate); the struct-valued max_by,
-    # which Spark runs as a sort-based aggregate, sees the change rows alone.
+    # by the summaries and the final window; unless the caller finds re-reading
+    # cheaper, it is persisted so the inputs are decoded once (a lost block is
+    # recomputed from lineage).  The summaries aggregate map-side, so only the
+    # final window shuffles whole rows.  Plays are only counted (a hash
+    # aggregate); the struct-valued max_by, which Spark runs as a sort-based
+    # aggregate, sees the change rows alone.
     plays_per_bucket = (
         rows.where((F.col("_kind") == 1) & ~F.col("_k.none")).groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_plays"))
     )

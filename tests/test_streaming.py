@@ -374,3 +374,31 @@ def test_stream_as_of_equals_batch_when_changes_come_first(spark, tmp_path):
     run()
     batch = {r["country"]: r["plays"] for r in countries.country_counts_latest_customer(spark, data).collect()}
     assert published_counts(spark, out) == batch
+
+
+def test_kafka_offsets_and_remaining_jobs(spark, tmp_path):
+    import json as pyjson
+
+    from playmetrics.plans import jobs as batch_jobs
+    from playmetrics.plans.customers import snapshot_from_updates
+    from playmetrics.sinks.tables import read_current
+    from playmetrics.sources.snapshot import read_snapshot_json
+    from playmetrics.streaming.sources import kafka_offsets
+
+    assert kafka_offsets("plays.json", None) == "earliest"
+    assert pyjson.loads(kafka_offsets("plays.json", {0: "earliest", 1: "latest", 2: 17})) == {"plays.json": {"0": -2, "1": -1, "2": 17}}
+
+    path = tmp_path / "customers.json"
+    path.write_text('{"id":1,"country":"Belgium","name":"Niels"}\n')
+    assert [tuple(r) for r in read_snapshot_json(spark, str(path), infer=True).collect()] == [(1, "Belgium", "Niels")]
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    batch_jobs.quarantine_rejects(spark, data, str(tmp_path / "rejects"))
+    from playmetrics.plans.operations import message_rejects
+
+    got = Counter(tuple(r) for r in spark.read.parquet(str(tmp_path / "rejects")).select("topic", "partition", "offset", "reason").collect())
+    assert got == Counter(tuple(r) for r in message_rejects(spark, data).collect())
+    root = str(tmp_path / "from_updates")
+    assert batch_jobs.refresh_snapshot_from_updates(spark, data, root) == 1
+    assert Counter(tuple(r) for r in read_current(spark, root).collect()) == Counter(
+        tuple(r) for r in snapshot_from_updates(spark, data).collect())

@@ -402,3 +402,13 @@ def test_kafka_offsets_and_remaining_jobs(spark, tmp_path):
     assert batch_jobs.refresh_snapshot_from_updates(spark, data, root) == 1
     assert Counter(tuple(r) for r in read_current(spark, root).collect()) == Counter(
         tuple(r) for r in snapshot_from_updates(spark, data).collect())
+
+
+def test_processing_time_counts_run(spark, tmp_path):
+    src = str(tmp_path / "in")
+    write_messages(src, "a", [{"key": None, "value": b'{"title":"a"}', "topic": "plays.json", "partition": 0,
+                               "offset": 0, "timestamp": T0}])
+    q = jobs.start_title_minute_counts_processing_time(message_stream(spark, src), str(tmp_path / "out"),
+                                                       checkpoint=str(tmp_path / "cp"), trigger={"availableNow": True})
+    drain(q)
+    assert q.lastProgress["numInputRows"] in (0, 1)

@@ -27,6 +27,7 @@ JOBS = {
     "title_minute_counts_closed": windows.title_minute_counts_closed,
     "title_minute_counts_processing_time": windows.title_minute_counts_processing_time,
     "top_titles_per_window": windows.top_titles_per_window,
+    "late_play_share_per_hour": windows.late_play_share_per_hour,
     # countries
     "country_counts_snapshot": countries.country_counts_snapshot,
     "country_title_counts_snapshot": countries.country_title_counts_snapshot,

@@ -147,3 +147,16 @@ def top_titles_per_window(spark: SparkSession, tables_dir: str, k: int = 10, siz
     return rank_within(counts, ["_wstart_ms"], "plays", k).select(
         ms_to_ts("_wstart_ms").alias("window_start"), "title", "plays", F.col("rank").cast("int").alias("rank")
     )
+
+
+def late_play_share_per_hour(spark: SparkSession, tables_dir: str, size_ms: int = MINUTE_MS,
+                             grace_ms: int | None = None) -> DataFrame:
+    """Per hour of record time: Avro plays, how many the window count drops as
+    too late, and their share -- to see whether the grace fits the lateness."""
+    judged = windowed_plays(spark, tables_dir, size_ms, grace_ms)
+    hour = judged.withColumn("_h", F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(HOUR_MS)))
+    return (
+        hour.groupBy("_h")
+        .agg(F.count(F.lit(1)).alias("plays"), F.count_if(~F.col("accepted")).alias("late"))
+        .select(ms_to_ts("_h").alias("hour_start"), "plays", "late", (F.col("late") / F.col("plays")).alias("late_share"))
+    )

@@ -606,3 +606,17 @@ def test_enrichment_match_rates(spark, tables):
     keys = {(d, r) for d, r, _ in c}
     want = [(d, r, c[(d, r, "plays")], c[(d, r, "matched")], c[(d, r, "plays")] - c[(d, r, "matched")]) for d, r in keys]
     check(countries.enrichment_match_rates(spark, tables), want)
+
+
+def test_late_play_share_per_hour(spark, tables):
+    acc, late = B.accepted_plays(tables)
+    c = Counter()
+    for p, w, t in acc:
+        c[(B.ms(p["ts"]) - B.ms(p["ts"]) % 3_600_000, "plays")] += 1
+    for p, w, t in late:
+        h = B.ms(p["ts"]) - B.ms(p["ts"]) % 3_600_000
+        c[(h, "plays")] += 1
+        c[(h, "late")] += 1
+    hours = {h for h, _ in c}
+    want = [(h, c[(h, "plays")], c[(h, "late")], c[(h, "late")] / c[(h, "plays")]) for h in hours]
+    check(windows.late_play_share_per_hour(spark, tables), want)

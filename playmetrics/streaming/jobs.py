@@ -72,6 +72,19 @@ def batch_folder_sink(path: str, transform: Callable[[DataFrame], DataFrame] | N
     return write
 
 
+def kafka_batch_sink(bootstrap_servers: str, topic: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function publishing each micro-batch's (key, value)
+    records to a Kafka topic (needs the Kafka connector).  Kafka appends, so a
+    batch replayed after a failure is published again: consumers see every
+    update at least once, and a compacted topic keeps the latest per key."""
+    from playmetrics.sinks.topics import write_kafka
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_kafka(transform(batch) if transform else batch, bootstrap_servers, topic)
+
+    return write
+
+
 def start(
     df: DataFrame,
     name: str,

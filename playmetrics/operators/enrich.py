@@ -68,7 +68,7 @@ def enrich_static(
     snapshot stays under the broadcast threshold, otherwise a sort-merge join.
 
     With ``salt_cols`` (columns that spread a key's plays, such as partition
-    and offset), keys holding at least ``hot_share`` of all plays are split
+    and offset), keys holding at least ``hot_share`` of the keyed plays are split
     over ``salts`` tasks: their plays get a salt from a hash of ``salt_cols``
     and their snapshot rows are repeated once per salt.  At most
     ``1 / hot_share`` keys can be hot, so the hot-key list is broadcast with a
@@ -77,8 +77,10 @@ def enrich_static(
     p = plays.withColumn("_k", play_key)
     if not salt_cols:
         return p.join(snapshot, p["_k"] == snapshot[snapshot_key], how).drop("_k")
-    total = p.select(F.count(F.lit(1))).scalar()
     counts = p.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    # the threshold's total comes from the same small per-key table (its
+    # exchange is reused), so the plays are not scanned again for it
+    total = counts.select(F.sum("_n")).scalar()
     hot = counts.where(F.col("_n") >= total * F.lit(hot_share)).select(F.col("_k").alias("_hot"), F.lit(True).alias("_is_hot"))
     hot = F.broadcast(hot)
     salted = (

@@ -95,11 +95,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     and gives one piece holding `end_id` alone.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        spec = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"spec": f.read()})
     last = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(spec.value)
+        # A worker process keeps its copy of the broadcast, and with it the words learnt in earlier tasks.
+        encoder = shared.value.setdefault("encoder", None) or WordEncoder(shared.value["spec"])
+        shared.value["encoder"] = encoder
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encoder.encode([t or "" for t in batch["text"]])):

@@ -12,21 +12,15 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from playmetrics.sinks import folders
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    """The highest version written under ``root``, or None for a table never written.
 
-    Read from the file listing (the ``v=N`` folder names), not from the data.
-    """
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except AnalysisException:
-        return None
-    versions = [int(m.group(1)) for f in files if (m := re.search(r"/v=(\d+)/", f))]
-    return max(versions) if versions else None
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """The highest version written under ``root``, or None for a table never written."""
+    found = [re.fullmatch(r"v=(\d+)", name) for name in folders.names(spark, root)]
+    return max((int(m.group(1)) for m in found if m), default=None)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -39,5 +33,6 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 def write_version(df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version of the table at ``root``; returns its number."""
     v = (current_version(df.sparkSession, root) or 0) + 1
-    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/v={v}")
+    if not folders.write_once(df, f"{root.rstrip('/')}/v={v}"):
+        raise FileExistsError(f"version {v} of {root} was written by another job meanwhile")
     return v

@@ -17,7 +17,7 @@ clock and the emission:
   (``applyInPandasWithState``); a later change never revises an earlier play.
 
 Every query writes through ``foreachBatch`` into one folder per micro-batch
-(a replayed batch finds its folder and writes nothing), and keeps its progress in a checkpoint
+(a replayed batch is written unless its folder is complete), and keeps its progress in a checkpoint
 under ``spark.checkpoint.dir``: a restart resumes where it stopped, without
 losing or repeating a record.
 """
@@ -30,7 +30,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,34 +41,26 @@ from playmetrics.operators.counts import grace_ms_for
 from playmetrics.schemas import UNKNOWN
 from playmetrics.session import checkpoint_root
 from playmetrics.sinks.encode import count_record, text_count_record
+from playmetrics.sinks.folders import exists, names, write_once
 from playmetrics.sources.avro_topics import decode_messages, decoded_rows, rejected_rows
 from playmetrics.sources.json_plays import parse_plays
 
 # ------------------------------------------------------------------ sinks
 
 
-def write_batch_once(df: DataFrame, path: str) -> None:
-    """Write one micro-batch's output to its own folder, unless it is already there.
+class FolderSink:
+    """A ``foreachBatch`` function writing micro-batch N to ``{path}/batch=N``, once.
 
-    A batch replayed after a restart finds the folder its first run committed
-    and leaves it as it is, so each batch lands exactly once; nothing written
-    before is replaced.
+    A batch folder appears only when it is complete.  A batch replayed after a restart is
+    therefore written if its first run failed, and left as it is if that run finished.
     """
-    try:
-        df.write.mode("errorifexists").parquet(path)
-    except AnalysisException as exc:
-        if "PATH_ALREADY_EXISTS" not in str(exc) and "already exists" not in str(exc):
-            raise
 
+    def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+        self.outputs = {path.rstrip("/"): transform or (lambda batch: batch)}
 
-def batch_folder_sink(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing micro-batch N to ``{path}/batch=N``, once."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        write_batch_once(out, f"{path.rstrip('/')}/batch={batch_id}")
-
-    return write
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        for path, transform in self.outputs.items():
+            write_once(transform(batch), f"{path}/batch={batch_id}")
 
 
 def kafka_batch_sink(bootstrap_servers: str, topic: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -97,9 +88,15 @@ def start(
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``, for example
     ``{"availableNow": True}`` to drain the input and stop, or
-    ``{"processingTime": "10 seconds"}`` to run until stopped.
+    ``{"processingTime": "10 seconds"}`` to run until stopped.  A query without progress
+    would take the batch folders of another one for its own, so it can't start on them.
     """
-    cp = checkpoint or f"{checkpoint_root(df.sparkSession)}/{name}"
+    spark = df.sparkSession
+    cp = checkpoint or f"{checkpoint_root(spark)}/{name}"
+    if not exists(spark, f"{cp}/metadata"):
+        for path in getattr(sink, "outputs", ()):
+            if any(n.startswith("batch=") for n in names(spark, path)):
+                raise FileExistsError(f"{path} holds the output of another query; a new checkpoint needs a new folder")
     w = df.writeStream.queryName(name).outputMode(output_mode).option("checkpointLocation", cp).foreachBatch(sink)
     if trigger:
         w = w.trigger(**trigger)
@@ -129,19 +126,19 @@ def json_ingest_stream(messages: DataFrame) -> DataFrame:
     ).drop("topic", "key", "parsed")
 
 
-def avro_ingest_sink(table_path: str, quarantine_path: str):
+class AvroIngestSink(FolderSink):
     """Write the decoded records and the rejected messages of each micro-batch."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def __init__(self, table_path: str, quarantine_path: str):
+        self.outputs = {table_path.rstrip("/"): decoded_rows, quarantine_path.rstrip("/"): rejected_rows}
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch_once(decoded_rows(batch), f"{table_path}/batch={batch_id}")
-            write_batch_once(rejected_rows(batch), f"{quarantine_path}/batch={batch_id}")
+            super().__call__(batch, batch_id)
         finally:
             batch.unpersist()
 
-    return write
-
 
 def start_avro_ingest(
     messages: DataFrame, record: str, table_path: str, quarantine_path: str, name: str,
@@ -149,7 +146,7 @@ def start_avro_ingest(
 ) -> StreamingQuery:
     """Decode an Avro topic stream into a typed table plus a quarantine."""
     decoded = decode_messages(messages, record, fail_fast=fail_fast)
-    return start(decoded, name, "append", avro_ingest_sink(table_path, quarantine_path), **kw)
+    return start(decoded, name, "append", AvroIngestSink(table_path, quarantine_path), **kw)
 
 
 # ------------------------------------------------------------ window counts
@@ -223,7 +220,7 @@ def start_title_window_counts(messages: DataFrame, out: str, name: str = "title_
         )
     else:
         updates = window_count_updates(plays, size_ms, grace_ms)
-    sink = batch_folder_sink(out, lambda b: b.select(*count_record(F.col("key"), F.col("plays"))))
+    sink = FolderSink(out, lambda b: b.select(*count_record(F.col("key"), F.col("plays"))))
     return start(updates, name, "update", sink, **kw)
 
 
@@ -237,7 +234,7 @@ def start_late_plays(messages: DataFrame, out: str, name: str = "late_plays", si
         F.timestamp_millis("window_ms").alias("window_start"), F.timestamp_millis("stream_ms").alias("stream_time"),
         (F.col("stream_ms") - F.col("ts_ms")).alias("lateness_ms"),
     )
-    return start(late, name, "append", batch_folder_sink(out), **kw)
+    return start(late, name, "append", FolderSink(out), **kw)
 
 
 def closed_window_counts(plays: DataFrame, size_ms: int = MINUTE_MS, delay_ms: int = MINUTE_MS) -> DataFrame:
@@ -254,7 +251,7 @@ def start_title_minute_counts_closed(messages: DataFrame, out: str, name: str =
                                      **kw) -> StreamingQuery:
     """JSON plays -> closed one-minute counts, published as (title, decimal text)."""
     closed = closed_window_counts(parse_plays(messages))
-    sink = batch_folder_sink(out, lambda b: b.select(*text_count_record(F.col("title"), F.col("plays"))))
+    sink = FolderSink(out, lambda b: b.select(*text_count_record(F.col("title"), F.col("plays"))))
     return start(closed, name, "append", sink, **kw)
 
 
@@ -267,7 +264,7 @@ def start_title_minute_counts_processing_time(messages: DataFrame, out: str,
     short run over old data publishes nothing until a later trigger closes the
     window."""
     plays = parse_plays(messages).withColumn("ts", F.current_timestamp())
-    sink = batch_folder_sink(out, lambda b: b.select(*text_count_record(F.col("title"), F.col("plays"))))
+    sink = FolderSink(out, lambda b: b.select(*text_count_record(F.col("title"), F.col("plays"))))
     return start(closed_window_counts(plays), name, "append", sink, **kw)
 
 
@@ -286,7 +283,7 @@ def snapshot_country_counts(messages: DataFrame, snapshot: DataFrame) -> DataFra
 
 def start_country_counts_snapshot(messages: DataFrame, snapshot: DataFrame, out: str,
                                   name: str = "country_counts_snapshot", **kw) -> StreamingQuery:
-    return start(snapshot_country_counts(messages, snapshot), name, "complete", batch_folder_sink(out), **kw)
+    return start(snapshot_country_counts(messages, snapshot), name, "complete", FolderSink(out), **kw)
 
 
 ENRICHED = T.StructType(
@@ -368,7 +365,7 @@ def start_country_counts_latest_customer(play_messages: DataFrame, change_messag
     if inner:
         enriched = enriched.where("matched")
     counts = enriched.groupBy("country").agg(F.count(F.lit(1)).alias("plays"))
-    sink = batch_folder_sink(out, lambda b: b.select(*count_record(F.col("country"), F.col("plays"))))
+    sink = FolderSink(out, lambda b: b.select(*count_record(F.col("country"), F.col("plays"))))
     return start(counts, name, "update", sink, **kw)
 
 
@@ -382,7 +379,7 @@ def token_count_updates(token_messages: DataFrame) -> DataFrame:
 
 def start_token_counts(token_messages: DataFrame, out: str, name: str = "token_counts", **kw) -> StreamingQuery:
     """Every changed token count, published as (token, 8-byte count)."""
-    sink = batch_folder_sink(out, lambda b: b.select(*count_record(F.col("token"), F.col("n"))))
+    sink = FolderSink(out, lambda b: b.select(*count_record(F.col("token"), F.col("n"))))
     return start(token_count_updates(token_messages), name, "update", sink, **kw)
 
 
@@ -396,7 +393,7 @@ def latest_customer_updates(change_messages: DataFrame) -> DataFrame:
 
 def start_latest_customer(change_messages: DataFrame, out: str, name: str = "latest_customer", **kw) -> StreamingQuery:
     """Maintain the latest change per customer id as a changelog of upserts."""
-    return start(latest_customer_updates(change_messages), name, "update", batch_folder_sink(out), **kw)
+    return start(latest_customer_updates(change_messages), name, "update", FolderSink(out), **kw)
 
 
 def read_latest_customers(spark: SparkSession, path: str) -> DataFrame:
@@ -407,18 +404,31 @@ def read_latest_customers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All micro-batch folders written by a ``batch_folder_sink``, with ``batch``."""
+    """All micro-batch folders written by a ``FolderSink``, with ``batch``."""
     return spark.read.parquet(path)
 
 
 def start_topic_scan(messages: DataFrame, out: str, starts: dict | None = None, name: str = "topic_scan",
-                     **kw) -> StreamingQuery:
+                     existing: DataFrame | None = None, checkpoint: str | None = None, **kw) -> StreamingQuery:
     """Deliver every record at or after its partition's start position once.
 
     Consumed positions live in the query checkpoint (files for a message
     folder, offsets for Kafka), so a restart resumes after the last processed
     record; ``starts`` maps partition -> 'earliest', 'latest' or an offset.
+
+    For 'latest' over a message folder, ``existing`` holds the records already there (the
+    folder read as a table).  Their last offsets are kept beside the checkpoint, so that
+    a restart delivers what arrived since the first start.
     """
     from playmetrics.plans.ingest import scan_from_offsets
 
-    return start(scan_from_offsets(messages, starts), name, "append", batch_folder_sink(out), **kw)
+    spark, starts = messages.sparkSession, dict(starts or {})
+    if "latest" in starts.values():
+        if existing is None:
+            raise ValueError("'latest' needs the records that are already there")
+        checkpoint = checkpoint or f"{checkpoint_root(spark)}/{name}"
+        ends = f"{checkpoint}-start/ends"
+        write_once(existing.groupBy("partition").agg((F.max("offset") + 1).alias("end")), ends)
+        known = {r["partition"]: r["end"] for r in spark.read.parquet(ends).collect()}  # one row per partition
+        starts = {p: known.get(p, "earliest") if v == "latest" else v for p, v in starts.items()}
+    return start(scan_from_offsets(messages, starts), name, "append", FolderSink(out), checkpoint=checkpoint, **kw)

@@ -34,13 +34,18 @@ def message_stream(
     return reader.load(folder)
 
 
-def kafka_offsets(topic: str, starts: dict | None, default: str = "earliest") -> str:
+def kafka_offsets(topic: str, starts: dict | None, default: str = "earliest", partitions: int | None = None) -> str:
     """``startingOffsets`` for Spark's Kafka source: a name, or JSON per partition
-    (-2 is earliest, -1 latest)."""
+    (-2 is earliest, -1 latest).
+
+    Spark wants every partition named.  With ``partitions``, the topic's number of them,
+    those that ``starts`` leaves out begin at ``default``.
+    """
     if not starts:
         return default
     codes = {"earliest": -2, "latest": -1}
-    return json.dumps({topic: {str(p): codes.get(v, v) for p, v in starts.items()}})
+    named = dict.fromkeys(range(partitions or 0), default) | starts
+    return json.dumps({topic: {str(p): codes.get(v, v) for p, v in named.items()}})
 
 
 def kafka_stream(
@@ -49,13 +54,14 @@ def kafka_stream(
     topic: str,
     starts: dict | None = None,
     max_offsets_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Records of a Kafka topic from given start positions (needs the Kafka connector)."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
-        .option("startingOffsets", kafka_offsets(topic, starts))
+        .option("startingOffsets", kafka_offsets(topic, starts, partitions=partitions))
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))

@@ -153,7 +153,7 @@ def test_json_ingest_reports_unparsed_rows(spark, tmp_path):
     write_messages(src, "a", msgs)
     out = str(tmp_path / "out")
     q = jobs.start(jobs.json_ingest_stream(message_stream(spark, src)), "json_ingest_test", "append",
-                   jobs.batch_folder_sink(out), checkpoint=str(tmp_path / "cp"), trigger={"availableNow": True})
+                   jobs.FolderSink(out), checkpoint=str(tmp_path / "cp"), trigger={"availableNow": True})
     drain(q)
     metrics = [p["observedMetrics"]["json_ingest"] for p in q.recentProgress if p.get("observedMetrics")]
     assert metrics and metrics[0]["rows"] == 4 and metrics[0]["unparsed"] == 3
@@ -387,6 +387,7 @@ def test_kafka_offsets_and_remaining_jobs(spark, tmp_path):
 
     assert kafka_offsets("plays.json", None) == "earliest"
     assert pyjson.loads(kafka_offsets("plays.json", {0: "earliest", 1: "latest", 2: 17})) == {"plays.json": {"0": -2, "1": -1, "2": 17}}
+    assert pyjson.loads(kafka_offsets("plays.json", {1: "latest"}, partitions=3)) == {"plays.json": {"0": -2, "1": -1, "2": -2}}
 
     path = tmp_path / "customers.json"
     path.write_text('{"id":1,"country":"Belgium","name":"Niels"}\n')
@@ -412,3 +413,58 @@ def test_processing_time_counts_run(spark, tmp_path):
                                                        checkpoint=str(tmp_path / "cp"), trigger={"availableNow": True})
     drain(q)
     assert q.lastProgress["numInputRows"] in (0, 1)
+
+
+def test_failed_batch_is_written_on_restart(spark, tmp_path):
+    """A batch that failed halfway is written by the replay, and a finished one isn't written again."""
+    src, out, broken = str(tmp_path / "in"), str(tmp_path / "out"), tmp_path / "broken"
+    write_messages(src, "a", [play_msg(i, i, "a") for i in range(5)])
+    broken.touch()
+
+    @F.udf("long")
+    def checked(offset):
+        if offset == 3 and broken.exists():
+            raise ValueError("made to fail")
+        return offset
+
+    def run():
+        sink = jobs.FolderSink(out, lambda b: b.repartition(5).withColumn("offset", checked("offset")))
+        q = jobs.start(message_stream(spark, src), "failing", "append", sink, checkpoint=str(tmp_path / "cp"), trigger={"availableNow": True})
+        q.awaitTermination(120)
+
+    with pytest.raises(Exception, match="made to fail"):
+        run()
+    broken.unlink()
+    run()
+    write_messages(src, "b", [play_msg(5, 5, "a")])
+    run()
+    assert sorted(r["offset"] for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3, 4, 5]
+    with pytest.raises(FileExistsError, match="new folder"):
+        jobs.start(message_stream(spark, src), "other", "append", jobs.FolderSink(out), checkpoint=str(tmp_path / "cp2"))
+
+
+def test_failed_version_does_not_block_the_next(spark, tmp_path):
+    from playmetrics.sinks.tables import read_current, write_version
+
+    root = str(tmp_path / "table")
+    with pytest.raises(Exception):
+        write_version(spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), root)
+    assert write_version(spark.range(3), root) == 1
+    assert write_version(spark.range(4), root) == 2
+    assert read_current(spark, root).count() == 4
+
+
+def test_scan_from_latest_delivers_what_arrives_later(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    write_messages(src, "a", [play_msg(i, i, "a") for i in range(3)])
+
+    def run():
+        drain(jobs.start_topic_scan(message_stream(spark, src), out, {0: "latest"}, existing=spark.read.parquet(src),
+                                    checkpoint=str(tmp_path / "cp"), trigger={"availableNow": True}))
+        return sorted((r["partition"], r["offset"]) for r in spark.read.parquet(out).collect())
+
+    assert run() == []
+    write_messages(src, "b", [play_msg(i, i, "b") for i in (3, 4)] + [play_msg(0, 9, "b", partition=1)])
+    assert run() == [(0, 3), (0, 4), (1, 0)]
+    write_messages(src, "c", [play_msg(5, 5, "c")])
+    assert run() == [(0, 3), (0, 4), (0, 5), (1, 0)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from playmetrics.plans import approx, count_topics, countries, customers, ingest, operations, publish, tokens, windows
+from playmetrics.plans import approx, count_topics, countries, customers, ingest, listening, operations, publish, tokens, windows
 
 JOBS = {
     # ingest and publish
@@ -28,8 +28,12 @@ JOBS = {
     "title_minute_counts_processing_time": windows.title_minute_counts_processing_time,
     "top_titles_per_window": windows.top_titles_per_window,
     "late_play_share_per_hour": windows.late_play_share_per_hour,
+    # listeners
+    "listening_sessions": listening.listening_sessions,
+    "trending_titles": listening.trending_titles,
     # countries
     "country_counts_snapshot": countries.country_counts_snapshot,
+    "country_counts_snapshot_json": countries.country_counts_snapshot_json,
     "country_title_counts_snapshot": countries.country_title_counts_snapshot,
     "daily_country_counts": countries.daily_country_counts,
     "top_titles_per_country": countries.top_titles_per_country,

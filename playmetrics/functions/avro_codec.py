@@ -96,6 +96,17 @@ def _type_name(t) -> str:
     return "?"
 
 
+def _plain_type(t):
+    """A type without the properties that don't change how its values are written."""
+    if isinstance(t, list):
+        return [_plain_type(b) for b in t]
+    if isinstance(t, dict) and t.get("type") == "array":
+        return {"type": "array", "items": _plain_type(t.get("items"))}
+    if isinstance(t, dict) and t.get("type") in PRIMITIVES:
+        return t["type"]
+    return t
+
+
 def _reader(t):
     """Return a function ``(buf, pos) -> (value, pos)`` for an Avro type."""
     if isinstance(t, dict) and isinstance(t.get("type"), str) and t["type"] in PRIMITIVES:
@@ -212,8 +223,9 @@ class RecordCodec:
     """Reads and writes containers of one expected record type.
 
     ``fields`` is the reader's view: ``[(name, avro_type), ...]``.  A writer
-    schema must be a record of the same name whose fields carry the same names
-    and types in the same order; otherwise the payload is rejected.
+    schema must be a record of the same name that has all these fields with
+    these types.  Its fields may stand in any order, carry extra properties and
+    be accompanied by others, which are skipped.
     """
 
     def __init__(self, name: str, fields: list[tuple[str, object]], namespace: str | None = None):
@@ -227,10 +239,10 @@ class RecordCodec:
         self.schema_text = json.dumps(schema, separators=(",", ":"))
         self._writers = [_writer(t) for _, t in fields]
         self._sync = hashlib.md5(self.schema_text.encode("utf-8")).digest()
-        self._readers: dict[bytes, list] = {}
+        self._readers: dict[bytes, tuple] = {}
         # Header bytes before the sync marker, for writers seen before: a
         # container starting with one of them skips metadata parsing.
-        self._known_headers: dict[bytes, list] = {}
+        self._known_headers: dict[bytes, tuple] = {}
 
     # -- decoding
     def _record_reader(self, schema_raw: bytes):
@@ -239,19 +251,22 @@ class RecordCodec:
             return cached
         try:
             schema = json.loads(schema_raw.decode("utf-8"))
-        except (UnicodeDecodeError, ValueError) as exc:
+        except (UnicodeDecodeError, ValueError, RecursionError) as exc:
             raise AvroDecodeError("unreadable writer schema") from exc
         if not isinstance(schema, dict) or schema.get("type") != "record":
             raise AvroDecodeError("writer schema is not a record")
-        full = schema.get("name", "")
-        if full.rsplit(".", 1)[-1] != self.name:
+        full = schema.get("name")
+        if not isinstance(full, str) or full.rsplit(".", 1)[-1] != self.name:
             raise AvroDecodeError(f"writer record {full!r} is not {self.name}")
-        wfields = schema.get("fields") or []
-        got = [(f.get("name"), json.dumps(f.get("type"), sort_keys=True)) for f in wfields]
-        want = [(n, json.dumps(t, sort_keys=True)) for n, t in self.fields]
-        if got != want:
-            raise AvroDecodeError("writer fields differ from the record")
-        readers = [_reader(f.get("type")) for f in wfields]
+        wfields = schema.get("fields")
+        if not isinstance(wfields, list) or not all(isinstance(f, dict) and isinstance(f.get("name"), str) for f in wfields):
+            raise AvroDecodeError("writer schema has no readable fields")
+        places = {f["name"]: i for i, f in enumerate(wfields)}
+        for name, kind in self.fields:
+            if name not in places or _plain_type(wfields[places[name]].get("type")) != _plain_type(kind):
+                raise AvroDecodeError(f"writer schema lacks the field {name!r} of type {_type_name(kind)}")
+        order = [places[name] for name in self.field_names]
+        readers = [_reader(f.get("type")) for f in wfields], None if order == list(range(len(wfields))) else order
         if len(self._readers) < 64:
             self._readers[schema_raw] = readers
         return readers
@@ -280,6 +295,7 @@ class RecordCodec:
             if len(self._known_headers) < 8:
                 self._known_headers[buf[: pos - SYNC_SIZE]] = readers
         rows = []
+        readers, order = readers
         end = len(buf)
         while pos < end:
             count, pos = _read_long(buf, pos)
@@ -294,7 +310,7 @@ class RecordCodec:
                 for r in readers:
                     v, pos = r(buf, pos)
                     vals.append(v)
-                rows.append(tuple(vals))
+                rows.append(tuple(vals) if order is None else tuple(vals[i] for i in order))
             if pos != block_end:
                 raise AvroDecodeError("block size mismatch")
             if buf[pos : pos + SYNC_SIZE] != sync:

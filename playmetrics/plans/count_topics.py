@@ -12,6 +12,7 @@ from playmetrics.sources.tables import read_table
 BINARY_TOPICS = ("counts.by-window", "counts.by-country")
 TEXT_TOPICS = ("counts.by-minute-text",)
 WINDOW_TOPIC = "counts.by-window"
+LAST_MS = 253_402_300_799_999  # end of the year 9999; later bounds fit no timestamp
 
 # The count-record rules as DuckDB SQL over the raw table.
 COUNT_RECORDS_CTE = """
@@ -96,7 +97,7 @@ def window_key_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok = F.col("key").rlike(pattern)
     start = F.regexp_extract("key", pattern, 2).try_cast("long")
     end = F.regexp_extract("key", pattern, 3).try_cast("long")
-    fits = ok & start.isNotNull() & end.isNotNull()
+    fits = ok & (start <= LAST_MS) & (end <= LAST_MS)
     return d.select(
         "partition",
         "offset",

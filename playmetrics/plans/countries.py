@@ -25,7 +25,8 @@ from playmetrics.operators.scans import running_count
 from playmetrics.schemas import UNKNOWN
 from playmetrics.sources.avro_topics import avro_customer_changes, avro_plays
 from playmetrics.sources.json_plays import JSON_PLAYS_CTE, json_plays
-from playmetrics.sources.snapshot import read_snapshot
+from playmetrics.sources.snapshot import parse_snapshot_lines, read_snapshot
+from playmetrics.sources.tables import read_table
 
 ORDER = ["ts", "partition", "offset", "record"]
 
@@ -41,6 +42,16 @@ COUNTRY_COUNTS_SNAPSHOT_SQL = f"""
 WITH {SNAPSHOT_PAIRS_CTE}
 SELECT coalesce(country, 'unknown') AS country, count(*) AS plays FROM pairs GROUP BY 1"""
 
+COUNTRY_COUNTS_SNAPSHOT_JSON_SQL = f"""
+WITH {JSON_PLAYS_CTE},
+customers AS (
+  SELECT CASE WHEN json_type(line, '$.id') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract_string(line, '$.id') AS BIGINT) END AS id,
+         CASE WHEN json_type(line, '$.country') = 'VARCHAR' THEN json_extract_string(line, '$.country') END AS country
+  FROM (SELECT CASE WHEN json_valid(line) THEN line END AS line FROM customer_snapshot_lines)
+)
+SELECT coalesce(country, 'unknown') AS country, count(*) AS plays
+FROM plays p LEFT JOIN customers c ON c.id = p.customer_number GROUP BY 1"""
+
 COUNTRY_TITLE_COUNTS_SNAPSHOT_SQL = f"""
 WITH {SNAPSHOT_PAIRS_CTE}
 SELECT coalesce(country, 'unknown') AS country, coalesce(title, 'unknown') AS title, count(*) AS plays
@@ -78,7 +89,7 @@ FROM pairs"""
 # ------------------------------------------------------------ snapshot rule
 
 
-def _snapshot_counts(spark: SparkSession, tables_dir: str, play_cols: list) -> DataFrame:
+def _snapshot_counts(spark: SparkSession, tables_dir: str, play_cols: list, snapshot: DataFrame | None = None) -> DataFrame:
     """Plays per (``play_cols``..., country) under the snapshot rule.
 
     Plays are first counted per (numeric id, play_cols); only those partial
@@ -86,7 +97,7 @@ def _snapshot_counts(spark: SparkSession, tables_dir: str, play_cols: list) -> D
     """
     plays = json_plays(spark, tables_dir).withColumn("_id", customer_number("customerId"))
     partial = plays.groupBy("_id", *play_cols).agg(F.count(F.lit(1)).alias("_n"))
-    snap = read_snapshot(spark, tables_dir).select("id", "country")
+    snap = (snapshot or read_snapshot(spark, tables_dir)).select("id", "country")
     joined = partial.join(snap, partial["_id"] == snap["id"], "left")
     return joined.withColumn("country", F.coalesce("country", F.lit(UNKNOWN)))
 
@@ -96,6 +107,12 @@ def country_counts_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _snapshot_counts(spark, tables_dir, []).groupBy("country").agg(F.sum("_n").alias("plays"))
 
 
+def country_counts_snapshot_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same with the customers of the JSON-lines export that ships beside the job."""
+    customers = parse_snapshot_lines(read_table(spark, tables_dir, "customer_snapshot_lines"))
+    return _snapshot_counts(spark, tables_dir, [], customers).groupBy("country").agg(F.sum("_n").alias("plays"))
+
+
 def country_title_counts_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Song popularity within each country (snapshot rule); null titles become unknown."""
     c = _snapshot_counts(spark, tables_dir, ["title"]).withColumn("title", F.coalesce("title", F.lit(UNKNOWN)))

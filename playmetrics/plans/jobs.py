@@ -10,12 +10,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.plans import customers, operations, windows
+from playmetrics.plans import customers, operations, publish, windows
 from playmetrics.sinks.encode import count_record
 from playmetrics.sinks.tables import read_current, write_version
 from playmetrics.sinks.topics import write_message_folder
 from playmetrics.sources.avro_topics import TOPIC_RECORDS, decoded_rows, read_decoded, rejected_rows
-from playmetrics.sources.snapshot import read_snapshot
+from playmetrics.sources.snapshot import read_snapshot, repeated_id_count
 from playmetrics.sources.tables import read_table
 
 
@@ -45,6 +45,19 @@ def ingest_json_topic(spark: SparkSession, tables_dir: str, out: str) -> dict:
     return obs.get
 
 
+def ingest_snapshot(spark: SparkSession, tables_dir: str, out: str) -> dict:
+    """Write the customer snapshot as exported; returns how many ids occur more than once."""
+    read_snapshot(spark, tables_dir).write.parquet(out)
+    return {"repeated_ids": repeated_id_count(spark.read.parquet(out))}
+
+
+def bridge_avro_plays(spark: SparkSession, tables_dir: str, out: str) -> dict:
+    """Write the Avro play topic as JSON plays; returns how many messages could not be decoded."""
+    publish.avro_to_json_plays(spark, tables_dir).write.parquet(out)
+    rejected = rejected_rows(read_decoded(spark, tables_dir, "play_avro_messages"))
+    return {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
+
+
 def quarantine_rejects(spark: SparkSession, tables_dir: str, out: str) -> None:
     """Write every rejected payload record of the four topics with its raw value."""
     parts = [operations.json_rejects(read_table(spark, tables_dir, "play_json_messages"))

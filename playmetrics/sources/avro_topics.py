@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmetrics.functions import avro_codec
-from playmetrics.sources.tables import read_table, spread
+from playmetrics.sources.tables import read_table
 
 REASON_NULL = "null"
 REASON_MALFORMED = "malformed"
@@ -123,16 +123,19 @@ def _decoder(record: str, fail_fast: bool = False):
     return decode
 
 
-def decode_messages(messages: DataFrame, record: str, fail_fast: bool = False) -> DataFrame:
+def decode_messages(messages: DataFrame, record: str, fail_fast: bool = False, partitions: int | None = None) -> DataFrame:
     """Decode a message DataFrame whose values are containers of ``record``.
 
     Output columns: topic, partition, offset, ts, record (0-based index in the
     container), the record's fields, then reason/detail/raw, which are null on
     decoded rows and describe the message on reject rows.  With ``fail_fast``
-    the job fails on the first undecodable (non-null) value instead.
+    the job fails on the first undecodable (non-null) value instead.  Every split
+    of the scan is one task; ``partitions`` deals the messages anew, for a topic kept
+    in fewer, larger splits than there are cores.
     """
     cols = messages.select("value", "topic", "partition", "offset", "timestamp")
-    return spread(cols).mapInArrow(_decoder(record, fail_fast), decoded_schema(record))
+    cols = cols.repartition(partitions) if partitions else cols
+    return cols.mapInArrow(_decoder(record, fail_fast), decoded_schema(record))
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:

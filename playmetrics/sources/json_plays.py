@@ -1,10 +1,9 @@
 """Turning the JSON play topic into a typed play table.
 
-The value is read as UTF-8 JSON with ``from_json`` against the fixed play
-schema: field names match exactly (``Title`` does not fill ``title``), extra
-fields are ignored, a wrongly typed field (``sequence`` given as text) is null
-on its own, and anything that is not a JSON object gives all fields null.  No
-row is dropped, so a failed parse still counts as a play.
+The value is read as UTF-8 JSON and must be exactly one object.  Field names match
+exactly (``Title`` does not fill ``title``), extra fields are ignored, a wrongly typed
+field (``sequence`` given as text) is null on its own, and anything that is not a JSON
+object gives all fields null.  No row is dropped, so a failed parse still counts as a play.
 """
 
 from __future__ import annotations
@@ -13,33 +12,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.functions.columns import utf8_text
-from playmetrics.schemas import PLAYED, PLAYED_FIELDS
+from playmetrics.schemas import PLAYED_FIELDS
 from playmetrics.sources.tables import read_table
 
+END = "end of record"
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object (false for arrays, scalars, bad text)."""
-    return F.json_object_keys(text).isNotNull()
 
+def json_object(text: Column) -> Column:
+    """The fields of a text that is one JSON object, as a map of variants; null for any other text.
 
-def _string_field(text: Column, parsed: Column, field: str) -> Column:
-    """``from_json`` turns any JSON value into text for a string field; keep it
-    only when the value is a JSON string.  A string value always appears in the
-    raw text as the quoted key, a colon and an opening quote (escaped quotes
-    inside other strings cannot match), so a substring search (compact JSON)
-    or one regex (spaced JSON) decides without a second parse."""
-    compact = F.instr(text, f'"{field}":"') > 0
-    quoted = compact | text.rlike(f'"{field}"\\s*:\\s*"')
-    return F.when(parsed.isNotNull() & ~quoted, F.lit(None)).otherwise(parsed)
+    Spark's parser stops after the first value and overlooks what follows.  Inside an
+    array that ends in a mark, anything more than one value shows.  An object that
+    repeats a key is ambiguous and counts as malformed.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+    alone = (F.try_variant_get(parsed, "$[1]", "string") == END) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
+
+
+def text_field(fields: Column, name: str) -> Column:
+    """A field of ``json_object`` that holds a string; null if missing or of another type."""
+    value = F.element_at(fields, F.lit(name))
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def integer_field(fields: Column, name: str, kind: str = "int") -> Column:
+    """The same for a field that holds an integer within the range of ``kind``."""
+    value = F.element_at(fields, F.lit(name))
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", kind))
 
 
-def typed_fields(text: Column, parsed: Column) -> dict[str, Column]:
-    """The five play fields from ``parsed`` = ``from_json(text, PLAYED)``, typed by
-    the play rules.  ``parsed`` should be a column computed in an earlier
-    projection, so each value is parsed once however many fields are read."""
-    return {
-        f: (parsed.getField(f) if f == "sequence" else _string_field(text, parsed.getField(f), f)) for f in PLAYED_FIELDS
-    }
+def typed_fields(fields: Column) -> dict[str, Column]:
+    """The five play fields.  ``fields`` should be a column of an earlier projection, so
+    that each value is parsed once however many fields are read."""
+    return {f: (integer_field if f == "sequence" else text_field)(fields, f) for f in PLAYED_FIELDS}
 
 
 def parse_plays(messages: DataFrame, with_envelope: bool = False) -> DataFrame:
@@ -47,15 +53,10 @@ def parse_plays(messages: DataFrame, with_envelope: bool = False) -> DataFrame:
 
     ``with_envelope`` adds topic, key and a ``parsed`` flag (value was a JSON object).
     """
-    text = utf8_text("value")
-    cols = [text.alias("_text"), F.from_json(text, PLAYED).alias("_p"), F.col("timestamp").alias("ts"), "partition", "offset"]
-    if with_envelope:
-        cols += ["topic", "key"]
-    out = messages.select(*cols)
-    fields = typed_fields(F.col("_text"), F.col("_p"))
     rest = ["ts", "partition", "offset"] + (["topic", "key"] if with_envelope else [])
-    extra = [is_json_object(F.col("_text")).alias("parsed")] if with_envelope else []
-    return out.select(*[c.alias(f) for f, c in fields.items()], *rest, *extra)
+    objects = messages.withColumnRenamed("timestamp", "ts").select(json_object(utf8_text("value")).alias("_fields"), *rest)
+    parsed = [F.col("_fields").isNotNull().alias("parsed")] if with_envelope else []
+    return objects.select(*[c.alias(f) for f, c in typed_fields(F.col("_fields")).items()], *rest, *parsed)
 
 
 def json_plays(spark: SparkSession, tables_dir: str, with_envelope: bool = False) -> DataFrame:

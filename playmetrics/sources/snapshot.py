@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.schemas import SNAPSHOT
+from playmetrics.sources.json_plays import integer_field, json_object, text_field
 from playmetrics.sources.tables import read_table
 
 
@@ -20,6 +21,18 @@ def read_snapshot_json(spark: SparkSession, path: str, infer: bool = False) -> D
     return reader.json(path).select("id", "country", "name")
 
 
+def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
+    """id, country and name from exported lines (column ``line``), one JSON object each.
+
+    A line that is no object with an integer id is no customer.
+    """
+    parsed = lines.select(json_object(F.col("line")).alias("_fields"))
+    fields = F.col("_fields")
+    return parsed.select(
+        integer_field(fields, "id", "long").alias("id"), text_field(fields, "country").alias("country"),
+        text_field(fields, "name").alias("name")).where("id is not null")
+
+
 def duplicate_ids(snapshot: DataFrame) -> DataFrame:
     """Ids on two or more rows: rows, and distinct (country, name) pairs among them.
 

@@ -11,22 +11,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(messages: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    Parsing and decoding payloads is the costly part of the topic jobs, so a
-    topic stored as one large row group would otherwise parse in one task.  A
-    topic read from many files already has enough splits and is left as it is
-    (no extra shuffle).  Streaming inputs are returned unchanged.
-    """
-    if messages.isStreaming:
-        return messages
-    target = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < target:
-        return messages.repartition(target)
-    return messages
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the folder; columns are pruned and filters pushed at the scan."""
     return spark.read.parquet(table_path(tables_dir, name))

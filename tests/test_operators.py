@@ -9,6 +9,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -171,7 +172,11 @@ def test_avro_round_trip(records):
     buf = avro_codec.PLAYED.encode(records)
     assert avro_codec.PLAYED.decode(buf) == records
     if records:
+        header = len(avro_codec.PLAYED.encode([]))  # a container that ends here is complete, and empty
         for cut in (1, len(buf) // 2, len(buf) - 1):
+            if cut == header:
+                assert avro_codec.PLAYED.decode(buf[:cut]) == []
+                continue
             try:
                 avro_codec.PLAYED.decode(buf[:cut])
                 raise AssertionError("truncated container decoded")
@@ -184,6 +189,27 @@ def test_avro_round_trip(records):
             pass
 
 
+def container(schema: str, *blocks: bytes) -> bytes:
+    """A container written by hand: header, then blocks of one record each."""
+    text, sync = schema.encode(), bytes(range(16))
+    size = bytes([(2 * len(text)) & 0x7F | 0x80, 2 * len(text) >> 7])
+    return b"Obj\x01\x02\x16avro.schema" + size + text + b"\x00" + sync + b"".join(b"\x02" + bytes([2 * len(x)]) + x + sync for x in blocks)
+
+
+def test_avro_of_other_writers():
+    """Made-up containers: properties, order and number of fields may differ, and bad schemas are rejects."""
+    text = '{"type":"string","avro.java.string":"String"}'
+    field = lambda name, kind: f'{{"name":"{name}","type":{kind}}}'
+    record = lambda *fields: '{"type":"record","name":"Customer","fields":[' + ",".join(fields) + "]}"
+    written = container(record(field("id", text), field("age", '"int"'), field("country", text), field("name", '"string"')),
+                        b"\x0442\x06\x04BE\x02N", b"\x021\x00\x04ES\x00")
+    assert avro_codec.CUSTOMER.decode(written) == [("N", "42", "BE"), ("", "1", "ES")]
+    for schema in ("5", "[]", '{"type":"record","name":5}', '{"type":"record","name":"Customer","fields":5}', record("5"),
+                   record('{"name":["id"]}'), record(field("id", text)), '{"type":"record"', record(field("id", '"int"'), field("name", text), field("country", text))):
+        with pytest.raises(avro_codec.AvroDecodeError):
+            avro_codec.CUSTOMER.decode(container(schema, b"\x00\x00\x00"))
+
+
 def test_avro_files_readable_by_spark(spark, tmp_path):
     """Containers written by the codec are valid Avro files for Spark's own reader."""
     records = [(1, "c1", "Title é", "A", "B"), (2, "", "", "", "")]
@@ -236,6 +262,24 @@ def test_json_parse_matches_python(spark, objects):
         assert got[i] == tuple(want[f] for f in ["sequence", "customerId", "title", "artist", "album"]), v
 
 
+def test_json_plays_are_exactly_one_object(spark):
+    """Made-up values: what follows an object, escaped names and nested fields."""
+    from playmetrics.plans.operations import json_rejects
+    from playmetrics.sources.json_plays import parse_plays
+
+    cases = [
+        ('{"title":5,"x":{"title":"n"}}', None), ('{"\\u0074itle":"esc"}', "esc"), (' {"title" : "a\\n\\u00e9"}\n', "a\né"),
+        ('{"title":"a"} trailing', "bad"), ('{"title":"a"}{"b":1}', "bad"), ('{"title":"a"},{"b":1}', "bad"), ('{"title":"a"}] x', "bad"),
+        ("{'title':'a'}", "bad"), ('{"title":"a"', "bad"), ("", "bad"), ("null", "bad"), ('[{"title":"a"}]', "bad"),
+        ('{"title":"a","title":"b"}', "bad"), ("{}", None), ('{"Title":"a"}', None),
+    ]
+    df = spark.createDataFrame([(v.encode(), "t", 0, i, T0) for i, (v, _) in enumerate(cases)],
+                               "value binary, topic string, partition int, offset long, timestamp timestamp").withColumn("key", F.lit(None).cast("binary"))
+    rows = {r["offset"]: r for r in parse_plays(df, with_envelope=True).collect()}
+    assert [rows[i]["title"] if rows[i]["parsed"] else "bad" for i in range(len(cases))] == [want for _, want in cases]
+    assert {r["offset"] for r in json_rejects(df).collect()} == {i for i, (_, want) in enumerate(cases) if want == "bad"}
+
+
 def test_window_boundaries_and_token_edges(spark):
     epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
     df = spark.createDataFrame([("t", epoch + timedelta(milliseconds=ms)) for ms in (59_999, 60_000)], "title string, ts timestamp")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmetrics.session import saved
+
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Map every node of `links` to its component: columns `node` and `root`.
@@ -17,7 +19,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     execution can split the partition of a node with very many links.  Null ends
     and self links are ignored; an empty table gives an empty result.
     """
-    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct().checkpoint()
+    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct().transform(saved)
     labels = None
     salt = 0
     while not links.isEmpty():
@@ -27,7 +29,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         step = (
             both.groupBy("a").agg(F.min(rank("b")).alias("low"))
             .select(F.col("a").alias("node"), F.least(rank("a"), F.col("low"))["id"].alias("to"))
-            .checkpoint()
+            .transform(saved)
         )
         if labels is None:
             labels = step.select("node", F.col("to").alias("root"))
@@ -35,7 +37,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             labels = (
                 labels.join(step.withColumnRenamed("node", "root"), "root", "left")
                 .select("node", F.coalesce("to", "root").alias("root"))
-                .checkpoint()
+                .transform(saved)
             )
         links = (
             links.join(step.select(F.col("node").alias("a"), F.col("to").alias("a2")), "a")
@@ -43,7 +45,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             .where("a2 <> b2")
             .select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b"))
             .distinct()
-            .checkpoint()
+            .transform(saved)
         )
     if labels is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmetrics.session import saved
+
 CAPACITY = 2048
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space for str.split, ordinary characters for the tokenizer
 
@@ -170,7 +172,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     table gives an empty result.  Ranks are counted in buckets of each length, about as
     many as there are pieces in a bucket, so one very common length is spread over tasks.
     """
-    pieces = pieces.checkpoint()
+    pieces = pieces.transform(saved)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     if counts and (min(counts) < 1 or max(counts) > capacity):
         raise ValueError(f"piece lengths must be between 1 and {capacity}")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm.spans import document_key, merged, without
+from playmetrics.session import saved
 
 MIN_WORDS = 8
 _PLANE = [chr(c) for c in range(1 << 16)]
@@ -98,7 +99,7 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     repeated = (
         passage_runs(docs, min_words).groupBy("digest")
         .agg(F.count("*").alias("times"), F.min(F.struct("doc", "span")).alias("kept"))
-        .where("times > 1").select("digest", "kept").checkpoint()
+        .where("times > 1").select("digest", "kept").transform(saved)
     )
     later = passage_runs(docs, min_words).join(repeated, "digest").where(F.struct("doc", "span") > F.col("kept"))
     return later.groupBy("doc").agg(F.collect_list("span").alias("spans"))

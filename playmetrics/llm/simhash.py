@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm.components import connected_components
+from playmetrics.session import saved
 
 BITS = 64
 BLOCK = 1 << 16
@@ -90,8 +91,8 @@ def links(fps: DataFrame, max_distance: int = 2, segments: int = 5, pair_limit:
         F.struct(F.lit(i).alias("start"), F.col("fp").bitwiseAND(F.lit(_signed(masks[equal - 1]))).alias("key"))
         for i, masks in enumerate(chains)
     ])).alias("k")).select("fp", "k.start", "k.key")
-    sizes = keyed.groupBy("start", "key").count().where("count > 1").checkpoint()
-    grouped = keyed.join(sizes, ["start", "key"]).checkpoint()
+    sizes = keyed.groupBy("start", "key").count().where("count > 1").transform(saved)
+    grouped = keyed.join(sizes, ["start", "key"]).transform(saved)
 
     small = grouped.where(F.col("count") <= pair_limit)
     differ = F.col("a").bitwiseXOR(F.col("b"))
@@ -131,15 +132,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     are linked like any other; repeated rows stay repeated; other columns of `docs` are
     not read.  An empty table gives an empty result.
     """
-    prints = fingerprints(docs, shingle_words).checkpoint()
-    classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    prints = fingerprints(docs, shingle_words).transform(saved)
+    classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).transform(saved)
     roots = connected_components(links(classes.select("fp"), max_distance, segments))
     rooted = (
         classes.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-        .select("fp", "first_id", F.coalesce("root", "fp").alias("root")).checkpoint()
+        .select("fp", "first_id", F.coalesce("root", "fp").alias("root")).transform(saved)
     )
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id")).checkpoint()
-    members = rooted.join(lowest, "root").select("fp", "component_id").checkpoint()
+    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id")).transform(saved)
+    members = rooted.join(lowest, "root").select("fp", "component_id").transform(saved)
     return prints.join(members, "fp", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm.spans import document_key, merged, without
+from playmetrics.session import saved
 
 LENGTH = 400
 BLOCK_BYTES = 1 << 20
@@ -198,7 +199,7 @@ def _counted(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
     ranks = texts.select("group", "digest", "at")
     windows = texts.select("group", "digest", "bytes").mapInPandas(run, "group long, digest long, window long, offset int").join(ranks, ["group", "digest"])
     place = F.struct("at", "offset")
-    again = windows.groupBy("window").agg(F.count("*").alias("times"), F.min(place).alias("first")).where("times > 1").checkpoint()
+    again = windows.groupBy("window").agg(F.count("*").alias("times"), F.min(place).alias("first")).where("times > 1").transform(saved)
     hits = windows.join(again, "window")
     hits = hits.where(place > F.col("first")) if keep_first else hits
     window = F.struct(F.col("offset").alias("start"), (F.col("offset") + length).cast("int").alias("end"))
@@ -210,10 +211,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     groups = (
         _zone_rows(docs, length).groupBy("group")
         .agg(F.count("*").alias("n"), F.min("digest").alias("a"), F.max("digest").alias("b"), F.max("inner").alias("inner"))
-        .where("n > 1 or inner").select("group", F.expr("a <> b or inner").alias("differ")).checkpoint()
+        .where("n > 1 or inner").select("group", F.expr("a <> b or inner").alias("differ")).transform(saved)
     )
-    found = _zone_rows(docs, length).drop("inner").join(groups, "group").checkpoint()
-    distinct = found.groupBy("group", "digest", "differ").agg(F.count("*").alias("times"), F.min("at").alias("at")).checkpoint()
+    found = _zone_rows(docs, length).drop("inner").join(groups, "group").transform(saved)
+    distinct = found.groupBy("group", "digest", "differ").agg(F.count("*").alias("times"), F.min("at").alias("at")).transform(saved)
 
     open_ = distinct.where("differ")
     wanted = open_.groupBy(F.col("at.doc").alias("_doc")).agg(F.collect_list(F.struct("group", "digest", "at")).alias("zones"))
@@ -222,13 +223,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     texts = (
         sources.join(wanted, "_doc").select("bytes", F.explode("zones").alias("zone"))
         .select("zone.group", "zone.digest", "zone.at", F.substring("bytes", zone["at"]["start"] + 1, zone["at"]["end"] - zone["at"]["start"]).alias("bytes"))
-        .dropDuplicates(["group", "digest"]).checkpoint()
+        .dropDuplicates(["group", "digest"]).transform(saved)
     )
-    sizes = texts.groupBy("group").agg(F.sum(F.length("bytes")).alias("size")).where(F.col("size") > group_bytes).select("group").checkpoint()
+    sizes = texts.groupBy("group").agg(F.sum(F.length("bytes")).alias("size")).where(F.col("size") > group_bytes).select("group").transform(saved)
     spans = _compared(texts.join(sizes, "group", "left_anti"), length, keep_first).unionByName(
         _counted(texts.join(sizes, "group", "left_semi"), length, keep_first))
 
-    judged = distinct.select("group", "digest", "times", F.col("at").alias("first")).join(spans, ["group", "digest"], "left").checkpoint()
+    judged = distinct.select("group", "digest", "times", F.col("at").alias("first")).join(spans, ["group", "digest"], "left").transform(saved)
     whole = F.col("at") > F.col("first") if keep_first else F.col("times") > 1
     inside = F.transform(F.coalesce("spans", F.array().cast("array<struct<start: int, end: int>>")), lambda s: F.struct(
         (s["start"] + F.col("at.start")).alias("start"), (s["end"] + F.col("at.start")).alias("end")))

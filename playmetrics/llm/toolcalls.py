@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmetrics.session import saved
+
 KEY = ["conv_id", "call_id"]
 #: Type names of tool schemas, and the Spark types that JSON values of that type parse to.
 TYPES = {
@@ -29,13 +31,13 @@ def steps(calls: DataFrame) -> DataFrame:
     named = calls.select(*KEY)
     waits = calls.select(*KEY, F.explode("uses").alias("used")).distinct()
     known = named.withColumnRenamed("call_id", "used").distinct()
-    waits = waits.join(known, ["conv_id", "used"]).checkpoint()
+    waits = waits.join(known, ["conv_id", "used"]).transform(saved)
     rounds, left, number = [], waits.count(), 0
     while left:
         number += 1
         blocked = waits.select(*KEY).distinct()
         rounds.append(blocked.withColumn("step", F.lit(number)))
-        waits = waits.join(blocked.withColumnRenamed("call_id", "used"), ["conv_id", "used"], "left_semi").checkpoint()
+        waits = waits.join(blocked.withColumnRenamed("call_id", "used"), ["conv_id", "used"], "left_semi").transform(saved)
         now = waits.count()
         if now == left:
             rounds.append(waits.select(*KEY).distinct().withColumn("step", F.lit(None).cast("int")))
@@ -86,8 +88,8 @@ def tool_messages(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Dat
     object, and circular uses are named in `problems`.
     """
     first = lambda rows, *names: rows.groupBy(*KEY).agg(F.min(F.struct("turn", *names)).alias("m")).select(*KEY, "m.*")
-    calls = first(calls, "name", "arguments", "uses").checkpoint()
-    results = first(results, "content").checkpoint()
+    calls = first(calls, "name", "arguments", "uses").transform(saved)
+    results = first(results, "content").transform(saved)
     schemas = tools.dropDuplicates(["name"]).select("name", "parameters")
 
     parsed = calls.join(schemas, "name", "left").withColumn("given", F.expr("try_variant_get(try_parse_json(arguments), '$', 'map<string,variant>')"))

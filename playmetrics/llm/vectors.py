@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmetrics.llm.components import connected_components
+from playmetrics.session import saved
 
 SAMPLE = 20_000  # vectors that the codebooks are fitted on, whatever the size of the table
 PER_CELL = 256
@@ -90,7 +91,7 @@ def _local_links(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.n
 def _blocks(rows: DataFrame, names: str) -> DataFrame:
     """Rows of one (label, cell) in lists of about BLOCK."""
     key = ["label", "cell"]
-    sizes = rows.groupBy(key).count().checkpoint()
+    sizes = rows.groupBy(key).count().transform(saved)
     part = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / BLOCK))
     return rows.join(sizes, key).groupBy(*key, part.alias("part")).agg(
         F.collect_list(F.struct("id", "copies", "home", "cells", "vector")).alias(names)).drop("part")
@@ -110,7 +111,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float =
     values = F.col("embedding").cast("array<double>")
     rows = vectors.select("vec_id", F.when(usable, F.col("label")).alias("label"), F.when(usable, values).alias("embedding"))
     classes = rows.where("embedding is not null").groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
+        F.min("vec_id").alias("id"), F.count("*").alias("copies")).transform(saved)
     size = classes.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if size is None or size["size"] < 2:
         return _with_groups(rows, None)
@@ -131,7 +132,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float =
         return pd.DataFrame({"vector": [p.tobytes() for p in points], "cells": list(cells.astype(np.int32))})
 
     placed = classes.withColumn("p", place("embedding")).select(
-        "label", "id", "copies", "p.vector", "p.cells", F.col("p.cells")[0].alias("home")).checkpoint()
+        "label", "id", "copies", "p.vector", "p.cells", F.col("p.cells")[0].alias("home")).transform(saved)
     stored = _blocks(placed.withColumn("cell", F.col("home")), "stored")
     asking = _blocks(placed.withColumn("cell", F.explode("cells")), "asking")
 
@@ -153,14 +154,14 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.93, recall: float =
                 yield pd.DataFrame({"id": ids[links > 0], "links": links[links > 0], "other": None}).astype({"other": "Int64"})
                 yield pd.DataFrame({"id": node, "links": 0, "other": root}).astype({"other": "Int64"})
 
-    found = asking.join(stored, ["label", "cell"]).select("asking", "stored").mapInPandas(compare, "id long, links long, other long").checkpoint()
+    found = asking.join(stored, ["label", "cell"]).select("asking", "stored").mapInPandas(compare, "id long, links long, other long").transform(saved)
     roots = connected_components(found.where("other is not null"), "id", "other")
-    lowest = roots.groupBy("root").agg(F.min("node").alias("component_id")).checkpoint()
+    lowest = roots.groupBy("root").agg(F.min("node").alias("component_id")).transform(saved)
     groups = roots.join(lowest, "root").select(F.col("node").alias("id"), "component_id")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     judged = classes.join(links, "id", "left").join(groups, "id", "left").select(
         "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id")).checkpoint()
+        F.coalesce("component_id", "id").alias("component_id")).transform(saved)
     return _with_groups(rows, judged)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECOND_MS = 1_000
 MINUTE_MS = 60_000
 SCAN_BUCKET_MS = 600_000  # time slice for splitting hot keys in ordered scans
 HOUR_MS = 3_600_000

@@ -53,7 +53,7 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], count_col: str, k: int
 def with_stream_time(plays: DataFrame, group_cols: Sequence[str] = ("topic", "partition")) -> DataFrame:
     """Add ``stream_time`` = greatest ``ts`` among rows of the same topic partition
     at or before the row's offset (the clock a per-partition stream task sees)."""
-    return running_max(plays, list(group_cols), "offset", "ts", "stream_time", inclusive=True, persist_input=True)
+    return running_max(plays, list(group_cols), "offset", "ts", "stream_time", inclusive=True, save_input=True)
 
 
 def grace_ms_for(size_ms: int, retention_ms: int = 86_400_000) -> int:

@@ -21,15 +21,10 @@ DEFAULT_BLOCK = 100_000
 
 def mark_retries(messages: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Add boolean ``is_retry`` to a message table (key, value, topic, partition, offset, timestamp)."""
-    blk = F.floor(F.col("offset") / F.lit(block_size))
-    own = messages.withColumn("_blk", blk).withColumn("_copy", F.lit(False))
+    own = F.floor(F.col("offset") / F.lit(block_size))
     # the record that ends a block also serves as predecessor of the next block's first
-    spill = (
-        messages.where(F.pmod(F.col("offset") + 1, F.lit(block_size)) == 0)
-        .withColumn("_blk", blk + 1)
-        .withColumn("_copy", F.lit(True))
-    )
-    both = own.unionByName(spill)
+    ends = F.pmod(F.col("offset") + 1, F.lit(block_size)) == 0
+    both = messages.withColumn("_blk", F.explode(F.when(ends, F.array(own, own + 1)).otherwise(F.array(own)))).withColumn("_copy", F.col("_blk") != own)
     w = Window.partitionBy("topic", "partition", "_blk").orderBy("offset", F.col("_copy").desc())
 
     def prev(c: str):
@@ -58,5 +53,5 @@ def retry_runs(messages: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFram
     marked = mark_retries(messages.select("key", "value", "topic", "partition", "offset", "timestamp"), block_size)
     marked = marked.withColumn("_start", F.when(~F.col("is_retry"), F.col("offset")))
     runs = running_max(marked.drop("key", "value"), ["topic", "partition"], "offset", "_start", "first_offset", True, block_size,
-                       persist_input=True)
+                       save_input=True)
     return runs.where("is_retry").select("topic", "partition", "offset", "first_offset")

@@ -27,12 +27,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmetrics.functions.columns import SCAN_BUCKET_MS, epoch_ms
+from playmetrics.session import saved
 
 # Ten-minute buckets: a customer holding a third of all plays is spread over
 # every ten-minute slice of the topic, while a typical customer still has few
@@ -51,53 +51,14 @@ def latest_by_key(changes: DataFrame, key_cols: Sequence[str], order_cols: Seque
     return changes.groupBy(*key_cols).agg(F.max_by(keep, order).alias("_w")).select(*key_cols, "_w.*")
 
 
-def enrich_static(
-    plays: DataFrame,
-    play_key: Column,
-    snapshot: DataFrame,
-    snapshot_key: str = "id",
-    how: str = "left",
-    salt_cols: Sequence[str] | None = None,
-    hot_share: float = 0.001,
-    salts: int = 32,
-) -> DataFrame:
+def enrich_static(plays: DataFrame, play_key: Column, snapshot: DataFrame, snapshot_key: str = "id", how: str = "left") -> DataFrame:
     """Join every play to every snapshot row whose ``snapshot_key`` equals ``play_key``.
 
-    Repeated snapshot rows each match (as the plain join does).  Spark picks
-    the strategy from table sizes: a broadcast hash join only while the
-    snapshot stays under the broadcast threshold, otherwise a sort-merge join.
-
-    With ``salt_cols`` (columns that spread a key's plays, such as partition
-    and offset), keys holding at least ``hot_share`` of the keyed plays are split
-    over ``salts`` tasks: their plays get a salt from a hash of ``salt_cols``
-    and their snapshot rows are repeated once per salt.  At most
-    ``1 / hot_share`` keys can be hot, so the hot-key list is broadcast with a
-    known bound; all other keys join with salt 0.
+    Repeated snapshot rows each match.  Spark picks the strategy from table sizes, and
+    adaptive execution splits the partition of a customer with very many plays.
     """
-    p = plays.withColumn("_k", play_key)
-    if not salt_cols:
-        return p.join(snapshot, p["_k"] == snapshot[snapshot_key], how).drop("_k")
-    counts = p.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-    # the threshold's total comes from the same small per-key table (its
-    # exchange is reused), so the plays are not scanned again for it
-    total = counts.select(F.sum("_n")).scalar()
-    hot = counts.where(F.col("_n") >= total * F.lit(hot_share)).select(F.col("_k").alias("_hot"), F.lit(True).alias("_is_hot"))
-    hot = F.broadcast(hot)
-    salted = (
-        p.join(hot, p["_k"] == hot["_hot"], "left")
-        .withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(salts))).otherwise(F.lit(0)))
-        .drop("_hot", "_is_hot")
-    )
-    dim = (
-        snapshot.join(hot, snapshot[snapshot_key] == hot["_hot"], "left")
-        .withColumn(
-            "_salt",
-            F.explode(F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .drop("_hot", "_is_hot")
-    )
-    cond = (salted["_k"] == dim[snapshot_key]) & (salted["_salt"] == dim["_salt"])
-    return salted.join(dim, cond, how).drop("_k", "_salt")
+    keyed = plays.withColumn("_k", play_key)
+    return keyed.join(snapshot, keyed["_k"] == snapshot[snapshot_key], how).drop("_k")
 
 
 def enrich_as_of(
@@ -110,7 +71,7 @@ def enrich_as_of(
     change_cols: Sequence[str],
     how: str = "left",
     bucket_ms: int = DEFAULT_BUCKET_MS,
-    persist_rows: bool = True,
+    save_rows: bool = True,
 ) -> DataFrame:
     """Attach to each play the latest change with equal key and time <= the play's.
 
@@ -163,14 +124,13 @@ def enrich_as_of(
     rows = ch.withColumn("_p", F.lit(None).cast(pl.schema["_p"].dataType)).unionByName(
         pl.withColumn("change", F.lit(None).cast(change_type))
     )
-    if persist_rows:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    if save_rows:
+        rows = saved(rows)
 
     # One summary row per (key, bucket) -- its play count and latest change --
     # then, per key, the latest change of an earlier bucket.  ``rows`` is read
     # by the summaries and the final window; unless the caller finds re-reading
-    # cheaper, it is persisted so the inputs are decoded once (a lost block is
-    # recomputed from lineage).  The summaries aggregate map-side, so only the
+    # cheaper, it is saved so the inputs are decoded once.  The summaries aggregate map-side, so only the
     # final window shuffles whole rows.  Plays are only counted (a hash
     # aggregate); the struct-valued max_by, which Spark runs as a sort-based
     # aggregate, sees the change rows alone.

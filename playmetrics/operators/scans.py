@@ -17,10 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmetrics.session import saved
+
 DEFAULT_OFFSET_BLOCK = 100_000
 
 
@@ -32,7 +33,7 @@ def running_max(
     out_col: str,
     inclusive: bool = True,
     block_size: int = DEFAULT_OFFSET_BLOCK,
-    persist_input: bool = False,
+    save_input: bool = False,
 ) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows of the same group whose
     ``order_col`` (an integer such as an offset) is <= (``inclusive``) or < the
@@ -40,13 +41,13 @@ def running_max(
     Null when no such row exists.  Group columns must not be null.
 
     The input is read twice (block summaries and the in-block scan); with
-    ``persist_input`` it is persisted first, for inputs that are costly to
-    recompute such as decoded topics.
+    ``save_input`` it is saved first, for inputs that are costly to recompute
+    such as decoded topics; select only the columns needed before.
     """
     g = list(group_cols)
     d = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_size)))
-    if persist_input:
-        d = d.persist(StorageLevel.MEMORY_AND_DISK)
+    if save_input:
+        d = saved(d)
     w_in = (
         Window.partitionBy(*g, "_blk")
         .orderBy(order_col)
@@ -69,7 +70,7 @@ def running_count(
     order_cols: Sequence[str | Column],
     bucket: Column,
     out_col: str,
-    persist_input: bool = False,
+    save_input: bool = False,
 ) -> DataFrame:
     """Add ``out_col`` = number of rows with the same key at or before each row,
     in ``order_cols`` order (ties must be broken by the caller's columns).
@@ -78,13 +79,13 @@ def running_count(
     column (for example the hour of the timestamp): rows of an earlier bucket
     always come first.  Each (key, bucket) is scanned on its own and the counts
     of earlier buckets are added from a per-bucket prefix sum.  Key columns must
-    not be null (the prefix is joined back by equality).  ``persist_input`` as
+    not be null (the prefix is joined back by equality).  ``save_input`` as
     for ``running_max``.
     """
     k = list(key_cols)
     d = df.withColumn("_bkt", bucket)
-    if persist_input:
-        d = d.persist(StorageLevel.MEMORY_AND_DISK)
+    if save_input:
+        d = saved(d)
     w_in = Window.partitionBy(*k, "_bkt").orderBy(*order_cols)
     d = d.withColumn("_in", F.row_number().over(w_in))
     blocks = d.groupBy(*k, "_bkt").agg(F.count(F.lit(1)).alias("_bn"))

@@ -20,11 +20,12 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmetrics.session import saved
+
 
 def approx_distinct(col: str | Column, lg_nominal_entries: int = 12) -> Column:
     """Approximate count of distinct non-null values (theta sketch)."""
@@ -47,16 +48,15 @@ def count_min_estimates(
     """
     depth, width = count_min_shape(eps, delta)
     g = list(group_cols)
-    # read twice (cells and the keys to estimate): keep the projected input
-    df = df.select(*g, key_col).persist(StorageLevel.MEMORY_AND_DISK)
+    # counted per key first: both the cells and the keys to estimate come from these few rows
+    df = saved(df.groupBy(*g, key_col).agg(F.count(F.lit(1)).alias("_n")))
     row = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row")
 
     def cell(frame: DataFrame) -> DataFrame:
         return frame.withColumn("_col", F.pmod(F.xxhash64(F.col(key_col), F.col("_row")), F.lit(width)))
 
-    hashed = cell(df.select(*g, key_col, row))
-    cells = hashed.groupBy(*g, "_row", "_col").agg(F.count(F.lit(1)).alias("_c"))
-    keys = cell(df.select(*g, key_col).distinct().select(*g, key_col, row))
+    keys = cell(df.select(*g, key_col, "_n", row))
+    cells = keys.groupBy(*g, "_row", "_col").agg(F.sum("_n").alias("_c"))
     return (
         keys.join(cells, [*g, "_row", "_col"], "inner")
         .groupBy(*g, key_col)
@@ -101,8 +101,8 @@ def heavy_hitters(df: DataFrame, key_col: str, min_share: float, err_share: floa
     out = T.StructType(
         [T.StructField("key", T.StringType()), T.StructField("c", T.LongType()), T.StructField("is_total", T.BooleanType())]
     )
-    summaries = df.select(key_col).mapInArrow(_misra_gries(key_col, k), out)
-    total = df.where(F.col(key_col).isNotNull()).select(F.count(F.lit(1))).scalar()
+    summaries = saved(df.select(key_col).mapInArrow(_misra_gries(key_col, k), out))  # at most k + 1 rows per task
+    total = summaries.where("is_total").select(F.coalesce(F.sum("c"), F.lit(0))).scalar()
     merged = summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("c").alias("estimate"))
     return merged.where(F.col("estimate") >= total * F.lit(round(min_share - err_share, 12))).select(
         F.col("key").alias(key_col), F.col("estimate").cast("long").alias("estimate"), total.alias("n_total")

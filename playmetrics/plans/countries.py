@@ -18,11 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.functions.columns import HOUR_MS, SCAN_BUCKET_MS, customer_number, utc_day
+from playmetrics.functions.columns import HOUR_MS, SECOND_MS, customer_number, utc_day
 from playmetrics.operators.counts import count_by, count_by_window, rank_within
 from playmetrics.operators.enrich import DEFAULT_BUCKET_MS, enrich_as_of, enrich_static
 from playmetrics.operators.scans import running_count
 from playmetrics.schemas import UNKNOWN
+from playmetrics.session import saved
 from playmetrics.sources.avro_topics import avro_customer_changes, avro_plays
 from playmetrics.sources.json_plays import JSON_PLAYS_CTE, json_plays
 from playmetrics.sources.snapshot import parse_snapshot_lines, read_snapshot
@@ -89,13 +90,14 @@ FROM pairs"""
 # ------------------------------------------------------------ snapshot rule
 
 
-def _snapshot_counts(spark: SparkSession, tables_dir: str, play_cols: list, snapshot: DataFrame | None = None) -> DataFrame:
+def _snapshot_counts(spark: SparkSession, tables_dir: str, play_cols: list, snapshot: DataFrame | None = None,
+                     plays: DataFrame | None = None) -> DataFrame:
     """Plays per (``play_cols``..., country) under the snapshot rule.
 
     Plays are first counted per (numeric id, play_cols); only those partial
     counts meet the snapshot.
     """
-    plays = json_plays(spark, tables_dir).withColumn("_id", customer_number("customerId"))
+    plays = (plays or json_plays(spark, tables_dir)).withColumn("_id", customer_number("customerId"))
     partial = plays.groupBy("_id", *play_cols).agg(F.count(F.lit(1)).alias("_n"))
     snap = (snapshot or read_snapshot(spark, tables_dir)).select("id", "country")
     joined = partial.join(snap, partial["_id"] == snap["id"], "left")
@@ -149,13 +151,11 @@ def unmatched_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_static_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every JSON play with its matching snapshot row(s); every null string becomes unknown.
 
-    Row-level output, so plays cannot be pre-aggregated.  Customers holding at
-    least 0.1% of plays (a shared in-store account holds far more) are salted
-    over 32 tasks by (partition, offset); the rest join normally.
+    Row-level output, so plays cannot be counted before the join.
     """
     plays = json_plays(spark, tables_dir)
     snap = read_snapshot(spark, tables_dir)
-    joined = enrich_static(plays, customer_number("customerId"), snap, salt_cols=["partition", "offset"])
+    joined = enrich_static(plays, customer_number("customerId"), snap)
     strings = ["customerId", "title", "artist", "album", "country", "name"]
     return joined.select(
         "partition", "offset", "sequence", "customerId", "title", "artist", "album", "ts", "id", "country", "name"
@@ -165,16 +165,17 @@ def enrich_static_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- change-stream rule
 
 
-def _temporal(plays: DataFrame, changes: DataFrame, how: str, bucket_ms: int, persist_rows: bool = True) -> DataFrame:
+def _temporal(plays: DataFrame, changes: DataFrame, how: str, bucket_ms: int, save_rows: bool = True) -> DataFrame:
     return enrich_as_of(
         plays, changes, "customerId", "id", ORDER, ORDER, ["id", "name", "country"], how=how, bucket_ms=bucket_ms,
-        persist_rows=persist_rows,
+        save_rows=save_rows,
     )
 
 
-def temporal_plays(spark: SparkSession, tables_dir: str, how: str = "left", bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Avro plays, each with ``change`` = the customer change known at its time."""
-    plays = avro_plays(spark, tables_dir)
+def temporal_plays(spark: SparkSession, tables_dir: str, how: str = "left", bucket_ms: int = DEFAULT_BUCKET_MS,
+                   columns: tuple[str, ...] = ()) -> DataFrame:
+    """Avro plays, each with ``change`` = the customer change known at its time, and the play ``columns`` asked for."""
+    plays = avro_plays(spark, tables_dir).select("customerId", *ORDER, *columns)
     changes = avro_customer_changes(spark, tables_dir)
     return _temporal(plays, changes, how, bucket_ms).withColumn(
         "country", F.coalesce(F.col("change.country"), F.lit(UNKNOWN))
@@ -183,7 +184,7 @@ def temporal_plays(spark: SparkSession, tables_dir: str, how: str = "left", buck
 
 def enrich_temporal_left(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Every Avro play with the customer known at its time; unknown on a miss."""
-    e = temporal_plays(spark, tables_dir, "left", bucket_ms)
+    e = temporal_plays(spark, tables_dir, "left", bucket_ms, ("title", "artist"))
     return e.select(
         "partition",
         "offset",
@@ -198,7 +199,7 @@ def enrich_temporal_left(spark: SparkSession, tables_dir: str, bucket_ms: int =
 
 def enrich_temporal_inner(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """As the left form, but plays with no customer known at their time are dropped."""
-    e = temporal_plays(spark, tables_dir, "inner", bucket_ms)
+    e = temporal_plays(spark, tables_dir, "inner", bucket_ms, ("title", "artist"))
     return e.select(
         "partition", "offset", "record", F.col("change.id").alias("customerId"), "country", "title", "artist",
         F.col("change.name").alias("customerName"),
@@ -217,38 +218,37 @@ def country_counts_known_customers(spark: SparkSession, tables_dir: str, bucket_
 
 def country_title_counts_latest_customer(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Song popularity within each country under the change-stream rule."""
-    return count_by(temporal_plays(spark, tables_dir, "left", bucket_ms), ["country", "title"])
+    return count_by(temporal_plays(spark, tables_dir, "left", bucket_ms, ("title",)), ["country", "title"])
 
 
 def title_window_counts_by_country(
     spark: SparkSession, tables_dir: str, size_ms: int = HOUR_MS, bucket_ms: int = DEFAULT_BUCKET_MS
 ) -> DataFrame:
     """Plays per country, title and event-time window (change-stream rule, no lateness drop)."""
-    e = temporal_plays(spark, tables_dir, "left", bucket_ms)
+    e = temporal_plays(spark, tables_dir, "left", bucket_ms, ("title",))
     return count_by_window(e, ["country", "title"], size_ms).select("country", "title", "window_start", "window_end", "plays")
 
 
 def country_counts_changelog(
-    spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS, scan_bucket_ms: int = SCAN_BUCKET_MS
+    spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS, scan_bucket_ms: int = SECOND_MS
 ) -> DataFrame:
     """One update per play: the running count of its country, plays ordered by
-    (ts, partition, offset, record).  Countries are scanned per ten-minute
-    slice and the slices' counts prefix-summed, so a big country is not one task."""
+    (ts, partition, offset, record).  Countries are scanned per second
+    and the seconds' counts prefix-summed, so a big country is not one task."""
     e = temporal_plays(spark, tables_dir, "left", bucket_ms).select(*ORDER, "country")
     bucket = F.floor(F.unix_millis("ts") / F.lit(scan_bucket_ms))
-    return running_count(e, ["country"], ORDER, bucket, "plays", persist_input=True).select(
+    return running_count(e, ["country"], ORDER, bucket, "plays", save_input=True).select(
         "partition", "offset", "record", "country", "plays"
     )
 
 
 def country_counts_reconcile(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Per country, the snapshot-rule and change-stream-rule counts of the same JSON plays."""
-    static = country_counts_snapshot(spark, tables_dir).withColumnRenamed("plays", "static_plays")
-    plays = json_plays(spark, tables_dir).withColumn("record", F.lit(0))
+    plays = saved(json_plays(spark, tables_dir).withColumn("record", F.lit(0)).select("customerId", *ORDER))
+    static = _snapshot_counts(spark, tables_dir, [], plays=plays).groupBy("country").agg(F.sum("_n").alias("static_plays"))
     changes = avro_customer_changes(spark, tables_dir)
-    # JSON plays are parsed JVM-side, so re-reading them is cheaper than caching
     temporal = (
-        _temporal(plays, changes, "left", bucket_ms, persist_rows=False)
+        _temporal(plays, changes, "left", bucket_ms, save_rows=False)
         .withColumn("country", F.coalesce(F.col("change.country"), F.lit(UNKNOWN)))
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("temporal_plays"))

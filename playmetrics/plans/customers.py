@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions.columns import SCAN_BUCKET_MS
 from playmetrics.operators.enrich import latest_by_key
+from playmetrics.session import saved
 from playmetrics.sources.avro_topics import avro_customer_changes
 from playmetrics.sources.snapshot import duplicate_ids, read_snapshot
 
@@ -97,11 +97,7 @@ def country_history(changes: DataFrame, bucket_ms: int = SCAN_BUCKET_MS) -> Data
     is still many tasks.
     """
     order = [F.col(c) for c in ORDER]
-    d = (
-        changes.select("id", "country", *ORDER)
-        .withColumn("_b", F.floor(F.unix_millis("ts") / F.lit(bucket_ms)))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    d = saved(changes.select("id", "country", *ORDER).withColumn("_b", F.floor(F.unix_millis("ts") / F.lit(bucket_ms))))
     last = d.groupBy("id", "_b").agg(F.max_by(F.struct("country"), F.struct(*order)).alias("_last"))
     carry = last.select(
         "id", "_b", F.lag("_last", 1).over(Window.partitionBy("id").orderBy("_b")).alias("_carry")

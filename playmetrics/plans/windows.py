@@ -48,7 +48,7 @@ FROM counts WHERE w + 60000 <= (SELECT max(epoch_ms(ts)) - 60000 FROM plays)"""
 def windowed_plays(spark: SparkSession, tables_dir: str, size_ms: int = MINUTE_MS, grace_ms: int | None = None) -> DataFrame:
     """Avro plays with window start, stream time and an ``accepted`` flag."""
     grace = grace_ms_for(size_ms) if grace_ms is None else grace_ms
-    plays = with_stream_time(avro_plays(spark, tables_dir))
+    plays = with_stream_time(avro_plays(spark, tables_dir).select("topic", "partition", "offset", "record", "title", "ts"))
     return with_window(plays, size_ms).withColumn("accepted", window_accepted(size_ms, grace))
 
 

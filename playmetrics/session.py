@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import atexit
+import shutil
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     # Times are epoch instants; day and hour arithmetic is done in UTC.
@@ -21,6 +25,7 @@ DEFAULTS = {
     # rather than on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -39,9 +44,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Streaming checkpoints and lineage cuts live under it, so a lost executor or
-    a restarted driver finds them again.  Raises if the session names none.
+    a restarted driver finds them again.  Where a session on a single machine names none,
+    a new folder serves until Python exits; a cluster's session must name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":  # one machine: any folder is shared
+        root = tempfile.mkdtemp(prefix="playmetrics-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return root.rstrip("/")
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept in the checkpoint folder, for plans that
+    read them again.  Unlike a cache they survive lost executors, and Spark can remove them
+    when nothing refers to them (``spark.cleaner.referenceTracking.cleanCheckpoints``)."""
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()

@@ -257,15 +257,16 @@ def start_title_minute_counts_closed(messages: DataFrame, out: str, name: str =
 
 def start_title_minute_counts_processing_time(messages: DataFrame, out: str,
                                               name: str = "title_minute_counts_processing_time",
+                                              size_ms: int = MINUTE_MS, delay_ms: int = MINUTE_MS,
                                               **kw) -> StreamingQuery:
     """JSON plays stamped with the trigger's processing time, counted per
-    one-minute window behind a one-minute watermark and published once per
+    window behind a watermark and published once per
     window as (title, decimal text).  Results depend on when records arrive: a
     short run over old data publishes nothing until a later trigger closes the
     window."""
     plays = parse_plays(messages).withColumn("ts", F.current_timestamp())
     sink = FolderSink(out, lambda b: b.select(*text_count_record(F.col("title"), F.col("plays"))))
-    return start(closed_window_counts(plays), name, "append", sink, **kw)
+    return start(closed_window_counts(plays, size_ms, delay_ms), name, "append", sink, **kw)
 
 
 # ---------------------------------------------------------- country counts

@@ -222,17 +222,33 @@ def test_avro_files_readable_by_spark(spark, tmp_path):
     assert [tuple(r) for r in df.collect()] == records
 
 
-def test_salted_static_join_equals_plain_join(spark):
+def test_static_join_splits_a_hot_customer(spark):
+    """With thresholds to match the small rows, adaptive execution deals one customer's plays to several tasks."""
     from playmetrics.operators.enrich import enrich_static
 
-    rng = random.Random(11)
-    plays = [(i, rng.choice([1, 1, 1, 2, 3, None, 9])) for i in range(300)]  # key 1 is hot, 9 has no snapshot row
-    snap = [(1, "BE"), (1, "BE"), (2, "ES"), (3, None)]
-    pdf = spark.createDataFrame(plays, "offset long, cid long")
-    sdf = spark.createDataFrame(snap, "id long, country string")
-    plain = Counter(tuple(r) for r in enrich_static(pdf, F.col("cid"), sdf).collect())
-    salted = Counter(tuple(r) for r in enrich_static(pdf, F.col("cid"), sdf, salt_cols=["offset"], hot_share=0.2, salts=5).collect())
-    assert plain == salted and sum(plain.values()) == 300 + sum(1 for _, c in plays if c == 1)
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        plays = spark.range(0, 40_000, 1, 8).select(
+            F.col("id").alias("offset"), F.when(F.col("id") % 3 > 0, 777).otherwise(F.col("id")).alias("cid"), F.sha2(F.col("id").cast("string"), 256).alias("title"))
+        snapshot = spark.createDataFrame([(777, "BE"), (777, "BE"), (3, "ES"), (6, None)], "id long, country string")
+        joined = enrich_static(plays, F.col("cid"), snapshot)
+        rows = joined.groupBy("country").agg(F.count("*").alias("n"), F.max("title"))
+        counts = {r["country"]: r["n"] for r in rows.collect()}
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+    hot = sum(1 for i in range(40_000) if i % 3 > 0)
+    hot += 1 if 777 % 3 == 0 else 0
+    assert counts == {"BE": 2 * hot, "ES": 1, None: 40_000 - hot - 1}
+    assert "skew=true" in plan
 
 
 _json_values = st.one_of(

@@ -5,6 +5,7 @@ plays and customers in them are made up for the test."""
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
@@ -405,14 +406,30 @@ def test_kafka_offsets_and_remaining_jobs(spark, tmp_path):
         tuple(r) for r in snapshot_from_updates(spark, data).collect())
 
 
-def test_processing_time_counts_run(spark, tmp_path):
-    src = str(tmp_path / "in")
-    write_messages(src, "a", [{"key": None, "value": b'{"title":"a"}', "topic": "plays.json", "partition": 0,
-                               "offset": 0, "timestamp": T0}])
-    q = jobs.start_title_minute_counts_processing_time(message_stream(spark, src), str(tmp_path / "out"),
-                                                       checkpoint=str(tmp_path / "cp"), trigger={"availableNow": True})
-    drain(q)
-    assert q.lastProgress["numInputRows"] in (0, 1)
+def test_processing_time_windows_close_after_their_minute(spark, tmp_path):
+    """Two plays handled in one trigger are counted in the minute of that trigger, once it has passed."""
+    from playmetrics.plans.windows import title_minute_counts_processing_time
+
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    message = lambda offset: {"key": None, "value": b'{"title":"a"}', "topic": "plays.json", "partition": 0, "offset": offset, "timestamp": T0}
+    write_messages(src, "play_json_messages", [message(0), message(1)])
+    before = datetime.now(timezone.utc).replace(second=0, microsecond=0)
+    rows = title_minute_counts_processing_time(spark, src).collect()
+    assert [(r["title"], r["plays"]) for r in rows] == [("a", 2)]
+    assert before <= rows[0]["window_start"].astimezone(timezone.utc) <= datetime.now(timezone.utc)
+    q = jobs.start_title_minute_counts_processing_time(
+        message_stream(spark, src), out, size_ms=500, delay_ms=0, checkpoint=str(tmp_path / "cp"), trigger={"processingTime": "300 milliseconds"})
+    try:
+        for offset in range(2, 40):
+            q.processAllAvailable()
+            published = [r for r in spark.read.parquet(out).collect()] if os.path.exists(out) else []
+            if published:
+                break
+            write_messages(src, f"later-{offset}", [message(offset)])
+            time.sleep(0.6)
+    finally:
+        q.stop()
+    assert (bytes(published[0]["key"]), published[0]["value"]) == (b"a", "2")
 
 
 def test_failed_batch_is_written_on_restart(spark, tmp_path):

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 BASE = 0x9E3779B97F4A7C15
 NONE = -np.inf
+BLOCK = 1 << 22  # characters of texts encoded together
 
 
 class PieceTable:
@@ -38,13 +39,18 @@ class PieceTable:
         self.hashes, order = np.unique([self._hash(names[i]) for i in plain], return_index=True)
         self.ids = np.array(plain, np.int32)[order]
         self.scores = np.array([source.get_score(i) for i in plain])[order]
+        self.first = np.searchsorted(self.hashes, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44))
+        self.probes = int(np.diff(self.first, append=len(self.hashes)).max())
+        self.hashes = np.append(self.hashes, np.uint64((1 << 64) - 1))  # so that every probe meets an entry
         self.merges = bool((np.diff([source.get_score(i) for i in plain if len(names[i]) > 1]) == -1).mean() > 0.9)
-        joined = {c for i in plain if len(names[i]) > 1 for c in names[i]}
+        self.joined = {pair for i in plain for pair in zip(names[i], names[i][1:])}
+        joined = {c for pair in self.joined for c in pair}
         inner = {c for i in plain for c in names[i].lstrip(SPACE)}
         if SPACE in inner:
             raise ValueError("pieces that hold a space after other characters need whole texts")
         # Texts are cut before spaces and around characters that no longer piece holds.
-        self.word = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if "\n" not in joined else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.lines_join = "\n" in joined
+        self.word = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if self.lines_join else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.texts = [b""] * len(names)
         for i in plain:
             self.texts[i] = names[i].replace(SPACE, " ").encode()
@@ -57,23 +63,24 @@ class PieceTable:
         value = 0
         for c in piece:
             value = (value * BASE + ord(c) + 1) % (1 << 64)
-        return np.uint64(value)
+        return np.uint64(value * BASE % (1 << 64))  # spreads short pieces over the first bits
 
     def lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece numbers (-1: none) and scores of all substrings: word x start x length - 1."""
         size = max(map(len, words))
-        codes = np.zeros((len(words), size + self.longest), np.uint64)
-        codes[:, :size] = np.array(words, f"<U{size}").view("<u4").reshape(len(words), size)
-        ids = np.full((len(words), size, self.longest), -1, np.int32)
+        codes = np.array(words, f"<U{size}").view("<u4").reshape(len(words), size).astype(np.uint64)
+        ids = np.full((len(words), size, min(size, self.longest)), -1, np.int32)
         scores = np.full(ids.shape, NONE)
         hashed = np.zeros((len(words), size), np.uint64)
-        for n in range(self.longest):
-            part = codes[:, n:n + size]
-            hashed = hashed * np.uint64(BASE) + part + np.uint64(1)
-            at = np.minimum(np.searchsorted(self.hashes, hashed), len(self.hashes) - 1)
-            found = (self.hashes[at] == hashed) & (part > 0)
-            ids[:, :, n][found] = self.ids[at[found]]
-            scores[:, :, n][found] = self.scores[at[found]]
+        for n in range(ids.shape[2]):
+            hashed = hashed[:, :size - n] * np.uint64(BASE) + codes[:, n:] + np.uint64(1)
+            key = hashed * np.uint64(BASE)
+            at = self.first[key >> np.uint64(44)]
+            for _ in range(self.probes):
+                at += self.hashes[at] < key
+            word, start = np.nonzero((self.hashes[at] == key) & (codes[:, n:] > 0))
+            ids[word, start, n] = self.ids[at[word, start]]
+            scores[word, start, n] = self.scores[at[word, start]]
         return ids, scores
 
 
@@ -124,9 +131,26 @@ class PieceEncoder:
         self.max_words = max_words
         self.words: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        """Fold the lattices of new words, of like length together."""
-        table, words = self.table, sorted(words, key=len)
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        """What to look up for a word as `_split` names it."""
+        if word[:1] == "\n":
+            return ("\n", word[1:]) if len(word) > 1 else ("\n",)
+        return (word[1:] if word[:1] == "\0" else word if word[:1] == SPACE else SPACE + word,)
+
+    def _learn(self, words: set[str]) -> None:
+        """Pieces of new words; a last sign that no piece joins to the one before it stands alone."""
+        joined = self.table.joined
+        parts = {word: self._parts(word) for word in words}
+        wanted = {part for own in parts.values() for part in own}
+        cut = {w: (w[:-1], w[-1]) for w in wanted if len(w) > 1 and (w[-2], w[-1]) not in joined}
+        known = self._fold(wanted.difference(cut).union(*cut.values()))
+        known.update({word: known[stem] + known[sign] for word, (stem, sign) in cut.items()})
+        self.words.update({word: b"".join(map(known.__getitem__, own)) for word, own in parts.items()})
+
+    def _fold(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words from their lattices, those of like length folded together."""
+        table, words, known = self.table, sorted(words, key=len), {}
         at = 0
         while at < len(words):
             stop = at + 1
@@ -144,24 +168,37 @@ class PieceEncoder:
                 own = found[cuts[i]:cuts[i + 1]]
                 if i in lost:
                     own = np.array([x for s, p in zip(start[cuts[i]:cuts[i + 1]], own.tolist()) for x in ([p] if p >= 0 else self._spelled(word[s]))], np.int32)
-                self.words[word] = own.tobytes()
+                known[word] = own.tobytes()
             at = stop
+        return known
 
     def _spelled(self, sign: str) -> list[int]:
         """A character without a piece, as its UTF-8 bytes where the model has them."""
         spelled = [self.table.byte_ids.get(b, self.table.unknown) for b in sign.encode("utf-8", "replace")]
         return [self.table.unknown] if self.table.unknown in spelled else spelled
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of some texts, whose new words are learnt together."""
         if len(self.words) > self.max_words:
             self.words = {}
-        if not text:
-            return np.zeros(0, np.int32)
-        words = self.table.word.findall(SPACE + text.replace(" ", SPACE))
-        new = set(words).difference(self.words)
-        if new:
-            self._learn(list(new))
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+        split = [self._split(text) if text else [] for text in texts]
+        found = lambda: [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
+        try:
+            return found()
+        except KeyError:
+            self._learn(set().union(*split).difference(self.words))
+            return found()
+
+    def _split(self, text: str) -> list[str]:
+        """Names of the parts of a text that no piece crosses.
+
+        A plain name is a word with one space before it, and a line break in front of a
+        name stands for itself.  Texts with other gaps are cut by pattern: their parts
+        start with the model's sign for a space, or are named by a leading zero.
+        """
+        if "  " in text or text[0] == " " or "\0" in text or SPACE in text or self.table.lines_join:
+            return [w if w[0] == SPACE else "\0" + w for w in self.table.word.findall(SPACE + text.replace(" ", SPACE))]
+        return text.replace("\n", " \n").split(" ")
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.table.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
@@ -181,9 +218,9 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
         encoder = shared.value.setdefault("encoder", None) or PieceEncoder(shared.value["model"])
         shared.value["encoder"] = encoder
         for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.iloc[at:at + 512]
-                ids = [encoder.encode(t or "") for t in part["text"]]
+            size = batch["text"].str.len().fillna(0).cumsum() // BLOCK
+            for _, part in batch.groupby(size.to_numpy(), sort=False):
+                ids = encoder.encode([t or "" for t in part["text"]])
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "ids": ids, "decoded": [encoder.decode(i) for i in ids]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -1,12 +1,14 @@
 """Run one job: ``python -m playmetrics JOB TABLES_DIR [--out PATH] [--param NAME=VALUE ...]``.
 
 Without ``--out`` the first rows are printed; with it the result is written as
-parquet to that new location (an existing one is an error, not replaced).  Integer parameters (window sizes, k) are given as ``--param size_ms=5000``.
+parquet to that new location (an existing one is an error, not replaced).  Numbers are given as
+``--param size_ms=5000`` or ``--param eps=0.001``.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 
 from playmetrics.catalog import JOBS
 from playmetrics.session import get_session
@@ -23,7 +25,10 @@ def main(argv: list[str] | None = None) -> None:
     params = {}
     for p in args.param:
         name, _, value = p.partition("=")
-        params[name] = int(value) if value.lstrip("-").isdigit() else value
+        try:
+            params[name] = json.loads(value)
+        except ValueError:
+            params[name] = value
     spark = get_session(f"playmetrics-{args.job}", master=args.master)
     df = JOBS[args.job](spark, args.tables_dir, **params)
     if args.out:

@@ -70,6 +70,22 @@ def _problems(arguments: Column, parameters: Column) -> Column:
     return F.concat(F.array_compact(F.transform(parameters, fault)), extra)
 
 
+def _by_id(rows: DataFrame, *names: str) -> tuple[DataFrame, DataFrame]:
+    """The first row of every id, and the rows that can't be linked, with their `fault`.
+
+    Exact repeats of a row with an id are one row.  Different rows under a used id, and all
+    rows without an id, are kept as they are.
+    """
+    rows = rows.select(*KEY, "turn", *names)
+    has_id = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    content = F.struct("turn", *names)
+    first = rows.where(has_id).groupBy(*KEY).agg(F.min(content).alias("_first"), F.count("*").alias("_times")).transform(saved)
+    repeated = rows.where(has_id).join(first.where("_times > 1").select(*KEY, "_first"), KEY)
+    others = repeated.where(~content.eqNullSafe(F.col("_first"))).select(rows.columns).distinct()
+    loose = others.withColumn("fault", F.lit("repeated id")).unionByName(rows.where(~has_id).withColumn("fault", F.lit("no id")))
+    return first.select(*KEY, "_first.*"), loose
+
+
 def tool_messages(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per tool call and one per result, in an order in which a model can read them.
 
@@ -82,23 +98,23 @@ def tool_messages(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Dat
     conversation: every result follows its call, and every call the results it uses.
     Messages are canonical JSON: sorted keys, no white space, so equal calls are equal text.
 
-    A repeated id keeps its first call, and the first result; a result without a call is
-    returned with step null and that problem.  Rows with a null conv_id or call_id can't
-    be linked and count as such.  Calls of unknown tools, arguments that aren't a JSON
-    object, and circular uses are named in `problems`.
+    An id links its first call with its first result.  Exact repeats of these are left out;
+    other calls and results under the same id, and all with a null conv_id or call_id, are
+    messages of their own with step null and the problem "repeated id" or "no id".  So are
+    results without a call.  Calls of unknown tools, arguments that aren't a JSON object,
+    and circular uses are named in `problems`.
     """
-    first = lambda rows, *names: rows.groupBy(*KEY).agg(F.min(F.struct("turn", *names)).alias("m")).select(*KEY, "m.*")
-    calls = first(calls, "name", "arguments", "uses").transform(saved)
-    results = first(results, "content").transform(saved)
+    calls, loose_calls = _by_id(calls, "name", "arguments", "uses")
+    results, loose_results = _by_id(results, "content")
     schemas = tools.dropDuplicates(["name"]).select("name", "parameters")
 
-    parsed = calls.join(schemas, "name", "left").withColumn("given", F.expr("try_variant_get(try_parse_json(arguments), '$', 'map<string,variant>')"))
-    placed = parsed.join(steps(calls), KEY, "left").join(
-        results.select(*KEY, F.col("turn").alias("answered"), "content"), KEY, "left")
-    linkable = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    placed = calls.join(steps(calls), KEY, "left").join(
+        results.select(*KEY, F.lit(True).alias("has_result"), F.col("turn").alias("answered"), "content"), KEY, "left")
+    placed = placed.unionByName(loose_calls, allowMissingColumns=True).join(schemas, "name", "left").withColumn(
+        "given", F.expr("try_variant_get(try_parse_json(arguments), '$', 'map<string,variant>')"))
     problems = F.concat(
-        F.when(~linkable, F.array(F.lit("no id"))).when(F.col("step").isNull(), F.array(F.lit("circular uses"))).otherwise(F.array().cast("array<string>")),
-        F.when(F.col("answered").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
+        F.when(F.col("fault").isNotNull(), F.array("fault")).when(F.col("step").isNull(), F.array(F.lit("circular uses"))).otherwise(F.array().cast("array<string>")),
+        F.when(F.col("has_result").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
         F.when(F.col("parameters").isNull(), F.array(F.lit("unknown tool")))
         .when(F.col("given").isNull(), F.array(F.lit("arguments are not an object")))
         .otherwise(_problems(F.col("given"), F.col("parameters"))),
@@ -108,11 +124,11 @@ def tool_messages(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Dat
     call = F.to_json(F.struct(canonical.alias("arguments"), F.col("call_id").alias("id"), "name", F.lit("assistant").alias("role")))
     answer = lambda content: F.to_json(F.struct(content.alias("content"), F.col("call_id").alias("id"), F.lit("tool").alias("role")))
     part = lambda number, turn, message: F.struct(F.lit(number).alias("part"), turn.alias("turn"), message.alias("message"))
-    parts = F.array(part(0, F.col("turn"), call), F.when(F.col("answered").isNotNull(), part(1, F.col("answered"), answer(F.col("content")))))
+    parts = F.array(part(0, F.col("turn"), call), F.when(F.col("has_result"), part(1, F.col("answered"), answer(F.col("content")))))
     linked = placed.select(
         "conv_id", "step", F.col("turn").alias("call_turn"), "call_id", problems.alias("problems"), F.explode(F.array_compact(parts)).alias("p")
     ).select("conv_id", "step", "call_turn", "call_id", "p.part", "p.turn", "problems", "p.message")
-    stray = results.join(calls.select(*KEY), KEY, "left_anti").select(
+    stray = results.join(calls.select(*KEY), KEY, "left_anti").withColumn("fault", F.lit("no call")).unionByName(loose_results).select(
         "conv_id", F.lit(None).cast("int").alias("step"), F.lit(None).cast(calls.schema["turn"].dataType).alias("call_turn"), "call_id",
-        F.lit(1).alias("part"), "turn", F.array(F.lit("no call")).alias("problems"), answer(F.col("content")).alias("message"))
+        F.lit(1).alias("part"), "turn", F.array("fault").alias("problems"), answer(F.col("content")).alias("message"))
     return linked.unionByName(stray)

@@ -43,14 +43,30 @@ def test_faults_are_named(spark):
         (None, "d", 1, "find", '{"text": "x"}', []), (1, None, None, None, None, None),
     ]
     results = [(1, "a", 3, "r", None), (1, "a", 2, "first", None), (1, "z", 4, "stray", None), (None, "d", 2, "r", None)]
-    found = {(r["conv_id"], r["call_id"], r["part"]): r for r in run(spark, calls, results)}
+    rows = run(spark, calls, results)
+    again = [r for r in rows if "repeated id" in r["problems"]]
+    assert [(r["call_id"], r["part"], r["call_turn"], r["turn"]) for r in again] == [("a", 1, None, 3), ("a", 0, 2, 2)]
+    found = {(r["conv_id"], r["call_id"], r["part"]): r for r in rows if r not in again}
     assert found[1, "a", 0]["problems"] == ["missing: text", "not of type integer: limit", "unknown: more"]
     assert json.loads(found[1, "a", 1]["message"])["content"] == "first"
     assert found[1, "b", 0]["problems"] == ["circular uses", "no result", "arguments are not an object"]
     assert found[1, "c", 0]["problems"] == ["circular uses", "no result", "unknown tool"]
-    assert found[1, "z", 1]["problems"] == ["no call"] and found[None, "d", 1]["problems"] == ["no call"]
+    assert found[1, "z", 1]["problems"] == ["no call"] and found[None, "d", 1]["problems"] == ["no id"]
     assert "no id" in found[None, "d", 0]["problems"] and "no id" in found[1, None, 0]["problems"]
 
 
+def test_only_exact_repeats_are_left_out(spark):
+    call = lambda conv, name, text, turn=1: (conv, name, turn, "find", json.dumps({"text": text}), [])
+    calls = [call(1, None, "x"), call(1, None, "y"), call(None, "a", "x"), call(None, "a", "y"), call(None, None, "x"),
+             call(2, "a", "x"), call(2, "a", "x"), call(2, "a", "y")]
+    results = [(1, None, 2, "r", None), (1, None, 2, "s", None), (2, "a", 2, "r", None), (2, "a", 2, "r", None), (2, "a", 2, "s", None)]
+    rows = run(spark, calls, results)
+    count = lambda part, *problems: sum(r["part"] == part and r["problems"][:1] == list(problems) for r in rows)
+    assert (count(0, "no id"), count(0, "repeated id"), count(0)) == (5, 1, 1)
+    assert (count(1, "no id"), count(1, "repeated id"), count(1)) == (2, 1, 1)
+    texts = [json.loads(r["message"])["arguments"]["text"] for r in rows if r["part"] == 0]
+    assert sorted(texts) == ["x"] * 4 + ["y"] * 3
+
+
 def test_empty_tables(spark):
     assert run(spark, [], []) == []

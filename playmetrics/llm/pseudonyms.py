@@ -20,10 +20,15 @@ KEY_SETTING = "spark.playmetrics.pseudonymKey"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 IPV4 = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
-PHONE = r"(?<!\w)(?:\+?\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<![\w])\d(?:[ -]?\d){12,18}(?![\w])"
+YEAR_LAST = r"(?<![\d./-])\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4}(?!\d|[./-]\d)"
+_NEXT = r"[ .()/-]{0,2}\d"  # a digit of a phone number and the signs before it
+# Numbers of fixed length first, so that a number after them isn't taken for their end.
+ABROAD = rf"(?<!\w)\+(?:1(?:{_NEXT}){{10}}|3[34](?:{_NEXT}){{9}}|44(?:{_NEXT}){{10}}|[1-9](?:{_NEXT}){{7,14}})(?!\d)"
+PHONE = rf"{ABROAD}|(?<!\w)(?:\+?\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\)[ .-]?|\(?\d{{3}}\)?[ .-])\d{{3}}[ .-]\d{{4}}(?!\d)"
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+DIGITS = r"(?<!\w)\d[\d -]{11,}\d(?!\w)"  # numbers in a row, among which card numbers are looked for
 SECRET = r"(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w)"
-NUMBERS = rf"(?=[\d+(])(?:{IPV4}|{DATE}|{PHONE}|{SECRET}|{CARD})|(?=[a-fA-F]){SECRET}"  # cheap first signs
+NUMBERS = rf"(?=[\d+(])(?:{IPV4}|{DATE}|{YEAR_LAST}|{PHONE}|{SECRET})|(?=[a-fA-F]){SECRET}"  # cheap first signs
 
 FIRST_DAY = "1900-01-01"
 DAYS = (319, 229)  # 319 * 229 = 73,049 days: 1900-01-01 to 2099-12-31
@@ -118,6 +123,81 @@ def _refill(form: Column, new_digits: Column) -> Column:
     return _let(new_digits, lambda digits: F.array_join(F.transform(F.sequence(F.lit(1), F.length(form)), lambda i: place(i, digits)), ""))
 
 
+def _permute_date(key: Column, date: Column) -> Column:
+    """Permute the days from 1900 to 2099; null for others."""
+    day = F.datediff(date, F.lit(FIRST_DAY).cast("date"))
+    pair = _permute_pair(key, "date", F.floor(day / DAYS[1]), F.pmod(day, F.lit(DAYS[1])), (F.lit(DAYS[0]), F.lit(DAYS[1])))
+    moved = _let(pair, lambda d: F.date_add(F.lit(FIRST_DAY).cast("date"), (d["left"] * DAYS[1] + d["right"]).cast("int")))
+    return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), moved)
+
+
+def _permute_year_last(key: Column, value: Column) -> Column:
+    """Permute dates like 31.12.1984 and 12/31/1984; null for what is no date.
+
+    With slashes the month comes first, otherwise the day.  Where that gives no month, the
+    order is the other one; such dates are permuted among themselves (by going on until
+    the day is again above 12), so no two dates get the same text.
+    """
+    fields = F.split(value, "[./-]")
+    sign = F.regexp_extract(value, "[./-]", 0)
+    month_first = sign == "/"
+    usual = F.when(month_first, fields[0]).otherwise(fields[1]).cast("int") <= 12
+    month_first = month_first == usual
+    month, day = F.when(month_first, fields[0]).otherwise(fields[1]), F.when(month_first, fields[1]).otherwise(fields[0])
+    date = F.try_to_timestamp(F.concat_ws("-", fields[2], F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), F.lit("yyyy-MM-dd")).cast("date")
+    again = lambda moved, _: F.when(F.dayofmonth(moved) > 12, moved).otherwise(_permute_date(key, moved))
+    moved = _let(_permute_date(key, date), lambda once: F.when(usual, once).otherwise(F.aggregate(F.sequence(F.lit(1), F.lit(99)), once, again)))
+    short = (F.length(fields[0]) == 1) | (F.length(fields[1]) == 1)
+
+    def written(d: Column) -> Column:
+        two = lambda part: F.when(short, part.cast("string")).otherwise(F.lpad(part.cast("string"), 2, "0"))
+        m, n = two(F.month(d)), two(F.dayofmonth(d))
+        return F.when(d.isNotNull(), F.concat(F.when(month_first, m).otherwise(n), sign, F.when(month_first, n).otherwise(m), sign, F.year(d).cast("string")))
+
+    return _let(moved, written)
+
+
+def _card(key: Column, value: Column) -> Column:
+    """Permute the card numbers of equal length and first digit."""
+    digits = F.regexp_replace(value, r"\D", "")
+    body = F.concat(F.substring(digits, 1, 1), _permute_digits(key, "card", F.substring(digits, F.lit(2), F.length(digits) - 2)))
+    return _refill(value, _let(body, lambda b: F.concat(b, F.pmod(-_digit_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string"))))
+
+
+def _cards_among(numbers: Column, key: Column) -> Column:
+    """Numbers in a row with every card number among them replaced.
+
+    A card number is one or more neighbouring numbers of 13 to 19 digits in all with a
+    right check digit.  Sixteen digits, the usual length, go before others they overlap.
+    """
+    join = lambda parts, i, n: F.array_join(F.slice(parts, i, n), "")
+
+    def card_at(parts: Column, i: Column) -> Column:
+        """`usual` length or not, `digits` and `parts` of the best card number from part i; null if none."""
+
+        def candidate(n: Column) -> Column:
+            return _let(join(parts, i, n), lambda text: _let(F.regexp_replace(text, r"\D", ""), lambda digits: F.when(
+                F.length(digits).between(13, 19) & ~text.rlike(r"[ -]{2}\d") & (_digit_sum(digits) % 10 == 0),
+                F.struct((F.length(digits) == 16).alias("usual"), F.length(digits).alias("digits"), n.alias("parts")))))
+
+        return F.array_max(F.transform(F.sequence(F.lit(1), F.least(F.lit(19), F.size(parts) - i + 1)), candidate))
+
+    def replaced(parts: Column, cards: Column) -> Column:
+        def step(done: Column, i: Column) -> Column:
+            card = F.get(cards, i - 1)
+            better = F.exists(F.slice(cards, i + 1, card["parts"] - 1), lambda c: F.coalesce(c["usual"], F.lit(False)))
+            taken = card.isNotNull() & (card["usual"] | ~better)
+            return F.when(i < done["next"], done).when(taken, F.struct(
+                F.concat(done["text"], _card(key, join(parts, i, card["parts"]))).alias("text"), (i + card["parts"]).alias("next"),
+            )).otherwise(F.struct(F.concat(done["text"], F.get(parts, i - 1)).alias("text"), (i + 1).alias("next")))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(parts)), start, step, lambda done: done["text"])
+
+    return _let(F.regexp_extract_all(numbers, F.lit(r"\d+[ -]*"), F.lit(0)), lambda parts: _let(
+        F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: card_at(parts, i)), lambda cards: replaced(parts, cards)))
+
+
 def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one match, or the match itself if it fails its check."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
@@ -133,24 +213,20 @@ def pseudonym(value: Column, key: Column) -> Column:
         F.floor(a[s] / 256) if high else F.pmod(a[s], F.lit(256)) for s in ("left", "right") for high in (True, False)]))
     valid_address = (octet(0) < 256) & (octet(1) < 256) & (octet(2) < 256) & (octet(3) < 256)
 
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
-    dated = _permute_pair(key, "date", F.floor(day / DAYS[1]), F.pmod(day, F.lit(DAYS[1])), (F.lit(DAYS[0]), F.lit(DAYS[1])))
-    moved_day = _let(dated, lambda d: F.date_add(F.lit(FIRST_DAY).cast("date"), (d["left"] * DAYS[1] + d["right"]).cast("int")).cast("string"))
+    date = F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date")
 
     # The country code and the first digit of the area code stay: they decide whether a number is valid.
-    fixed = F.substring(digits, F.lit(1), size - 9)
-    phone = _refill(value, F.concat(fixed, _permute_digits(key, "phone", F.substring(digits, size - 8, F.lit(9)))))
-
-    body = F.concat(F.substring(digits, 1, 1), _permute_digits(key, "card", F.substring(digits, F.lit(2), size - 2)))
-    card = _refill(value, _let(body, lambda b: F.concat(b, F.pmod(-_digit_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string"))))
+    code = F.when(value.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY, 0))).otherwise(0)
+    phone = _let(F.least(F.lit(9), size - code), lambda moved: _refill(value, F.concat(
+        F.substring(digits, F.lit(1), size - moved), _permute_digits(key, "phone", F.substring(digits, size - moved + 1, moved)))))
 
     return (
         F.when(value.contains("@"), email)
         .when(whole(IPV4), F.when(valid_address, dotted).otherwise(value))
-        .when(whole(DATE), F.when(day.between(0, DAYS[0] * DAYS[1] - 1), moved_day).otherwise(value))
+        .when(whole(DATE), F.coalesce(_permute_date(key, date).cast("string"), value))
+        .when(whole(YEAR_LAST), F.coalesce(_permute_year_last(key, value), value))
         .when(whole(SECRET), _secret(key, value))
         .when(whole(PHONE) & ~value.rlike(r"^\d+$"), phone)
-        .when((size >= 13) & (_digit_sum(digits) % 10 == 0), card)
         .otherwise(value)
     )
 
@@ -168,15 +244,16 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     by their range) stay as they are, as do null and empty texts.  The same key gives the
     same pseudonyms in every run.
     """
-    named = _replaced(F.col("text"), F.col("text").contains("@"), EMAIL, key)
+    named = _replaced(F.col("text"), F.col("text").contains("@"), EMAIL, lambda v: pseudonym(v, F.lit(key)))
+    cards = lambda part: _replaced(part, part.rlike(r"\d(?:[ -]?\d){12}"), DIGITS, lambda v: _cards_among(v, F.lit(key)))
     done = docs.withColumn("text", named)
-    return done.withColumn("text", _replaced(F.col("text"), F.col("text").rlike("[0-9]"), NUMBERS, key))
+    return done.withColumn("text", _replaced(F.col("text"), F.col("text").rlike("[0-9]"), NUMBERS, lambda v: pseudonym(v, F.lit(key)), cards))
 
 
-def _replaced(text: Column, worth_a_look: Column, pattern: str, key: str) -> Column:
-    """Text with every match of a pattern replaced; others skip the search."""
-    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda v: pseudonym(v, F.lit(key)))
-    parts = F.zip_with(F.split(text, pattern, -1), found, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+def _replaced(text: Column, worth_a_look: Column, pattern: str, new: Callable[[Column], Column], rest: Callable[[Column], Column] = lambda part: part) -> Column:
+    """Text with `new` for every match of a pattern and `rest` for what lies between; others skip the search."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), new)
+    parts = F.zip_with(F.split(text, pattern, -1), found, lambda a, b: F.concat(rest(a), F.coalesce(b, F.lit(""))))
     return F.when(worth_a_look, F.array_join(parts, "")).otherwise(text)
 
 

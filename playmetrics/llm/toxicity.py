@@ -6,6 +6,10 @@ discounted mass falls back to counts shared by both classes.  The discount of a
 is in proportion to its size, so expressions too rare to judge look the same to both
 models.  A text is scored by its most toxic passage: the largest difference of the two
 log-likelihoods per character over any window of fixed length.
+
+The models are a table that grows with the corpus.  Documents are scored in blocks: the
+contexts that occur in a block are joined to the table, and only their n-grams are sent
+to the block, so no machine ever holds the whole table.
 """
 
 from __future__ import annotations
@@ -15,14 +19,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
+
+from playmetrics.session import saved
 
 ORDER = 5
 WINDOW = 8
 DISCOUNT = 5.0
-TABLE_BITS = 20  # hashed n-gram table: bounds the model at 8 bytes x 2**bits, whatever the corpus
 BLOCK = 1 << 20
+SCORED_TOGETHER = 8 << 20  # characters of documents that share one request to the table
+SLOT_BITS = 16
+TOGETHER, EXCESS = "_scored_together", "_excess"
 SLOPE = 12.0
 BINS, LOW, HIGH = 800, -4.0, 4.0
 WORD_SIGNS = np.array([chr(c).isalnum() for c in range(1 << 16)])
@@ -36,132 +46,206 @@ def _characters(text: str) -> np.ndarray:
     return np.where(word, codes, 32)[word | first_gap].astype(np.uint64)
 
 
-def _buckets(codes: np.ndarray, size: int, bits: int) -> np.ndarray:
-    """Table bucket of every run of `size` characters."""
+def _digests(codes: np.ndarray, size: int) -> np.ndarray:
+    """64-bit digest of every run of `size` characters."""
     count = max(0, len(codes) - size + 1)
     hashed = np.zeros(count, np.uint64)
     for i in range(size):
         hashed = (hashed ^ codes[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
         hashed ^= hashed >> np.uint64(31)
-    return (hashed >> np.uint64(64 - bits)).astype(np.int64)
+    return hashed
 
 
-def _ngrams(text: str | None, order: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """N-gram and context buckets of a text, a block of characters at a time."""
+def _ngrams(text: str | None, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """N-gram and context digests of a text, a block of characters at a time."""
     text = text or ""
     for at in range(0, len(text), BLOCK):
         codes = _characters(text[at:at + BLOCK + 4 * WINDOW])
-        grams = _buckets(codes, order, bits)
+        grams = _digests(codes, order)
         if len(grams):
-            yield grams, _buckets(codes, order - 1, bits)[:len(grams)]
+            yield grams, _digests(codes, order - 1)[:len(grams)]
+
+
+class _Lookup:
+    """Values by 64-bit key: one look at a slot, and a search among the keys that share one."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        bits = max(SLOT_BITS, int(len(keys)).bit_length() + 2)
+        self.shift = np.uint64(64 - bits)
+        self.keys, self.values = np.append(keys, np.uint64(0)), np.append(values, np.nan)
+        self.slots = np.full(1 << bits, len(keys), np.int32)
+        home = keys >> self.shift
+        self.slots[home] = np.arange(len(keys), dtype=np.int32)
+        others = np.flatnonzero(self.slots[home] != np.arange(len(keys)))
+        others = others[np.argsort(keys[others])]
+        self.other_keys, self.other_values = keys[others], values[others]
+
+    def __call__(self, asked: np.ndarray) -> np.ndarray:
+        """The value of every key; NaN for unknown ones."""
+        at = self.slots[asked >> self.shift]
+        hit = self.keys[at] == asked
+        found = np.where(hit, self.values[at], np.nan)
+        if len(self.other_keys):
+            missed = np.flatnonzero(~hit)
+            place = np.minimum(np.searchsorted(self.other_keys, asked[missed]), len(self.other_keys) - 1)
+            found[missed] = np.where(self.other_keys[place] == asked[missed], self.other_values[place], np.nan)
+        return found
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratios of known n-grams (NaN: unknown) and of falling back from a context."""
+    """Log-likelihood ratios by context, and the ratio from which a text is toxic.
+
+    `weights` has the columns context, gram and ratio: a row for every n-gram with evidence,
+    and one without a gram for all others after a context, unless these tell nothing.
+    """
 
-    known: np.ndarray
-    fallback: np.ndarray
-    threshold: float = 0.0
+    weights: DataFrame
+    threshold: float = HIGH
     order: int = ORDER
-    bits: int = TABLE_BITS
 
-    def excess(self, text: str | None) -> float:
-        """Largest mean log-likelihood ratio over a window; the lowest value for texts without words."""
-        best = LOW
-        for grams, contexts in _ngrams(text, self.order, self.bits):
-            ratio = self.known[grams]
-            ratio = np.where(np.isnan(ratio), self.fallback[contexts], ratio)
-            total = np.concatenate(([0.0], np.cumsum(ratio, dtype=np.float64)))
-            width = min(WINDOW, len(ratio))
-            best = max(best, float((total[width:] - total[:-width]).max()) / WINDOW)
-        return best
 
-    def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-SLOPE * (self.excess(text) - self.threshold))))
+def _excess_of(text: str | None, order: int, known: _Lookup, fallback: _Lookup) -> float:
+    """Largest mean log-likelihood ratio over a window; the lowest value for texts without words."""
+    best = LOW
+    for grams, contexts in _ngrams(text, order):
+        ratio = known(grams)
+        unknown = np.flatnonzero(np.isnan(ratio))
+        ratio[unknown] = np.nan_to_num(fallback(contexts[unknown]))
+        total = np.concatenate(([0.0], np.cumsum(ratio)))
+        width = min(WINDOW, len(ratio))
+        best = max(best, float((total[width:] - total[:-width]).max()) / WINDOW)
+    return best
 
 
-def ngram_counts(labelled: DataFrame, order: int = ORDER, bits: int = TABLE_BITS) -> DataFrame:
+def ngram_counts(labelled: DataFrame, order: int = ORDER) -> DataFrame:
     """Texts of either class that hold each n-gram: columns gram, context, ordinary, toxic.
 
     A text counts once for an n-gram (once per million characters), so a repetitive one
-    has no more say than others.  Each task adds up its rows before the shuffle.
+    has no more say than others.  Tasks add up a million n-grams at a time.
     """
 
+    def added(parts: list[tuple[np.ndarray, np.ndarray, int]]) -> pd.DataFrame:
+        grams, at, where = np.unique(np.concatenate([g for g, _, _ in parts]), return_index=True, return_inverse=True)
+        contexts = np.concatenate([c for _, c, _ in parts])[at]
+        toxic = np.bincount(where, np.repeat([t for _, _, t in parts], [len(g) for g, _, _ in parts]), len(grams)).astype(np.int64)
+        return pd.DataFrame({"gram": grams.view(np.int64), "context": contexts.view(np.int64),
+                             "ordinary": np.bincount(where, minlength=len(grams)) - toxic, "toxic": toxic})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, context = np.zeros((2, 1 << bits), np.int64), np.zeros(1 << bits, np.int64)
+        parts, size = [], 0
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                for grams, contexts in _ngrams(text, order, bits):
+                for grams, contexts in _ngrams(text, order):
                     found, at = np.unique(grams, return_index=True)
-                    counts[int(toxic), found] += 1
-                    context[found] = contexts[at]
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pd.DataFrame({"gram": seen, "context": context[seen], "ordinary": counts[0, seen], "toxic": counts[1, seen]})
+                    parts.append((found, contexts[at], int(toxic)))
+                    size += len(found)
+                if size > BLOCK:
+                    yield added(parts)
+                    parts, size = [], 0
+        if parts:
+            yield added(parts)
 
     parts = labelled.select("text", "toxic").mapInPandas(run, "gram long, context long, ordinary long, toxic long")
-    return parts.groupBy("gram").agg(F.max("context").alias("context"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    return parts.groupBy("gram", "context").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
 
+def _weights(counts: DataFrame, cuts: dict[str, float]) -> DataFrame:
+    """The table of a `ToxicityModel` from n-gram counts and the discount of each class."""
+    evidence = (F.col("ordinary") > cuts["ordinary"]) | (F.col("toxic") > cuts["toxic"])
+    sums = [f(kind) for kind, cut in cuts.items() for f in (
+        lambda k: (F.sum(k) + 0.5).alias(f"{k}_total"),
+        lambda k, cut=cut: (F.sum(F.least(F.col(k).cast("double"), F.lit(cut))) + 0.5).alias(f"{k}_spare"))]
+    contexts = counts.groupBy("context").agg(*sums, F.sum(F.col("ordinary") + F.col("toxic")).alias("both"))
+    shared = (F.col("ordinary") + F.col("toxic") + 0.02) / (F.col("both") + 1)
+    known = lambda k: F.log((F.greatest(F.col(k) - F.lit(cuts[k]), F.lit(0.0)) + F.col(f"{k}_spare") * shared) / F.col(f"{k}_total"))
+    back = lambda k: F.log(F.col(f"{k}_spare") / F.col(f"{k}_total"))
+    # An n-gram without evidence has its context's fallback ratio, so it needs no row of its own.
+    return contexts.select("context", F.lit(None).cast("long").alias("gram"), (back("toxic") - back("ordinary")).alias("ratio")).where("ratio <> 0").unionByName(
+        counts.where(evidence).join(contexts, "context").select("context", "gram", (known("toxic") - known("ordinary")).alias("ratio")))
 
-def train(labelled: DataFrame, order: int = ORDER, bits: int = TABLE_BITS, discount: float = DISCOUNT) -> ToxicityModel:
+
+def train(labelled: DataFrame, order: int = ORDER, discount: float = DISCOUNT) -> ToxicityModel:
     """Fit the two models on all rows of `labelled` (`text`, `toxic` 0 or 1, `fold` 0 to 3).
 
     Folds 0 to 2 give the counts, fold 3 the threshold with the best F1.  The driver only
-    sees the hashed table and a histogram.  Without examples of both classes in either
-    part, nothing is judged toxic.
+    sees two sums and a histogram.  Without examples of both classes in either part,
+    nothing is judged toxic.
     """
-    rows = ngram_counts(labelled.where("fold < 3"), order, bits).toPandas()  # at most 2**bits rows
-    size = 1 << bits
-    grams, contexts = rows["gram"].to_numpy(np.int64), rows["context"].to_numpy(np.int64)
-    counts = rows[["ordinary", "toxic"]].to_numpy(float).T
-    share = counts.sum(axis=1) / max(1.0, counts.sum())
-    per_context = lambda values: np.bincount(contexts, weights=values, minlength=size)
-    log_known, log_back = [], []
-    shared = (counts.sum(axis=0) + 0.02) / (per_context(counts.sum(axis=0))[contexts] + 1)
-    for own, part in zip(counts, share):
-        cut = discount * part
-        total, spare = per_context(own) + 0.5, per_context(np.minimum(own, cut)) + 0.5
-        log_known.append(np.log((np.maximum(own - cut, 0) + spare[contexts] * shared) / total[contexts]))
-        log_back.append(np.log(spare / total))
-    known = np.full(size, np.nan, np.float32)
-    known[grams] = log_known[1] - log_known[0]
-    model = ToxicityModel(known, (log_back[1] - log_back[0]).astype(np.float32), HIGH, order, bits)
-
-    spread = labelled.where("fold = 3").select(
-        "toxic", F.floor((_excess(labelled.sparkSession, model) - LOW) * (BINS / (HIGH - LOW))).cast("int").alias("bin"))
+    counts = ngram_counts(labelled.where("fold < 3"), order).transform(saved)
+    sums = counts.agg(*[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in ("ordinary", "toxic")]).first().asDict()
+    weights = _weights(counts, {k: discount * n / max(1, sum(sums.values())) for k, n in sums.items()}).transform(saved)
+    model = ToxicityModel(weights, HIGH, order)
+    if not all(sums.values()):
+        return model
+
+    judged = _with_excess(labelled.where("fold = 3").select("toxic", "text").transform(saved), model)
+    spread = judged.select("toxic", F.floor((F.col(EXCESS) - LOW) * (BINS / (HIGH - LOW))).cast("int").alias("bin"))
     bins = np.zeros((2, BINS + 1))
     for r in spread.groupBy("toxic", "bin").count().collect():  # at most 2 x BINS rows
         bins[r["toxic"], min(max(r["bin"], 0), BINS)] += r["count"]
-    if not (bins.sum(axis=1).all() and share.all()):
+    if not bins.sum(axis=1).all():
         return model
     caught = bins[:, ::-1].cumsum(axis=1)[:, ::-1]
     f1 = 2 * caught[1] / (caught.sum(axis=0) + bins[1].sum())
     best = np.flatnonzero(f1 >= f1.max() - 1e-9)
-    return ToxicityModel(known, model.fallback, LOW + float(best.mean()) * (HIGH - LOW) / BINS, order, bits)
+    return ToxicityModel(weights, LOW + float(best.mean()) * (HIGH - LOW) / BINS, order)
 
 
-def _excess(spark: SparkSession, model: ToxicityModel) -> Column:
-    """Log-likelihood ratio of the most toxic passage of the column `text`."""
-    fields = spark.sparkContext.broadcast(vars(model))  # plain arrays: workers need no installed package
+def _asked_contexts(order: int):
+    """A function for `mapInArrow` that lists the contexts in each block of documents."""
 
-    @F.pandas_udf("double")
-    def excess(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = ToxicityModel(**fields.value)
-        for texts in batches:
-            yield pd.Series([own.excess(text) for text in texts], dtype=float)
-
-    return excess("text")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lately, asked = {}, {}
+        for batch in batches:
+            for block, text in zip(batch.column(TOGETHER).to_pylist(), batch.column("text").to_pylist()):
+                slots = lately.setdefault(block, np.zeros(1 << SLOT_BITS, np.uint64))
+                for _, contexts in _ngrams(text, order):
+                    home = contexts >> np.uint64(64 - SLOT_BITS)
+                    new = slots[home] != contexts
+                    slots[home[new]] = contexts[new]
+                    asked.setdefault(block, []).append(np.unique(contexts[new]))
+                if len(asked.get(block, [])) >= 1000:
+                    asked[block] = [np.unique(np.concatenate(asked[block]))]
+        for block, parts in asked.items():
+            contexts = np.unique(np.concatenate(parts)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(contexts), block, np.int64)), pa.array(contexts)], [TOGETHER, "context"])
+
+    return run
+
+
+def _with_excess(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """All columns of `docs` and the log-likelihood ratio of the most toxic passage of `text`."""
+    order = model.order
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64(*[F.col(f"`{f.name}`") for f in docs.schema if f.dataType.typeName() not in ("map", "variant")]), F.lit(characters // SCORED_TOGETHER + 1))
+    placed = docs.withColumn(TOGETHER, block).repartition(TOGETHER)
+    asked = placed.mapInArrow(_asked_contexts(order), f"{TOGETHER} long, context long")
+    sent = asked.join(model.weights, "context").select(TOGETHER, "context", "gram", "ratio")
+
+    def judge(texts: pa.Table, weights: pa.Table) -> pa.Table:
+        context, gram, ratio = (weights.column(c).combine_chunks() for c in ("context", "gram", "ratio"))
+        has_gram = gram.is_valid().to_numpy(zero_copy_only=False)
+        ratio = ratio.to_numpy(zero_copy_only=False)
+        known = _Lookup(gram.drop_null().to_numpy().view(np.uint64), ratio[has_gram])
+        fallback = _Lookup(context.to_numpy(zero_copy_only=False)[~has_gram].view(np.uint64), ratio[~has_gram])
+        excess = [_excess_of(text.as_py(), order, known, fallback) for text in texts.column("text")]
+        return texts.drop_columns([TOGETHER]).append_column(EXCESS, pa.array(excess, pa.float64()))
+
+    schema = StructType([*docs.schema.fields]).add(EXCESS, DoubleType())
+    return placed.groupBy(TOGETHER).cogroup(sent.groupBy(TOGETHER)).applyInArrow(judge, schema)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """All columns of `docs`, `score` (0 to 1) and `predicted` (1 from 0.5 on)."""
-    scored = docs.withColumn("score", 1 / (1 + F.exp(-SLOPE * (_excess(docs.sparkSession, model) - model.threshold))))
+    value = 1 / (1 + F.exp(-SLOPE * (F.col(EXCESS) - model.threshold)))
+    scored = _with_excess(docs, model).withColumn("score", value).drop(EXCESS)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def harmless(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of `docs`, unchanged, whose text is not predicted to be toxic."""
-    return docs.where(_excess(docs.sparkSession, model) < model.threshold)
+    return _with_excess(docs, model).where(F.col(EXCESS) < model.threshold).drop(EXCESS)
 
 
 def held_out(doc_id: str = "doc_id"):

@@ -3,7 +3,10 @@
 A line is cut into units where sentences begin: after a closing sign and at words with a
 capital.  A passage pasted into the middle of a line therefore has the same units in
 every document.  From each unit the shortest run of units with at least `min_words`
-words is hashed, so short phrases that recur by chance are never compared alone.
+words is hashed, so short phrases that recur by chance are never compared alone.  Long
+units without such signs are cut again at words chosen by their letters.  Every whole
+line is hashed as well, however short.  In scripts without spaces two characters count
+as a word.
 """
 
 from __future__ import annotations
@@ -24,46 +27,71 @@ _PLANE = [chr(c) for c in range(1 << 16)]
 SPACE = np.array([c.isspace() for c in _PLANE])
 CAPITAL = np.array([c.isupper() for c in _PLANE])
 CLOSING = np.isin(np.arange(1 << 16), [ord(c) for c in ".!?…。！？"])
+UNSPACED = np.zeros(1 << 16, bool)  # Thai to Lao, Burmese, Khmer, kana and Chinese characters
+for _first, _last in ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF)):
+    UNSPACED[_first:_last + 1] = [c.isalpha() for c in _PLANE[_first:_last + 1]]
+LETTER = np.array([c.isalnum() for c in _PLANE])
 ODD = 0x9E3779B97F4A7C15
 ODD_INVERSE = pow(ODD, -1, 1 << 64)
 
 
 def runs(text: str | None, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, start and end of the run of units from each unit of a text."""
+    """Digest, start and end of every line of a text and of the run of units from each unit."""
     text = text or ""
     codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 0xFFFF)
-    space = SPACE[codes]
-    word = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))  # first characters of words
-    if len(word) < min_words:
+    space, single = SPACE[codes], UNSPACED[codes]
+    starts = ~space & np.concatenate(([True], space[:-1]))
+    starts |= single
+    starts[1:] |= single[:-1] & LETTER[codes[1:]]
+    word = np.flatnonzero(starts)  # first characters of words
+    size = np.concatenate(([0], np.cumsum(2 - single[word])))  # in half words
+    if size[-1] < 2 * min_words:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    after = np.flatnonzero(space & ~np.concatenate(([True], space[:-1])))  # first spaces after words
-    ends = np.concatenate((after[after > word[0]], [len(text)]))[:len(word)]
+    ends = np.flatnonzero(~space & np.concatenate((space[1:] | starts[1:], [True]))) + 1
     breaks = np.concatenate(([0], np.cumsum(codes == 10)))
-    opens = CAPITAL[codes[word]]
-    opens[0] = True
-    opens[1:] |= CLOSING[codes[ends[:-1] - 1]] | (breaks[word[1:]] > breaks[ends[:-1]])
-    first = np.flatnonzero(opens)  # first word of each unit
-    last = np.concatenate((first[1:], [len(word)]))
+    line = np.concatenate(([True], breaks[word[1:]] > breaks[ends[:-1]]))
+    opens = CAPITAL[codes[word]] | line
+    opens[1:] |= CLOSING[codes[ends[:-1] - 1]]
     low = text.lower()
     low = low if len(low) == len(text) else text
-    digest = xxhash.xxh64_intdigest
-    units = np.array([digest(" ".join(low[a:b].split()).encode("utf-8", "surrogatepass"))
-                      for a, b in zip(word[first].tolist(), ends[last - 1].tolist())], np.uint64)
-    # A run's digest is a polynomial over its units, so that it doesn't depend on where the run starts.
-    with np.errstate(over="ignore"):
-        powers = np.full(len(units) + 1, ODD, np.uint64)
-        inverse = np.full(len(units) + 1, ODD_INVERSE, np.uint64)
-        powers[0] = inverse[0] = 1
-        powers, inverse = np.cumprod(powers), np.cumprod(inverse)
-        sums = np.zeros(len(units) + 1, np.uint64)
-        np.cumsum(units * powers[:-1], out=sums[1:])
-        stop = np.searchsorted(last, first + min_words) + 1  # units up to the one that completes the run
-        whole = stop <= len(units)
-        start, stop = np.flatnonzero(whole), stop[whole]
-        digests = (sums[stop] - sums[start]) * inverse[start]
-        digests ^= digests >> np.uint64(32)
-    until = np.concatenate((word[first[1:]], ends[-1:]))  # the white space after a unit goes with it
-    return digests.view(np.int64), word[first[start]], until[stop - 1]
+
+    def parts(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First word, last word + 1, end (with the white space after it) and digest of each part."""
+        first = np.flatnonzero(opens)
+        last = np.concatenate((first[1:], [len(word)]))
+        digests = np.array([xxhash.xxh64_intdigest(" ".join(low[a:b].split()).encode("utf-8", "surrogatepass"))
+                            for a, b in zip(word[first].tolist(), ends[last - 1].tolist())], np.uint64)
+        return first, last, np.concatenate((word[first[1:]], ends[-1:])), digests
+
+    def joined(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Digest, first word and end of the runs."""
+        first, last, until, units = parts(opens)
+        # A run's digest is a polynomial over its units, so that it doesn't depend on where the run starts.
+        with np.errstate(over="ignore"):
+            powers = np.full(len(units) + 1, ODD, np.uint64)
+            inverse = np.full(len(units) + 1, ODD_INVERSE, np.uint64)
+            powers[0] = inverse[0] = 1
+            powers, inverse = np.cumprod(powers), np.cumprod(inverse)
+            sums = np.zeros(len(units) + 1, np.uint64)
+            np.cumsum(units * powers[:-1], out=sums[1:])
+            stop = np.searchsorted(size[last], size[first] + 2 * min_words) + 1  # units up to the one that completes the run
+            whole = stop <= len(units)
+            start, stop = np.flatnonzero(whole), stop[whole]
+            digests = (sums[stop] - sums[start]) * inverse[start]
+            digests ^= digests >> np.uint64(32)
+        return digests, first[start], until[stop - 1]
+
+    first, _, until, digests = parts(line)
+    found = [(~digests, first, until), joined(opens)]
+    edges = np.append(np.flatnonzero(opens), len(word))
+    long = np.repeat(np.diff(size[edges]) >= 8 * min_words, np.diff(edges))
+    if long.any():
+        letters = np.frombuffer(low.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        chosen = ((letters[word] * 73856093 ^ letters[ends - 1] * 19349663 ^ (ends - word) * 83492791) >> 7) % 4 == 0
+        digests, first, until = joined(opens | (long & chosen))
+        found.append((digests[long[first]] ^ np.uint64(ODD), first[long[first]], until[long[first]]))
+    digests, first, until = (np.concatenate(column) for column in zip(*found))
+    return digests.view(np.int64), word[first], until
 
 
 def passage_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -108,10 +136,10 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All columns of `docs`, repeated passages cut from `text`, and `removed`.
 
-    Every passage of at least `min_words` words stays where it first occurs (smallest
-    doc_id, then position) and is cut everywhere else.  `removed` lists the cut spans as
+    Every line, and every passage of at least `min_words` words, stays where it first occurs
+    (smallest doc_id, then position) and is cut everywhere else.  `removed` lists the cut spans as
     character offsets in the original text.  Case and white space don't matter for the
-    comparison.  Null and shorter texts stay as they are, rows that repeat id and text
+    comparison.  Null texts and those of fewer words stay as they are, rows that repeat id and text
     get equal results, and an existing column `removed` is replaced.
     """
     spans = repeated_spans(docs, min_words)

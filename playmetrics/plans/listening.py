@@ -1,4 +1,8 @@
-"""How listeners behave over time: listening sessions, and titles on the rise."""
+"""How listeners behave over time: listening sessions, and titles on the rise.
+
+Plays without a customer or a title are left out after counting (a null counts 0).  A
+filter on the parsed field would move below the parse, and each message be parsed twice.
+"""
 
 from __future__ import annotations
 
@@ -29,7 +33,7 @@ daily AS (
 grown AS (
   SELECT d.day, d.title, d.plays, coalesce(b.plays, 0) AS plays_before, d.plays - coalesce(b.plays, 0) AS growth
   FROM daily d LEFT JOIN daily b ON b.title = d.title AND b.day = d.day - 1
-  WHERE d.day > (SELECT min(CAST(timezone('UTC', ts) AS DATE)) FROM plays)
+  WHERE d.day > (SELECT min(day) FROM daily)
 )
 SELECT day, title, plays, plays_before, growth, CAST(rank() OVER (PARTITION BY day ORDER BY growth DESC) AS INTEGER) AS rank
 FROM grown WHERE growth > 0 QUALIFY rank <= 10"""
@@ -42,9 +46,8 @@ def listening_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 1_800
     added up per slice first.  Only slices are put in order: their number per customer
     depends on the time span, not on how many plays a shared account sends.
     """
-    plays = json_plays(spark, tables_dir).where(F.col("customerId").isNotNull())
-    slices = plays.groupBy("customerId", window_start_ms("ts", gap_ms).alias("slice")).agg(
-        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"))
+    slices = json_plays(spark, tables_dir).groupBy("customerId", window_start_ms("ts", gap_ms).alias("slice")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("customerId").alias("n")).where("n > 0")
     order = Window.partitionBy("customerId").orderBy("slice")
     pause = F.unix_millis("first") - F.unix_millis(F.lag("last").over(order))
     numbered = slices.withColumn("opens", (pause > gap_ms).cast("int")).withColumn("session", F.coalesce(F.sum("opens").over(order), F.lit(0)))
@@ -54,12 +57,11 @@ def listening_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 1_800
 
 def trending_titles(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The titles whose plays grew most from one UTC day to the next (ties at rank ``k`` kept)."""
-    daily = json_plays(spark, tables_dir).groupBy(utc_day("ts").alias("day"), "title").agg(F.count(F.lit(1)).alias("plays"))
+    daily = json_plays(spark, tables_dir).groupBy(utc_day("ts").alias("day"), "title").agg(F.count("title").alias("plays")).where("plays > 0")
     order = Window.partitionBy("title").orderBy("day")
     first_day = daily.agg(F.min("day")).scalar()
     grown = (
-        daily.where(F.col("title").isNotNull())
-        .withColumn("plays_before", F.when(F.lag("day").over(order) == F.date_sub("day", 1), F.lag("plays").over(order)).otherwise(0))
+        daily.withColumn("plays_before", F.when(F.lag("day").over(order) == F.date_sub("day", 1), F.lag("plays").over(order)).otherwise(0))
         .withColumn("growth", F.col("plays") - F.col("plays_before"))
         .where((F.col("growth") > 0) & (F.col("day") > first_day))
     )

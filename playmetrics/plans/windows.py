@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmetrics.functions.columns import HOUR_MS, MINUTE_MS, epoch_ms, ms_to_ts
+from playmetrics.functions.columns import HOUR_MS, MINUTE_MS, epoch_ms, ms_to_ts, window_start_ms
 from playmetrics.operators.counts import (
     count_by_window,
     grace_ms_for,
@@ -140,10 +140,11 @@ def top_titles_per_window(spark: SparkSession, tables_dir: str, k: int = 10, siz
     """The k most played titles per hour (ties at the boundary kept).
 
     The rank window is partitioned by hour over per-(hour, title) counts, so
-    its groups are bounded by the catalog size, not by play volume.
+    its groups are bounded by the catalog size, not by play volume.  Null titles
+    count 0 and go after counting: a filter before it would parse each message twice.
     """
-    plays = json_plays(spark, tables_dir).where(F.col("title").isNotNull())
-    counts = count_by_window(plays, ["title"], size_ms)
+    hour = json_plays(spark, tables_dir).groupBy("title", window_start_ms("ts", size_ms).alias("_wstart_ms"))
+    counts = hour.agg(F.count("title").alias("plays")).where("plays > 0")
     return rank_within(counts, ["_wstart_ms"], "plays", k).select(
         ms_to_ts("_wstart_ms").alias("window_start"), "title", "plays", F.col("rank").cast("int").alias("rank")
     )

@@ -8,6 +8,8 @@ object gives all fields null.  No row is dropped, so a failed parse still counts
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,30 +18,28 @@ from playmetrics.schemas import PLAYED_FIELDS
 from playmetrics.sources.tables import read_table
 
 END = "end of record"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_object(text: Column) -> Column:
-    """The fields of a text that is one JSON object, as a map of variants; null for any other text.
+def json_object(text: Column, names: Sequence[str]) -> Column:
+    """The fields ``names`` of a text that is one JSON object, as variants; null for any other text.
 
     Spark's parser stops after the first value and overlooks what follows.  Inside an
-    array that ends in a mark, anything more than one value shows.  An object that
-    repeats a key is ambiguous and counts as malformed.
+    array that ends in a mark, anything more than one value shows.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
-    alone = (F.try_variant_get(parsed, "$[1]", "string") == END) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
+    fields = ",".join(f"`{name}` variant" for name in [*names, END])
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":true}}]')), f"array<struct<{fields}>>", STRICT_JSON)
+    return F.when((F.size(parsed) == 2) & parsed[1][END].isNotNull(), parsed[0])
 
 
 def text_field(fields: Column, name: str) -> Column:
     """A field of ``json_object`` that holds a string; null if missing or of another type."""
-    value = F.element_at(fields, F.lit(name))
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.when(F.schema_of_variant(fields[name]) == "STRING", F.try_variant_get(fields[name], "$", "string"))
 
 
 def integer_field(fields: Column, name: str, kind: str = "int") -> Column:
     """The same for a field that holds an integer within the range of ``kind``."""
-    value = F.element_at(fields, F.lit(name))
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", kind))
+    return F.when(F.schema_of_variant(fields[name]) == "BIGINT", F.try_variant_get(fields[name], "$", kind))
 
 
 def typed_fields(fields: Column) -> dict[str, Column]:
@@ -54,7 +54,7 @@ def parse_plays(messages: DataFrame, with_envelope: bool = False) -> DataFrame:
     ``with_envelope`` adds topic, key and a ``parsed`` flag (value was a JSON object).
     """
     rest = ["ts", "partition", "offset"] + (["topic", "key"] if with_envelope else [])
-    objects = messages.withColumnRenamed("timestamp", "ts").select(json_object(utf8_text("value")).alias("_fields"), *rest)
+    objects = messages.withColumnRenamed("timestamp", "ts").select(json_object(utf8_text("value"), PLAYED_FIELDS).alias("_fields"), *rest)
     parsed = [F.col("_fields").isNotNull().alias("parsed")] if with_envelope else []
     return objects.select(*[c.alias(f) for f, c in typed_fields(F.col("_fields")).items()], *rest, *parsed)
 

@@ -16,9 +16,11 @@ def read_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_snapshot_json(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """A snapshot exported as JSON lines; the declared schema unless ``infer``."""
-    reader = spark.read if infer else spark.read.schema(SNAPSHOT)
-    return reader.json(path).select("id", "country", "name")
+    """A snapshot exported as JSON lines, read as ``parse_snapshot_lines`` says; with
+    ``infer``, Spark's own JSON reader guesses the types instead."""
+    if infer:
+        return spark.read.json(path).select("id", "country", "name")
+    return parse_snapshot_lines(spark.read.text(path).withColumnRenamed("value", "line"))
 
 
 def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
 
     A line that is no object with an integer id is no customer.
     """
-    parsed = lines.select(json_object(F.col("line")).alias("_fields"))
+    parsed = lines.select(json_object(F.col("line"), SNAPSHOT.fieldNames()).alias("_fields"))
     fields = F.col("_fields")
     return parsed.select(
         integer_field(fields, "id", "long").alias("id"), text_field(fields, "country").alias("country"),

@@ -287,7 +287,7 @@ def test_json_plays_are_exactly_one_object(spark):
         ('{"title":5,"x":{"title":"n"}}', None), ('{"\\u0074itle":"esc"}', "esc"), (' {"title" : "a\\n\\u00e9"}\n', "a\né"),
         ('{"title":"a"} trailing', "bad"), ('{"title":"a"}{"b":1}', "bad"), ('{"title":"a"},{"b":1}', "bad"), ('{"title":"a"}] x', "bad"),
         ("{'title':'a'}", "bad"), ('{"title":"a"', "bad"), ("", "bad"), ("null", "bad"), ('[{"title":"a"}]', "bad"),
-        ('{"title":"a","title":"b"}', "bad"), ("{}", None), ('{"Title":"a"}', None),
+        ('{"title":"b","x":1,"x":2}', "b"), ('{"title":"a","title":"b"}', "b"), ("{}", None), ('{"Title":"a"}', None),
     ]
     df = spark.createDataFrame([(v.encode(), "t", 0, i, T0) for i, (v, _) in enumerate(cases)],
                                "value binary, topic string, partition int, offset long, timestamp timestamp").withColumn("key", F.lit(None).cast("binary"))

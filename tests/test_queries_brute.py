@@ -5,14 +5,16 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmetrics.functions.avro_codec import CUSTOMER, PLAYED
-from playmetrics.plans import approx, count_topics, countries, customers, ingest, operations, publish, tokens, windows
+from playmetrics.plans import approx, count_topics, countries, customers, ingest, listening, operations, publish, tokens, windows
+from playmetrics.schemas import ENVELOPE
 from tests import brute as B
 
 
@@ -620,3 +622,58 @@ def test_late_play_share_per_hour(spark, tables):
     hours = {h for h, _ in c}
     want = [(h, c[(h, "plays")], c[(h, "late")], c[(h, "late")] / c[(h, "plays")]) for h in hours]
     check(windows.late_play_share_per_hour(spark, tables), want)
+
+
+# -------------------------------------------------------------- listeners
+
+
+def test_listening_sessions(spark, tables):
+    times = defaultdict(list)
+    for p in B.json_plays(tables):
+        if p["customerId"] is not None:
+            times[p["customerId"]].append(B.ms(p["ts"]))
+    want = []
+    for customer, found in times.items():
+        found.sort()
+        opens = [0, *[i for i in range(1, len(found)) if found[i] - found[i - 1] > 1_800_000], len(found)]
+        want += [(customer, B.ts_of(found[a]), B.ts_of(found[b - 1]), b - a) for a, b in zip(opens, opens[1:])]
+    check(listening.listening_sessions(spark, tables).select("customerId", "session_start", "session_end", "plays"), want)
+
+
+def trending(plays: list[tuple[date, str | None]], k: int = 10) -> list[tuple]:
+    counts = Counter((d, t) for d, t in plays if t is not None)
+    first, out = min((d for d, _ in counts), default=None), []
+    growth = {(d, t): n - counts[d - timedelta(days=1), t] for (d, t), n in list(counts.items()) if d != first}
+    for (d, t), g in growth.items():
+        rank = 1 + sum(other > g for (day, _), other in growth.items() if day == d)
+        if g > 0 and rank <= k:
+            out.append((d, t, counts[d, t], counts[d, t] - g, g, rank))
+    return out
+
+
+def test_trending_titles(spark, tables):
+    check(listening.trending_titles(spark, tables), trending([(p["ts"].date(), p["title"]) for p in B.json_plays(tables)]))
+
+
+def test_trending_titles_start_on_the_first_day_with_a_title(spark, tmp_path):
+    days = [(1, b"oops"), (2, b'{"title":"a"}'), (3, b'{"title":"a"}'), (3, b'{"title":"a"}'), (3, b'{"title":"b"}')]
+    rows = [(None, v, "plays.json", 0, i, datetime(2025, 3, d, 12)) for i, (d, v) in enumerate(days)]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{tmp_path}/play_json_messages.parquet")
+    found = listening.trending_titles(spark, str(tmp_path)).collect()
+    assert sorted((r["day"].day, r["title"], r["growth"]) for r in found) == [(3, "a", 1), (3, "b", 1)]
+
+
+def test_country_counts_snapshot_json(spark, tables):
+    known = defaultdict(list)
+    for r in B.rows(tables, "customer_snapshot_lines"):
+        try:
+            c = json.loads(r["line"] or "")
+        except ValueError:
+            continue
+        if isinstance(c, dict) and type(c.get("id")) is int:
+            known[c["id"]].append(c.get("country") if isinstance(c.get("country"), str) else "unknown")
+    want = Counter()
+    for p in B.json_plays(tables):
+        text = (p["customerId"] or "").strip(" ")
+        want.update(known.get(int(text) if re.fullmatch("[+-]?[0-9]+", text) else None) or ["unknown"])
+    check(countries.country_counts_snapshot_json(spark, tables), want.items())

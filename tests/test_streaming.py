@@ -231,9 +231,10 @@ def test_console_sink_and_json_snapshot(spark, tmp_path):
     from playmetrics.sources.snapshot import read_snapshot_json
 
     path = tmp_path / "customers.json"
-    path.write_text('{"id":1,"country":"Belgium","name":"Niels"}\n{"id":2,"country":null,"name":"Ann"}\n')
+    path.write_text('{"id":1,"country":"Belgium","name":"Niels"}\n{"id":2,"country":null,"name":"Ann"}\n'
+                    '{"id":3,"country":5}\n\n{"id":4,"coun\n{"id":"5"}\n')
     snap = read_snapshot_json(spark, str(path))
-    assert [tuple(r) for r in snap.orderBy("id").collect()] == [(1, "Belgium", "Niels"), (2, None, "Ann")]
+    assert [tuple(r) for r in snap.orderBy("id").collect()] == [(1, "Belgium", "Niels"), (2, None, "Ann"), (3, None, None)]
     src = str(tmp_path / "in")
     write_messages(src, "a", [{"key": None, "value": b'{"customerId":"1"}', "topic": "plays.json", "partition": 0,
                                "offset": 0, "timestamp": T0}])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from playmetrics.plans import approx, count_topics, countries, customers, ingest, listening, operations, publish, tokens, windows
+from playmetrics.plans import approx, count_topics, countries, customers, history, ingest, listening, operations, publish, tokens, windows
 
 JOBS = {
     # ingest and publish
@@ -22,6 +22,7 @@ JOBS = {
     "late_plays": windows.late_plays,
     "title_window_changelog": windows.title_window_changelog,
     "title_window_counts_all": windows.title_window_counts_all,
+    "title_window_counts_stream": windows.title_window_counts_stream,
     "title_window_counts_no_retries": windows.title_window_counts_no_retries,
     "artist_window_counts": windows.artist_window_counts,
     "title_minute_counts_closed": windows.title_minute_counts_closed,
@@ -31,7 +32,11 @@ JOBS = {
     # listeners
     "listening_sessions": listening.listening_sessions,
     "trending_titles": listening.trending_titles,
+    # plays
+    "play_history": history.play_history,
+    "unknown_play_corrections": countries.unknown_play_corrections,
     # countries
+    "country_counts_corrected": countries.country_counts_corrected,
     "country_counts_snapshot": countries.country_counts_snapshot,
     "country_counts_snapshot_json": countries.country_counts_snapshot_json,
     "country_title_counts_snapshot": countries.country_title_counts_snapshot,

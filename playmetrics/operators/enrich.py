@@ -7,17 +7,12 @@ Three operators:
 * ``enrich_as_of`` -- each play takes the latest change of its customer whose
   time is at or before the play's (a stream-table join by event time).
 
-The as-of join is the one operator Spark has no built-in for.  It is built
-from windows, with time buckets so that a hot customer (a shared account can
-send a large share of all plays) is split across many tasks:
-
-1. Bucket plays and changes by ``floor(ts / bucket_ms)``.
-2. For every (customer, bucket) that has plays, find the latest change of an
-   *earlier* bucket -- a window over one row per (customer, bucket), so at most
-   one row per ten minutes of topic time per customer, whatever its volume.
-3. Per (customer, bucket), order the bucket's changes and plays by time (a
-   change before a play at equal time); each play takes the last change seen
-   so far in its bucket, or else the carried-in one.
+The as-of join is the one operator Spark has no built-in for.  Each change is valid from
+its time until the customer's next one, so the join is on the customer and a time range.
+Validity is cut into slices, which become part of the join key: a play meets only the
+changes of its own slice, however often a customer changed before.  Plays are neither
+sorted by time nor gathered per customer, and adaptive execution can split those of a
+shared account.
 
 Changes travel as one struct, so a null field in a newer change never lets an
 older value through.
@@ -31,13 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmetrics.functions.columns import SCAN_BUCKET_MS, epoch_ms
+from playmetrics.functions.columns import DAY_MS, epoch_ms
 from playmetrics.session import saved
 
-# Ten-minute buckets: a customer holding a third of all plays is spread over
-# every ten-minute slice of the topic, while a typical customer still has few
-# (customer, bucket) pairs.
-DEFAULT_BUCKET_MS = SCAN_BUCKET_MS
+SLICE_MS = 7 * DAY_MS
 
 
 def latest_by_key(changes: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
@@ -66,102 +58,42 @@ def enrich_as_of(
     changes: DataFrame,
     play_key: str,
     change_key: str,
-    play_order: Sequence[str],
+    play_time: str,
     change_order: Sequence[str],
     change_cols: Sequence[str],
     how: str = "left",
-    bucket_ms: int = DEFAULT_BUCKET_MS,
-    save_rows: bool = True,
+    slice_ms: int = SLICE_MS,
 ) -> DataFrame:
     """Attach to each play the latest change with equal key and time <= the play's.
 
-    ``play_order`` / ``change_order`` start with the time column (a timestamp,
-    or a numeric position such as a shared arrival counter, bucketed by value)
-    and continue with tie-breakers (for example partition, offset, record).
-    The result is the play's columns plus a struct column ``change`` holding
-    ``change_cols`` and ``changed_at`` (null when there is none);
-    ``how='inner'`` drops plays without one.  Plays with a null key never
-    match; they get a hashed placeholder key so they spread across tasks.
-
-    Plays and changes are decoded once; whole rows are shuffled once, by
-    (key, bucket), for the final window.
+    ``change_order`` starts with the time column (a timestamp like ``play_time``, or a
+    numeric position such as a shared arrival counter) and continues with tie-breakers
+    (for example partition, offset, record).  The result is the play's columns plus a
+    struct column ``change`` holding ``change_cols`` and ``changed_at`` (null when there is
+    none); ``how='inner'`` drops plays without one.  Plays with a null key never match.
     """
-    if len(play_order) != len(change_order):
-        raise ValueError("play_order and change_order must have the same length")
-    play_cols = plays.columns
-    tail = len(play_order) - 1
-
-    def order_struct(cols: Sequence[str]) -> Column:
-        return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(cols[1:])])
-
-    def bucket(df: DataFrame, t: str) -> Column:
-        is_time = isinstance(df.schema[t].dataType, (T.TimestampType, T.TimestampNTZType))
-        return F.floor((epoch_ms(t) if is_time else F.col(t)) / F.lit(bucket_ms))
-
-    ch = changes.where(F.col(change_key).isNotNull()).select(
-        F.struct(F.lit(False).alias("none"), F.col(change_key).cast("string").alias("v")).alias("_k"),
-        bucket(changes, change_order[0]).alias("_b"),
-        F.col(change_order[0]).alias("_t"),
-        F.lit(0).alias("_kind"),
-        order_struct(change_order).alias("_o"),
-        F.struct(*[F.col(c) for c in change_cols], F.col(change_order[0]).alias("changed_at")).alias("change"),
-    )
-    placeholder = F.xxhash64(*[F.col(c) for c in play_order]).cast("string")
-    pl = plays.select(
-        F.struct(
-            F.col(play_key).isNull().alias("none"),
-            F.coalesce(F.col(play_key).cast("string"), placeholder).alias("v"),
-        ).alias("_k"),
-        bucket(plays, play_order[0]).alias("_b"),
-        F.col(play_order[0]).alias("_t"),
-        F.lit(1).alias("_kind"),
-        order_struct(play_order).alias("_o"),
-        F.struct(*[F.col(c) for c in play_cols]).alias("_p"),
-    )
-    change_type = ch.schema["change"].dataType
-    if tail and ch.schema["_o"].dataType != pl.schema["_o"].dataType:
-        pl = pl.withColumn("_o", F.col("_o").cast(ch.schema["_o"].dataType))
-    rows = ch.withColumn("_p", F.lit(None).cast(pl.schema["_p"].dataType)).unionByName(
-        pl.withColumn("change", F.lit(None).cast(change_type))
-    )
-    if save_rows:
-        rows = saved(rows)
-
-    # One summary row per (key, bucket) -- its play count and latest change --
-    # then, per key, the latest change of an earlier bucket.  ``rows`` is read
-    # by the summaries and the final window; unless the caller finds re-reading
-    # cheaper, it is saved so the inputs are decoded once.  The summaries aggregate map-side, so only the
-    # final window shuffles whole rows.  Plays are only counted (a hash
-    # aggregate); the struct-valued max_by, which Spark runs as a sort-based
-    # aggregate, sees the change rows alone.
-    plays_per_bucket = (
-        rows.where((F.col("_kind") == 1) & ~F.col("_k.none")).groupBy("_k", "_b").agg(F.count(F.lit(1)).alias("_plays"))
-    )
-    last_change = (
-        rows.where(F.col("_kind") == 0)
-        .groupBy("_k", "_b")
-        .agg(F.max_by("change", F.struct("_t", "_o")).alias("_last"))
-    )
-    summary = plays_per_bucket.join(last_change, ["_k", "_b"], "full").fillna(0, subset=["_plays"])
-    w_carry = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        summary.withColumn("_carried", F.last("_last", ignorenulls=True).over(w_carry))
-        .where((F.col("_plays") > 0) & F.col("_carried").isNotNull())
-        .select("_k", "_b", "_carried")
-    )
-
-    # Within (key, bucket): changes and plays by time, a change first on ties.
-    w = (
-        Window.partitionBy("_k", "_b")
-        .orderBy("_t", "_kind", "_o")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    time = change_order[0]
+
+    def slice_of(df: DataFrame, name: str) -> Column:
+        is_time = isinstance(df.schema[name].dataType, (T.TimestampType, T.TimestampNTZType))
+        return F.floor((epoch_ms(name) if is_time else F.col(name)) / F.lit(slice_ms))
+
+    following = Window.partitionBy("_key").orderBy(*change_order)
+    valid = saved(
+        changes.where(F.col(change_key).isNotNull() & F.col(time).isNotNull())
+        .withColumn("_key", F.col(change_key).cast("string"))
+        .withColumn("_until", F.lead(time).over(following))
+        .where(F.col("_until").isNull() | (F.col("_until") > F.col(time)))  # of changes at one time the last holds
+        .select("_key", F.col(time).alias("_from"), "_until",
+                F.struct(*change_cols, F.col(time).alias("changed_at")).alias("change"))
     )
-    joined = (
-        rows.join(carry, ["_k", "_b"], "left")
-        .withColumn("_seen", F.coalesce(F.last("change", ignorenulls=True).over(w), F.col("_carried")))
-        .where(F.col("_kind") == 1)
-        .select("_p.*", F.col("_seen").alias("change"))
+    last = valid.agg(F.max(slice_of(valid, "_from"))).first()[0] or 0  # plays after all changes share this slice
+    sliced = valid.withColumn("_slice", F.explode(F.sequence(slice_of(valid, "_from"), F.coalesce(slice_of(valid, "_until"), F.lit(last)))))
+
+    spread = F.when(F.col(play_key).isNull(), -1 - F.pmod(F.xxhash64(play_time), F.lit(1000))).otherwise(F.least(slice_of(plays, play_time), F.lit(last)))
+    asked = plays.withColumn("_slice", spread).alias("p")
+    known = (
+        (F.col(f"p.{play_key}").cast("string") == F.col("c._key")) & (F.col("p._slice") == F.col("c._slice"))
+        & (F.col(f"p.{play_time}") >= F.col("c._from")) & (F.col("c._until").isNull() | (F.col(f"p.{play_time}") < F.col("c._until")))
     )
-    if how == "inner":
-        return joined.where(F.col("change").isNotNull())
-    return joined
+    return asked.join(sliced.alias("c"), known, how).select(*[F.col(f"p.{c}") for c in plays.columns], "c.change")

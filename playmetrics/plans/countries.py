@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.columns import HOUR_MS, SECOND_MS, customer_number, utc_day
 from playmetrics.operators.counts import count_by, count_by_window, rank_within
-from playmetrics.operators.enrich import DEFAULT_BUCKET_MS, enrich_as_of, enrich_static
+from playmetrics.operators.enrich import SLICE_MS, enrich_as_of, enrich_static
 from playmetrics.operators.scans import running_count
 from playmetrics.schemas import UNKNOWN
 from playmetrics.session import saved
@@ -165,26 +165,23 @@ def enrich_static_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- change-stream rule
 
 
-def _temporal(plays: DataFrame, changes: DataFrame, how: str, bucket_ms: int, save_rows: bool = True) -> DataFrame:
-    return enrich_as_of(
-        plays, changes, "customerId", "id", ORDER, ORDER, ["id", "name", "country"], how=how, bucket_ms=bucket_ms,
-        save_rows=save_rows,
-    )
+def _temporal(plays: DataFrame, changes: DataFrame, how: str, slice_ms: int) -> DataFrame:
+    return enrich_as_of(plays, changes, "customerId", "id", "ts", ORDER, ["id", "name", "country"], how=how, slice_ms=slice_ms)
 
 
-def temporal_plays(spark: SparkSession, tables_dir: str, how: str = "left", bucket_ms: int = DEFAULT_BUCKET_MS,
+def temporal_plays(spark: SparkSession, tables_dir: str, how: str = "left", slice_ms: int = SLICE_MS,
                    columns: tuple[str, ...] = ()) -> DataFrame:
     """Avro plays, each with ``change`` = the customer change known at its time, and the play ``columns`` asked for."""
     plays = avro_plays(spark, tables_dir).select("customerId", *ORDER, *columns)
     changes = avro_customer_changes(spark, tables_dir)
-    return _temporal(plays, changes, how, bucket_ms).withColumn(
+    return _temporal(plays, changes, how, slice_ms).withColumn(
         "country", F.coalesce(F.col("change.country"), F.lit(UNKNOWN))
     )
 
 
-def enrich_temporal_left(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def enrich_temporal_left(spark: SparkSession, tables_dir: str, slice_ms: int = SLICE_MS) -> DataFrame:
     """Every Avro play with the customer known at its time; unknown on a miss."""
-    e = temporal_plays(spark, tables_dir, "left", bucket_ms, ("title", "artist"))
+    e = temporal_plays(spark, tables_dir, "left", slice_ms, ("title", "artist"))
     return e.select(
         "partition",
         "offset",
@@ -197,58 +194,80 @@ def enrich_temporal_left(spark: SparkSession, tables_dir: str, bucket_ms: int =
     )
 
 
-def enrich_temporal_inner(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def enrich_temporal_inner(spark: SparkSession, tables_dir: str, slice_ms: int = SLICE_MS) -> DataFrame:
     """As the left form, but plays with no customer known at their time are dropped."""
-    e = temporal_plays(spark, tables_dir, "inner", bucket_ms, ("title", "artist"))
+    e = temporal_plays(spark, tables_dir, "inner", slice_ms, ("title", "artist"))
     return e.select(
         "partition", "offset", "record", F.col("change.id").alias("customerId"), "country", "title", "artist",
         F.col("change.name").alias("customerName"),
     )
 
 
-def country_counts_latest_customer(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def country_counts_latest_customer(spark: SparkSession, tables_dir: str, slice_ms: int = SLICE_MS) -> DataFrame:
     """Plays per country, each play attributed to the customer known at its time."""
-    return count_by(temporal_plays(spark, tables_dir, "left", bucket_ms), ["country"])
+    return count_by(temporal_plays(spark, tables_dir, "left", slice_ms), ["country"])
 
 
-def country_counts_known_customers(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def country_counts_known_customers(spark: SparkSession, tables_dir: str, slice_ms: int = SLICE_MS) -> DataFrame:
     """As above, but plays whose customer is not yet known are dropped for good."""
-    return count_by(temporal_plays(spark, tables_dir, "inner", bucket_ms), ["country"])
+    return count_by(temporal_plays(spark, tables_dir, "inner", slice_ms), ["country"])
 
 
-def country_title_counts_latest_customer(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def country_title_counts_latest_customer(spark: SparkSession, tables_dir: str, slice_ms: int = SLICE_MS) -> DataFrame:
     """Song popularity within each country under the change-stream rule."""
-    return count_by(temporal_plays(spark, tables_dir, "left", bucket_ms, ("title",)), ["country", "title"])
+    return count_by(temporal_plays(spark, tables_dir, "left", slice_ms, ("title",)), ["country", "title"])
 
 
 def title_window_counts_by_country(
-    spark: SparkSession, tables_dir: str, size_ms: int = HOUR_MS, bucket_ms: int = DEFAULT_BUCKET_MS
+    spark: SparkSession, tables_dir: str, size_ms: int = HOUR_MS, slice_ms: int = SLICE_MS
 ) -> DataFrame:
     """Plays per country, title and event-time window (change-stream rule, no lateness drop)."""
-    e = temporal_plays(spark, tables_dir, "left", bucket_ms, ("title",))
+    e = temporal_plays(spark, tables_dir, "left", slice_ms, ("title",))
     return count_by_window(e, ["country", "title"], size_ms).select("country", "title", "window_start", "window_end", "plays")
 
 
 def country_counts_changelog(
-    spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS, scan_bucket_ms: int = SECOND_MS
+    spark: SparkSession, tables_dir: str, slice_ms: int = SLICE_MS, scan_bucket_ms: int = SECOND_MS
 ) -> DataFrame:
     """One update per play: the running count of its country, plays ordered by
     (ts, partition, offset, record).  Countries are scanned per second
     and the seconds' counts prefix-summed, so a big country is not one task."""
-    e = temporal_plays(spark, tables_dir, "left", bucket_ms).select(*ORDER, "country")
+    e = temporal_plays(spark, tables_dir, "left", slice_ms).select(*ORDER, "country")
     bucket = F.floor(F.unix_millis("ts") / F.lit(scan_bucket_ms))
     return running_count(e, ["country"], ORDER, bucket, "plays", save_input=True).select(
         "partition", "offset", "record", "country", "plays"
     )
 
 
-def country_counts_reconcile(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def unknown_play_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays counted as unknown whose customer became known only later, with the customer
+    as first described.
+
+    A play is one of these exactly if its customer's first change came after it, so the
+    changes are cut down to one row per customer before the plays are joined.
+    """
+    first = avro_customer_changes(spark, tables_dir).groupBy("id").agg(F.min_by(
+        F.struct("country", F.col("name").alias("customerName"), F.col("ts").alias("known_at")), F.struct(*ORDER)).alias("first"))
+    plays = avro_plays(spark, tables_dir).select("partition", "offset", "record", "customerId", "title", "artist", "ts")
+    later = (F.col("customerId") == F.col("id")) & (F.col("ts") < F.col("first.known_at"))
+    return plays.join(first, later).drop("ts", "id").select("*", "first.*").drop("first")
+
+
+def country_counts_corrected(spark: SparkSession, tables_dir: str, slice_ms: int = SLICE_MS) -> DataFrame:
+    """Plays per country, with plays of customers who became known later moved out of unknown."""
+    counts = country_counts_latest_customer(spark, tables_dir, slice_ms)
+    moved = count_by(unknown_play_corrections(spark, tables_dir), ["country"]).transform(saved)
+    left = moved.agg(F.lit(UNKNOWN).alias("country"), (-F.coalesce(F.sum("plays"), F.lit(0))).alias("plays"))
+    return counts.unionByName(moved).unionByName(left).groupBy("country").agg(F.sum("plays").alias("plays")).where("plays > 0")
+
+
+def country_counts_reconcile(spark: SparkSession, tables_dir: str, slice_ms: int = SLICE_MS) -> DataFrame:
     """Per country, the snapshot-rule and change-stream-rule counts of the same JSON plays."""
     plays = saved(json_plays(spark, tables_dir).withColumn("record", F.lit(0)).select("customerId", *ORDER))
     static = _snapshot_counts(spark, tables_dir, [], plays=plays).groupBy("country").agg(F.sum("_n").alias("static_plays"))
     changes = avro_customer_changes(spark, tables_dir)
     temporal = (
-        _temporal(plays, changes, "left", bucket_ms, save_rows=False)
+        _temporal(plays, changes, "left", slice_ms)
         .withColumn("country", F.coalesce(F.col("change.country"), F.lit(UNKNOWN)))
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("temporal_plays"))
@@ -261,7 +280,7 @@ def country_counts_reconcile(spark: SparkSession, tables_dir: str, bucket_ms: in
     ).withColumn("diff", F.col("static_plays") - F.col("temporal_plays"))
 
 
-def enrichment_match_rates(spark: SparkSession, tables_dir: str, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def enrichment_match_rates(spark: SparkSession, tables_dir: str, slice_ms: int = SLICE_MS) -> DataFrame:
     """Per UTC day and rule, how many plays find their customer.
 
     rule 'snapshot': JSON plays whose numeric id has a snapshot row (counted
@@ -279,7 +298,7 @@ def enrichment_match_rates(spark: SparkSession, tables_dir: str, bucket_ms: int
         .withColumn("rule", F.lit("snapshot"))
     )
     temporal = (
-        temporal_plays(spark, tables_dir, "left", bucket_ms)
+        temporal_plays(spark, tables_dir, "left", slice_ms)
         .groupBy(utc_day("ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("plays"), F.count("change").alias("matched"))
         .withColumn("rule", F.lit("change_stream"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmetrics.functions.columns import HOUR_MS, MINUTE_MS, epoch_ms, ms_to_ts, window_start_ms
+from playmetrics.functions.columns import HOUR_MS, MINUTE_MS, epoch_ms, ms_to_ts, utc_day, window_start_ms
 from playmetrics.operators.counts import (
     count_by_window,
     grace_ms_for,
@@ -24,6 +24,7 @@ from playmetrics.operators.counts import (
     with_window_key,
 )
 from playmetrics.operators.dedup import drop_retries
+from playmetrics.session import saved
 from playmetrics.sources.avro_topics import avro_plays, decode_messages, decoded_rows
 from playmetrics.sources.json_plays import JSON_PLAYS_CTE, json_plays
 from playmetrics.sources.tables import read_table
@@ -59,6 +60,24 @@ def title_window_counts(spark: SparkSession, tables_dir: str, size_ms: int = MIN
     return with_window_key(counts, "title", size_ms).select("title", "window_start", "window_end", "key", "plays")
 
 
+def title_window_counts_stream(spark: SparkSession, tables_dir: str, size_ms: int = MINUTE_MS, grace_ms: int | None = None) -> DataFrame:
+    """Plays per title per window as a live stream counts them, with one watermark for all partitions.
+
+    Plays arrive in one trigger per UTC day of their partition's stream time.  A trigger's
+    watermark is the greatest record time of all earlier triggers less the grace, and plays
+    whose window ended by then are dropped.
+    """
+    grace = grace_ms_for(size_ms) if grace_ms is None else grace_ms
+    timed = with_stream_time(avro_plays(spark, tables_dir).select("topic", "partition", "offset", "record", "title", "ts"))
+    plays = with_window(timed, size_ms).withColumn("trigger", utc_day("stream_time")).transform(saved)
+    earlier = Window.orderBy("trigger").rowsBetween(Window.unboundedPreceding, -1)  # over one row per day
+    marks = plays.groupBy("trigger").agg(F.max(epoch_ms("ts")).alias("latest")).select(
+        "trigger", (F.max("latest").over(earlier) - F.lit(grace)).alias("watermark"))
+    kept = plays.join(marks, "trigger").where(F.col("watermark").isNull() | (F.col("_wstart_ms") + F.lit(size_ms) > F.col("watermark")))
+    counts = count_by_window(kept, ["title"], size_ms)
+    return with_window_key(counts, "title", size_ms).select("title", "window_start", "window_end", "key", "plays")
+
+
 def late_plays(spark: SparkSession, tables_dir: str, size_ms: int = MINUTE_MS, grace_ms: int | None = None) -> DataFrame:
     """The plays ``title_window_counts`` drops as too late, with their stream time."""
     late = windowed_plays(spark, tables_dir, size_ms, grace_ms).where(~F.col("accepted"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,7 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in files.listStatus(target)] if files.exists(target) else []
 
 
-def write_once(df: DataFrame, path: str) -> bool:
+def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
     """Write ``df`` as the parquet folder ``path``, unless that exists; True if written.
 
     The files go to a new folder beside it, which readers skip, and get their final name
@@ -37,7 +38,7 @@ def write_once(df: DataFrame, path: str) -> bool:
     parent, _, name = path.rstrip("/").rpartition("/")
     files, attempt = _files(spark, f"{parent}/_attempts/{name}-{uuid.uuid4().hex}")
     try:
-        df.write.parquet(attempt.toString())
+        df.write.partitionBy(*partition_by).parquet(attempt.toString())
         if exists(spark, path) or not files.rename(attempt, _files(spark, path)[1]):
             raise FileExistsError(f"{path} was written by another job meanwhile")
     except BaseException:

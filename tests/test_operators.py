@@ -86,7 +86,7 @@ def test_as_of_matches_brute_force(spark, plays, changes, bucket):
     cdf = spark.createDataFrame(c or [(0, "zz", -1, "x")], "cid int, id string, t long, country string")
     if not c:
         cdf = cdf.where("false")
-    got = enrich_as_of(pdf, cdf, "customerId", "id", ["t", "pid"], ["t", "cid"], ["country"], bucket_ms=bucket)
+    got = enrich_as_of(pdf, cdf, "customerId", "id", "t", ["t", "cid"], ["country"], slice_ms=bucket)
     res = {r["pid"]: (r["change"]["country"] if r["change"] else None) for r in got.collect()}
     assert res == brute_as_of(p, c)
 
@@ -103,10 +103,10 @@ def test_country_examples_follow_arrival_order(spark):
         cdf = spark.createDataFrame(changes or [(0, "x", "x", "x")], "pos long, id string, country string, name string")
         if not changes:
             cdf = cdf.where("false")
-        e = enrich_as_of(pdf, cdf, "customerId", "id", ["pos"], ["pos"], ["country", "name"])
+        e = enrich_as_of(pdf, cdf, "customerId", "id", "pos", ["pos"], ["country", "name"])
         left = [(r["change"]["country"] if r["change"] else "unknown") for r in e.collect()]
         assert left == [want or "unknown"], name
-        inner = enrich_as_of(pdf, cdf, "customerId", "id", ["pos"], ["pos"], ["country", "name"], how="inner")
+        inner = enrich_as_of(pdf, cdf, "customerId", "id", "pos", ["pos"], ["country", "name"], how="inner")
         assert inner.count() == (1 if want else 0), name
 
 

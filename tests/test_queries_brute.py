@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmetrics.functions.avro_codec import CUSTOMER, PLAYED
-from playmetrics.plans import approx, count_topics, countries, customers, ingest, listening, operations, publish, tokens, windows
+from playmetrics.plans import approx, count_topics, countries, customers, history, ingest, listening, operations, publish, tokens, windows
 from playmetrics.schemas import ENVELOPE
 from tests import brute as B
 
@@ -184,8 +184,8 @@ def test_enrich_temporal_inner(spark, tables):
 
 def test_enrich_temporal_small_buckets(spark, tables):
     """The result does not depend on the bucket size of the as-of join."""
-    a = collect(countries.enrich_temporal_left(spark, tables, bucket_ms=60_000))
-    b = collect(countries.enrich_temporal_left(spark, tables, bucket_ms=7 * 86_400_000))
+    a = collect(countries.enrich_temporal_left(spark, tables, slice_ms=3 * 3_600_000))
+    b = collect(countries.enrich_temporal_left(spark, tables, slice_ms=30 * 86_400_000))
     assert a == b
 
 
@@ -677,3 +677,83 @@ def test_country_counts_snapshot_json(spark, tables):
         text = (p["customerId"] or "").strip(" ")
         want.update(known.get(int(text) if re.fullmatch("[+-]?[0-9]+", text) else None) or ["unknown"])
     check(countries.country_counts_snapshot_json(spark, tables), want.items())
+
+
+# ------------------------------------------------------------ play history
+
+
+def corrections(d: str) -> list[tuple]:
+    first = {}
+    for c in sorted(B.avro_changes(d), key=lambda c: (c["ts"], c["partition"], c["offset"], c["record"])):
+        first.setdefault(c["id"], c)
+    plays = [(p, first[p["customerId"]]) for p in B.avro_plays(d) if p["customerId"] in first]
+    return [(p["partition"], p["offset"], p["record"], p["customerId"], p["title"], p["artist"], c["country"], c["name"], c["ts"])
+            for p, c in plays if c["ts"] > p["ts"]]
+
+
+def test_unknown_play_corrections(spark, tables):
+    want = corrections(tables)
+    assert want
+    check(countries.unknown_play_corrections(spark, tables), want)
+
+
+def test_country_counts_corrected(spark, tables):
+    want = Counter(c["country"] if c else "unknown" for _, c in B.temporal(B.avro_plays(tables), B.avro_changes(tables)))
+    for row in corrections(tables):
+        want[row[6]] += 1
+        want["unknown"] -= 1
+    check(countries.country_counts_corrected(spark, tables), (+want).items())
+
+
+def test_title_window_counts_stream(spark, tables):
+    plays = B.avro_plays(tables)
+    triggers, want, watermark = defaultdict(list), Counter(), -math.inf
+    for p, time in zip(plays, B.stream_times(plays)):
+        triggers[time.date()].append(p)
+    for day in sorted(triggers):
+        for p in triggers[day]:
+            start = B.ms(p["ts"]) // 60_000 * 60_000
+            want[p["title"], start] += start + 60_000 > watermark
+        watermark = max(watermark, *(B.ms(p["ts"]) - 86_340_000 for p in triggers[day]))
+    check(windows.title_window_counts_stream(spark, tables),
+          [(t, B.ts_of(w), B.ts_of(w + 60_000), f"{t}#{w}_{w + 60_000}", n) for (t, w), n in (+want).items()])
+
+
+def test_play_history(spark, tables):
+    sent = {}
+    for name in ("json", "avro"):
+        messages = B.rows(tables, f"play_{name}_messages")
+        again = {(r[0], r[1], r[2]) for r in B.retries(messages)}
+        sent[name] = {(m["topic"], m["partition"], m["offset"]): m for m in messages} | dict.fromkeys(again)
+    plays = [p for p in B.avro_plays(tables) if sent["avro"][p["topic"], p["partition"], p["offset"]]]
+    for m in filter(None, sent["json"].values()):
+        try:
+            is_object = isinstance(json.loads(m["value"] or b""), dict)
+        except ValueError:
+            continue
+        if is_object:
+            plays.append(B.parse_json_play(m["value"]) | {k: m[k] for k in ("topic", "partition", "offset")} | {"record": 0, "ts": m["timestamp"]})
+    want = [(p["topic"], p["partition"], p["offset"], p["record"], p["ts"], p["ts"].date(), *[p[f] for f in B.FIELDS], c["country"] if c else "unknown")
+            for p, c in B.temporal(plays, B.avro_changes(tables))]
+    check(history.play_history(spark, tables), want)
+
+
+def test_history_table_is_the_same_after_a_rerun(spark, tmp_path):
+    """Made-up plays on two days; later one more day and a late play of the second."""
+    def topics(folder: str, plays: list[tuple[int, int, str]]) -> str:
+        play = [(None, PLAYED.encode([(i, "c1", t, "a", "b")]), "plays.avro", 0, i, datetime(2025, 3, d, 12)) for i, d, t in plays]
+        change = [(None, CUSTOMER.encode([("Ann", "c1", "Spain")]), "customers.avro", 0, 0, datetime(2025, 3, 2))]
+        for name, rows in {"play_avro": play, "customer_avro": change, "play_json": []}.items():
+            spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{tmp_path}/{folder}/{name}_messages.parquet")
+        return f"{tmp_path}/{folder}"
+
+    first, table = topics("first", [(0, 1, "x"), (1, 2, "y"), (2, 2, "y")]), f"{tmp_path}/history"
+    assert history.write_play_history(spark, first, table) == ["2025-03-01", "2025-03-02"]
+    once = collect(history.read_history(spark, table))
+    assert history.write_play_history(spark, first, table) == []
+    assert collect(history.read_history(spark, table)) == once and once.total() == 3
+    second = topics("second", [(0, 1, "x"), (1, 2, "y"), (2, 2, "y"), (3, 3, "z"), (4, 2, "late")])
+    assert history.write_play_history(spark, second, table) == ["2025-03-02", "2025-03-03"]
+    found = history.read_history(spark, table)
+    assert found.where("day = '2025-03-02'").count() == 3 and found.count() == 5
+    assert {r["country"] for r in found.where("day > '2025-03-01'").collect()} == {"Spain"}

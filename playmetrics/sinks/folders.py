@@ -25,6 +25,13 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in files.listStatus(target)] if files.exists(target) else []
 
 
+def ensure(spark: SparkSession, path: str) -> str:
+    """Make the folder unless it exists, for a stream that starts before its first input."""
+    files, target = _files(spark, path)
+    files.mkdirs(target)
+    return path
+
+
 def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
     """Write ``df`` as the parquet folder ``path``, unless that exists; True if written.
 

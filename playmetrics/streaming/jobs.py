@@ -26,11 +26,12 @@ from __future__ import annotations
 
 import bisect
 import json
+import logging
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +46,8 @@ from playmetrics.sinks.folders import exists, names, write_once
 from playmetrics.sources.avro_topics import decode_messages, decoded_rows, rejected_rows
 from playmetrics.sources.json_plays import parse_plays
 
+Tap = Callable[[str, int, list[Row]], None]
+
 # ------------------------------------------------------------------ sinks
 
 
@@ -76,6 +79,28 @@ def kafka_batch_sink(bootstrap_servers: str, topic: str, transform: Callable[[Da
     return write
 
 
+class TapSink:
+    """Another sink's ``foreachBatch`` function that also shows what it wrote.
+
+    ``tap`` gets the folder of the batch, its number of rows and up to ``rows`` of them, read
+    back from what was written: nothing is computed twice, and results can't change.  A tap
+    that fails is logged and stops nothing.
+    """
+
+    def __init__(self, sink: FolderSink, tap: Tap, rows: int = 10):
+        self.sink, self.outputs, self.tap, self.rows = sink, sink.outputs, tap, rows
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.sink(batch, batch_id)
+        for path in self.outputs:
+            folder = f"{path}/batch={batch_id}"
+            try:
+                written = batch.sparkSession.read.parquet(folder)
+                self.tap(folder, written.count(), written.take(self.rows))
+            except Exception:
+                logging.getLogger(__name__).exception("tap on %s", folder)
+
+
 def start(
     df: DataFrame,
     name: str,
@@ -83,6 +108,7 @@ def start(
     sink,
     checkpoint: str | None = None,
     trigger: dict | None = None,
+    tap: Tap | None = None,
 ) -> StreamingQuery:
     """Start a query with its own checkpoint (default ``{spark.checkpoint.dir}/{name}``).
 
@@ -90,6 +116,7 @@ def start(
     ``{"availableNow": True}`` to drain the input and stop, or
     ``{"processingTime": "10 seconds"}`` to run until stopped.  A query without progress
     would take the batch folders of another one for its own, so it can't start on them.
+    ``tap`` is shown a few rows of every batch a folder sink has written (``TapSink``).
     """
     spark = df.sparkSession
     cp = checkpoint or f"{checkpoint_root(spark)}/{name}"
@@ -97,6 +124,7 @@ def start(
         for path in getattr(sink, "outputs", ()):
             if any(n.startswith("batch=") for n in names(spark, path)):
                 raise FileExistsError(f"{path} holds the output of another query; a new checkpoint needs a new folder")
+    sink = TapSink(sink, tap) if tap else sink
     w = df.writeStream.queryName(name).outputMode(output_mode).option("checkpointLocation", cp).foreachBatch(sink)
     if trigger:
         w = w.trigger(**trigger)

@@ -146,33 +146,88 @@ def _reader(t):
     if t == "string":
         return _read_string
     if isinstance(t, dict) and t.get("type") == "array":
-        item = _reader(t.get("items"))
-
-        def read_array(buf, pos):
-            out = []
-            while True:
-                n, pos = _read_long(buf, pos)
-                if n == 0:
-                    return out, pos
-                if n < 0:
-                    n = -n
-                    _, pos = _read_long(buf, pos)  # block size in bytes, not needed
-                for _ in range(n):
-                    v, pos = item(buf, pos)
-                    out.append(v)
-
-        return read_array
+        return _array_reader(_reader(t.get("items")))
     if isinstance(t, list):
-        branches = [_reader(b) for b in t]
+        return _union_reader([_reader(b) for b in t])
+    raise AvroDecodeError(f"unsupported type {_type_name(t)}")
 
-        def read_union(buf, pos):
-            i, pos = _read_long(buf, pos)
-            if not 0 <= i < len(branches):
-                raise AvroDecodeError("union branch out of range")
-            return branches[i](buf, pos)
 
-        return read_union
-    raise AvroDecodeError(f"unsupported type {_type_name(t)}")
+def _array_reader(item):
+    def read_array(buf, pos):
+        out = []
+        while True:
+            n, pos = _read_long(buf, pos)
+            if n == 0:
+                return out, pos
+            if n < 0:
+                n = -n
+                _, pos = _read_long(buf, pos)  # block size in bytes, not needed
+            for _ in range(n):
+                v, pos = item(buf, pos)
+                out.append(v)
+
+    return read_array
+
+
+def _union_reader(branches):
+    def read_union(buf, pos):
+        i, pos = _read_long(buf, pos)
+        if not 0 <= i < len(branches):
+            raise AvroDecodeError("union branch out of range")
+        return branches[i](buf, pos)
+
+    return read_union
+
+
+# Types whose values can be read as another one, and how.
+WIDENED = {
+    ("int", "long"): int, ("int", "float"): float, ("long", "float"): float, ("int", "double"): float, ("long", "double"): float,
+    ("float", "double"): float, ("string", "bytes"): str.encode, ("bytes", "string"): bytes.decode,
+}
+
+
+def _resolved(written, wanted):
+    """Like ``_reader`` of the ``written`` type, giving values of the ``wanted`` one.
+
+    Which branch of a union a value has shows only when it is read, so a null is refused
+    there if the reader wants none.
+    """
+    written, wanted = _plain_type(written), _plain_type(wanted)
+    if written == wanted:
+        return _reader(written)
+    if isinstance(written, list):
+        return _union_reader([_resolved_or_refused(b, wanted) for b in written])
+    if isinstance(wanted, list):
+        fitting = [b for b in wanted if b == written] or [b for b in wanted if (_type_name(written), _type_name(b)) in WIDENED]
+        if fitting:
+            return _resolved(written, fitting[0])
+    if isinstance(written, dict) and isinstance(wanted, dict) and written.get("type") == wanted.get("type") == "array":
+        return _array_reader(_resolved(written.get("items"), wanted.get("items")))
+    convert = WIDENED.get((written, wanted)) if isinstance(written, str) and isinstance(wanted, str) else None
+    if convert is None:
+        raise AvroDecodeError(f"{_type_name(written)} can't be read as {_type_name(wanted)}")
+    read = _reader(written)
+
+    def read_widened(buf, pos):
+        value, pos = read(buf, pos)
+        try:
+            return convert(value), pos
+        except UnicodeDecodeError as exc:
+            raise AvroDecodeError("invalid utf-8") from exc
+
+    return read_widened
+
+
+def _resolved_or_refused(written, wanted):
+    try:
+        return _resolved(written, wanted)
+    except AvroDecodeError as exc:
+        reason = str(exc)
+
+        def refuse(buf, pos):
+            raise AvroDecodeError(reason)
+
+        return refuse
 
 
 def _writer(t):
@@ -222,20 +277,24 @@ def _writer(t):
 class RecordCodec:
     """Reads and writes containers of one expected record type.
 
-    ``fields`` is the reader's view: ``[(name, avro_type), ...]``.  A writer
-    schema must be a record of the same name that has all these fields with
-    these types.  Its fields may stand in any order, carry extra properties and
-    be accompanied by others, which are skipped.
+    ``fields`` is the reader's view: ``[(name, avro_type), ...]``.  A message is read by the
+    schema in its header, a record of the same name.  Fields are matched by name, or by one
+    of their ``aliases``, never by place; others are skipped.  A field may be nullable for
+    the writer or have a narrower type there, and one that the writer lacks takes its value
+    from ``defaults``.
     """
 
-    def __init__(self, name: str, fields: list[tuple[str, object]], namespace: str | None = None):
+    def __init__(self, name: str, fields: list[tuple[str, object]], namespace: str | None = None,
+                 aliases: dict[str, list[str]] | None = None, defaults: dict[str, object] | None = None):
         self.name = name
         self.fields = fields
+        self.aliases, self.defaults = aliases or {}, defaults or {}
         self.field_names = [f for f, _ in fields]
         schema = {"type": "record", "name": name}
         if namespace:
             schema["namespace"] = namespace
-        schema["fields"] = [{"name": f, "type": t} for f, t in fields]
+        schema["fields"] = [{"name": f, "type": t} | {k: v[f] for k, v in (("aliases", self.aliases), ("default", self.defaults)) if f in v}
+                            for f, t in fields]
         self.schema_text = json.dumps(schema, separators=(",", ":"))
         self._writers = [_writer(t) for _, t in fields]
         self._sync = hashlib.md5(self.schema_text.encode("utf-8")).digest()
@@ -262,11 +321,19 @@ class RecordCodec:
         if not isinstance(wfields, list) or not all(isinstance(f, dict) and isinstance(f.get("name"), str) for f in wfields):
             raise AvroDecodeError("writer schema has no readable fields")
         places = {f["name"]: i for i, f in enumerate(wfields)}
+        readers, order, constants = [None] * len(wfields), [], []
         for name, kind in self.fields:
-            if name not in places or _plain_type(wfields[places[name]].get("type")) != _plain_type(kind):
-                raise AvroDecodeError(f"writer schema lacks the field {name!r} of type {_type_name(kind)}")
-        order = [places[name] for name in self.field_names]
-        readers = [_reader(f.get("type")) for f in wfields], None if order == list(range(len(wfields))) else order
+            place = next((places[n] for n in [name, *self.aliases.get(name, [])] if n in places), None)
+            if place is not None:
+                readers[place] = _resolved(wfields[place].get("type"), kind)
+                order.append(place)
+            elif name in self.defaults:
+                order.append(len(wfields) + len(constants))
+                constants.append(self.defaults[name])
+            else:
+                raise AvroDecodeError(f"writer schema lacks the field {name!r}")
+        readers = [r or _reader(f.get("type")) for r, f in zip(readers, wfields)]
+        readers = readers, None if order == list(range(len(wfields))) else order, constants
         if len(self._readers) < 64:
             self._readers[schema_raw] = readers
         return readers
@@ -295,7 +362,7 @@ class RecordCodec:
             if len(self._known_headers) < 8:
                 self._known_headers[buf[: pos - SYNC_SIZE]] = readers
         rows = []
-        readers, order = readers
+        readers, order, constants = readers
         end = len(buf)
         while pos < end:
             count, pos = _read_long(buf, pos)
@@ -310,6 +377,7 @@ class RecordCodec:
                 for r in readers:
                     v, pos = r(buf, pos)
                     vals.append(v)
+                vals += constants
                 rows.append(tuple(vals) if order is None else tuple(vals[i] for i in order))
             if pos != block_end:
                 raise AvroDecodeError("block size mismatch")
@@ -387,6 +455,13 @@ PLAYED = RecordCodec(
     [("sequence", "int"), ("customerId", "string"), ("title", "string"), ("artist", "string"), ("album", "string")],
     namespace="media.events",
 )
+# Plays as producers of any time wrote them: the artist was once called performer, and older
+# ones knew no album.
+PLAYED_BY_ANY = RecordCodec(
+    "Played",
+    [("sequence", "long"), *[(f, ["null", "string"]) for f in ("customerId", "title", "artist", "album")]],
+    namespace="media.events", aliases={"artist": ["performer"]}, defaults={"album": None},
+)
 CUSTOMER = RecordCodec(
     "Customer", [("name", "string"), ("id", "string"), ("country", "string")], namespace="media.events"
 )

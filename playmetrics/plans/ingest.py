@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmetrics.sources.avro_topics import decoded_rows, read_decoded
+from playmetrics.sources.avro_topics import decode_messages, decoded_rows, read_decoded
 from playmetrics.sources.json_plays import json_plays
 from playmetrics.sources.tables import read_table
 
@@ -24,6 +24,12 @@ def avro_play_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.select("partition", "offset", "record", "sequence", "customerId", "title", "artist", "album", "ts")
 
 
+def avro_mixed_schema_ingest(messages: DataFrame) -> DataFrame:
+    """Plays of a topic whose producers changed their schema over time, in one typed table."""
+    d = decoded_rows(decode_messages(messages, "PlayedByAny"))
+    return d.select("partition", "offset", "record", "sequence", "customerId", "title", "artist", "album", "ts")
+
+
 def avro_customer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decodable customer change, strings kept exactly as written."""
     d = decoded_rows(read_decoded(spark, tables_dir, "customer_avro_messages"))

@@ -48,6 +48,34 @@ def avro_values(df: DataFrame, record: str, fields: Sequence[str], passthrough:
     return src.mapInArrow(_encoder(record, list(fields)), out)
 
 
+def rewrite_avro(messages: DataFrame, record: str, codec: avro_codec.RecordCodec, sources: dict[str, str] | None = None,
+                 empty_as_null: Sequence[str] = ()) -> DataFrame:
+    """The messages of a topic with their records written under another schema.
+
+    ``sources`` names the old field where it differs from the new one; a new field without
+    an old one is null, and so is empty text in the fields ``empty_as_null``.  Values that
+    are null or can't be decoded stay as they are.
+    """
+    old = CODECS[record]
+    place = {name: i for i, name in enumerate(old.field_names)}
+    fields = [(place.get((sources or {}).get(f, f)), f in empty_as_null) for f in codec.field_names]
+
+    def rewritten(value: bytes | None) -> bytes | None:
+        try:
+            records = old.decode(value) if value is not None else None
+        except avro_codec.AvroDecodeError:
+            return value
+        return None if records is None else codec.encode(
+            [[None if i is None or (blank and r[i] == "") else r[i] for i, blank in fields] for r in records])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = pa.array([rewritten(v) for v in batch.column("value").to_pylist()], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("value"), "value", values)
+
+    return messages.mapInArrow(run, messages.schema)
+
+
 def count_record(key: Column, n: Column) -> list[Column]:
     """A count-topic record: key as UTF-8 bytes, count as 8 big-endian bytes."""
     return [key.cast("binary").alias("key"), long_to_be_bytes(n).alias("value")]

@@ -26,6 +26,7 @@ REASON_MALFORMED = "malformed"
 RECORDS = {
     "Played": (avro_codec.PLAYED, [("sequence", T.IntegerType()), ("customerId", T.StringType()),
                                    ("title", T.StringType()), ("artist", T.StringType()), ("album", T.StringType())]),
+    "PlayedByAny": (avro_codec.PLAYED_BY_ANY, [("sequence", T.LongType()), *[(f, T.StringType()) for f in ("customerId", "title", "artist", "album")]]),
     "Customer": (avro_codec.CUSTOMER, [("name", T.StringType()), ("id", T.StringType()), ("country", T.StringType())]),
     "Text": (avro_codec.TEXT, [("elem", T.ArrayType(T.StringType()))]),
 }

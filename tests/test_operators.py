@@ -210,6 +210,36 @@ def test_avro_of_other_writers():
             avro_codec.CUSTOMER.decode(container(schema, b"\x00\x00\x00"))
 
 
+def test_avro_of_changed_schemas():
+    """Made-up writers: nullable, narrower, renamed, missing and further fields are read by name."""
+    text = ["null", "string"]
+    writers = [
+        ([("sequence", "int"), ("customerId", "string"), ("title", "string"), ("artist", "string"), ("album", "string")], (7, "c", "t", "a", "b")),
+        ([("device", text), ("album", text), ("artist", text), ("title", text), ("customerId", text), ("sequence", "int")], ("tv", None, "a", "t", None, 7)),
+        ([("title", "bytes"), ("performer", text), ("customerId", "string"), ("sequence", "long")], ("é".encode(), "a", "c", 2**40)),
+    ]
+    found = [avro_codec.PLAYED_BY_ANY.decode(avro_codec.RecordCodec("Played", fields).encode([row])) for fields, row in writers]
+    assert found == [[(7, "c", "t", "a", "b")], [(7, None, "t", "a", None)], [(2**40, "c", "é", "a", None)]]
+    nullable = avro_codec.RecordCodec("Customer", [(f, text) for f in ("name", "id", "country")])
+    assert avro_codec.CUSTOMER.decode(nullable.encode([("N", "1", "BE")])) == [("N", "1", "BE")]
+    with pytest.raises(avro_codec.AvroDecodeError):  # this reader wants a name
+        avro_codec.CUSTOMER.decode(nullable.encode([(None, "1", "BE")]))
+
+
+def test_rewritten_topic_keeps_its_plays(spark):
+    """Made-up plays, and values that hold none."""
+    from playmetrics.sinks.encode import rewrite_avro
+    from playmetrics.sources.avro_topics import decode_messages
+
+    codec = avro_codec.RecordCodec("Played", [("performer", ["null", "string"]), ("title", "string"), ("customerId", ["null", "string"]), ("sequence", "int")])
+    values = [avro_codec.PLAYED.encode([(1, "", "t", "a", "b"), (2, "c", "u", "a", "b")]), None, b"Obj"]
+    df = spark.createDataFrame([(v, "t", 0, i, T0) for i, v in enumerate(values)], "value binary, topic string, partition int, offset long, timestamp timestamp")
+    new = rewrite_avro(df, "Played", codec, {"performer": "artist"}, ["customerId"])
+    rows = decode_messages(new, "PlayedByAny").orderBy("offset", "record").collect()
+    assert [(r["sequence"], r["customerId"], r["title"], r["artist"], r["album"], r["reason"]) for r in rows] == [
+        (1, None, "t", "a", None, None), (2, "c", "u", "a", None, None), (None,) * 5 + ("null",), (None,) * 5 + ("malformed",)]
+
+
 def test_avro_files_readable_by_spark(spark, tmp_path):
     """Containers written by the codec are valid Avro files for Spark's own reader."""
     records = [(1, "c1", "Title é", "A", "B"), (2, "", "", "", "")]

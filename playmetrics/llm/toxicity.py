@@ -1,262 +1,208 @@
 """Toxicity of texts from two class-conditional language models.
 
-Both models give the next character of a word from the characters before it, with
-absolute discounting: n-grams keep what their count exceeds the discount by, and the
-discounted mass falls back to counts shared by both classes.  The discount of a class
-is in proportion to its size, so expressions too rare to judge look the same to both
-models.  A text is scored by its most toxic passage: the largest difference of the two
-log-likelihoods per character over any window of fixed length.
-
-The models are a table that grows with the corpus.  Documents are scored in blocks: the
-contexts that occur in a block are joined to the table, and only their n-grams are sent
-to the block, so no machine ever holds the whole table.
+Both models are Kneser-Ney models of words.  A word keeps what its count in the class
+exceeds the discount by.  The discounted mass falls back to continuation counts, the number
+of different words that a word follows, which both classes share.  A word that is rare in
+both classes therefore looks the same to both models, however odd it is.
+
+A text is scored by its most toxic passage: the largest difference of the two
+log-likelihoods per word over any window of fixed length.  Only words with evidence need a
+ratio of their own.  Their table is bounded by the number of labelled texts that are learnt
+from, so it is sent to every task, and scoring moves no text between machines.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from playmetrics.session import saved
 
-ORDER = 5
-WINDOW = 8
-DISCOUNT = 5.0
-BLOCK = 1 << 20
-SCORED_TOGETHER = 8 << 20  # characters of documents that share one request to the table
-SLOT_BITS = 16
-TOGETHER, EXCESS = "_scored_together", "_excess"
-SLOPE = 12.0
-BINS, LOW, HIGH = 800, -4.0, 4.0
-WORD_SIGNS = np.array([chr(c).isalnum() for c in range(1 << 16)])
-
-
-def _characters(text: str) -> np.ndarray:
-    """Code points of the lower-cased words, one space between words and at both ends."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), "<u4")
-    word = (codes >= len(WORD_SIGNS)) | WORD_SIGNS[np.minimum(codes, len(WORD_SIGNS) - 1)]
-    first_gap = np.concatenate(([True], word[:-1]))
-    return np.where(word, codes, 32)[word | first_gap].astype(np.uint64)
-
-
-def _digests(codes: np.ndarray, size: int) -> np.ndarray:
-    """64-bit digest of every run of `size` characters."""
-    count = max(0, len(codes) - size + 1)
-    hashed = np.zeros(count, np.uint64)
-    for i in range(size):
-        hashed = (hashed ^ codes[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
-        hashed ^= hashed >> np.uint64(31)
-    return hashed
-
-
-def _ngrams(text: str | None, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """N-gram and context digests of a text, a block of characters at a time."""
-    text = text or ""
-    for at in range(0, len(text), BLOCK):
-        codes = _characters(text[at:at + BLOCK + 4 * WINDOW])
-        grams = _digests(codes, order)
-        if len(grams):
-            yield grams, _digests(codes, order - 1)[:len(grams)]
-
-
-class _Lookup:
-    """Values by 64-bit key: one look at a slot, and a search among the keys that share one."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        bits = max(SLOT_BITS, int(len(keys)).bit_length() + 2)
-        self.shift = np.uint64(64 - bits)
-        self.keys, self.values = np.append(keys, np.uint64(0)), np.append(values, np.nan)
-        self.slots = np.full(1 << bits, len(keys), np.int32)
-        home = keys >> self.shift
-        self.slots[home] = np.arange(len(keys), dtype=np.int32)
-        others = np.flatnonzero(self.slots[home] != np.arange(len(keys)))
-        others = others[np.argsort(keys[others])]
-        self.other_keys, self.other_values = keys[others], values[others]
-
-    def __call__(self, asked: np.ndarray) -> np.ndarray:
-        """The value of every key; NaN for unknown ones."""
-        at = self.slots[asked >> self.shift]
-        hit = self.keys[at] == asked
-        found = np.where(hit, self.values[at], np.nan)
-        if len(self.other_keys):
-            missed = np.flatnonzero(~hit)
-            place = np.minimum(np.searchsorted(self.other_keys, asked[missed]), len(self.other_keys) - 1)
-            found[missed] = np.where(self.other_keys[place] == asked[missed], self.other_values[place], np.nan)
-        return found
+DISCOUNT = 3
+WINDOW = 3
+LABELLED_ROWS = 200_000
+BLOCK = 1 << 20  # characters of a text that are split into words at once
+HELD = 500_000  # different words that a task adds up before it hands them on
+SLOPE = 3.0
+BINS, LOW, HIGH = 1200, -6.0, 12.0
+#: Words are cut after six letters, so inflected forms count together and scripts without spaces have words too.
+WORD = re.compile(r"[^\W_]{1,6}")
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """Log-likelihood ratios by context, and the ratio from which a text is toxic.
+def _word_blocks(text: str | None) -> Iterator[list[str]]:
+    """The lower-cased words of a text, a bounded number of characters at a time."""
+    text, at = text or "", 0
+    while at < len(text):
+        end = text.rfind(" ", at + 1, at + BLOCK) if at + BLOCK < len(text) else len(text)
+        end = end if end > 0 else at + BLOCK
+        yield WORD.findall(text[at:end].lower())
+        at = end
 
-    `weights` has the columns context, gram and ratio: a row for every n-gram with evidence,
-    and one without a gram for all others after a context, unless these tell nothing.
-    """
 
-    weights: DataFrame
-    threshold: float = HIGH
-    order: int = ORDER
-
-
-def _excess_of(text: str | None, order: int, known: _Lookup, fallback: _Lookup) -> float:
-    """Largest mean log-likelihood ratio over a window; the lowest value for texts without words."""
-    best = LOW
-    for grams, contexts in _ngrams(text, order):
-        ratio = known(grams)
-        unknown = np.flatnonzero(np.isnan(ratio))
-        ratio[unknown] = np.nan_to_num(fallback(contexts[unknown]))
-        total = np.concatenate(([0.0], np.cumsum(ratio)))
-        width = min(WINDOW, len(ratio))
-        best = max(best, float((total[width:] - total[:-width]).max()) / WINDOW)
+class _Ratios(dict):
+    """Log-likelihood ratios by word; all words without evidence share one."""
+
+    def __init__(self, ratios: dict[str, float], other: float):
+        super().__init__(ratios)
+        self.other = other
+
+    def __missing__(self, word: str) -> float:
+        return self.other
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Log-likelihood ratios of words, and the mean ratio from which a passage is toxic."""
+
+    ratios: dict[str, float] = field(default_factory=dict)
+    other: float = 0.0
+    threshold: float = HIGH + 1
+
+
+def _excess_of(text: str | None, ratios: _Ratios) -> float:
+    """Largest mean ratio over a window; the lowest value for texts without words."""
+    best, last = LOW, np.zeros(0)
+    for words in _word_blocks(text):
+        found = np.concatenate((last, np.fromiter(map(ratios.__getitem__, words), float, len(words))))
+        if len(found):
+            width = min(WINDOW, len(found))
+            total = np.concatenate(([0.0], np.cumsum(found)))
+            best = max(best, float((total[width:] - total[:-width]).max()) / width)
+            last = found[-(WINDOW - 1):]
     return best
 
 
-def ngram_counts(labelled: DataFrame, order: int = ORDER) -> DataFrame:
-    """Texts of either class that hold each n-gram: columns gram, context, ordinary, toxic.
+def word_counts(labelled: DataFrame) -> DataFrame:
+    """Texts of either class that hold each word: columns word, ordinary, toxic.
 
-    A text counts once for an n-gram (once per million characters), so a repetitive one
-    has no more say than others.  Tasks add up a million n-grams at a time.
+    A text counts once for a word, so a repetitive one has no more say than others.
     """
 
-    def added(parts: list[tuple[np.ndarray, np.ndarray, int]]) -> pd.DataFrame:
-        grams, at, where = np.unique(np.concatenate([g for g, _, _ in parts]), return_index=True, return_inverse=True)
-        contexts = np.concatenate([c for _, c, _ in parts])[at]
-        toxic = np.bincount(where, np.repeat([t for _, _, t in parts], [len(g) for g, _, _ in parts]), len(grams)).astype(np.int64)
-        return pd.DataFrame({"gram": grams.view(np.int64), "context": contexts.view(np.int64),
-                             "ordinary": np.bincount(where, minlength=len(grams)) - toxic, "toxic": toxic})
+    def rows(counts: tuple[Counter, Counter]) -> pd.DataFrame:
+        words = list(counts[0] | counts[1])
+        return pd.DataFrame({"word": words} | {k: [c[w] for w in words] for k, c in zip(("ordinary", "toxic"), counts)})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, size = [], 0
+        counts = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                for grams, contexts in _ngrams(text, order):
-                    found, at = np.unique(grams, return_index=True)
-                    parts.append((found, contexts[at], int(toxic)))
-                    size += len(found)
-                if size > BLOCK:
-                    yield added(parts)
-                    parts, size = [], 0
-        if parts:
-            yield added(parts)
-
-    parts = labelled.select("text", "toxic").mapInPandas(run, "gram long, context long, ordinary long, toxic long")
-    return parts.groupBy("gram", "context").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-
-
-def _weights(counts: DataFrame, cuts: dict[str, float]) -> DataFrame:
-    """The table of a `ToxicityModel` from n-gram counts and the discount of each class."""
-    evidence = (F.col("ordinary") > cuts["ordinary"]) | (F.col("toxic") > cuts["toxic"])
-    sums = [f(kind) for kind, cut in cuts.items() for f in (
-        lambda k: (F.sum(k) + 0.5).alias(f"{k}_total"),
-        lambda k, cut=cut: (F.sum(F.least(F.col(k).cast("double"), F.lit(cut))) + 0.5).alias(f"{k}_spare"))]
-    contexts = counts.groupBy("context").agg(*sums, F.sum(F.col("ordinary") + F.col("toxic")).alias("both"))
-    shared = (F.col("ordinary") + F.col("toxic") + 0.02) / (F.col("both") + 1)
-    known = lambda k: F.log((F.greatest(F.col(k) - F.lit(cuts[k]), F.lit(0.0)) + F.col(f"{k}_spare") * shared) / F.col(f"{k}_total"))
-    back = lambda k: F.log(F.col(f"{k}_spare") / F.col(f"{k}_total"))
-    # An n-gram without evidence has its context's fallback ratio, so it needs no row of its own.
-    return contexts.select("context", F.lit(None).cast("long").alias("gram"), (back("toxic") - back("ordinary")).alias("ratio")).where("ratio <> 0").unionByName(
-        counts.where(evidence).join(contexts, "context").select("context", "gram", (known("toxic") - known("ordinary")).alias("ratio")))
-
-
-def train(labelled: DataFrame, order: int = ORDER, discount: float = DISCOUNT) -> ToxicityModel:
-    """Fit the two models on all rows of `labelled` (`text`, `toxic` 0 or 1, `fold` 0 to 3).
-
-    Folds 0 to 2 give the counts, fold 3 the threshold with the best F1.  The driver only
-    sees two sums and a histogram.  Without examples of both classes in either part,
-    nothing is judged toxic.
+                counts[toxic].update(set().union(*_word_blocks(text)))
+                if len(counts[0]) + len(counts[1]) > HELD:
+                    yield rows(counts)
+                    counts = Counter(), Counter()
+        if any(counts):
+            yield rows(counts)
+
+    parts = labelled.select("text", "toxic").mapInPandas(run, "word string, ordinary long, toxic long")
+    return parts.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
+
+def continuation_counts(labelled: DataFrame, words: list[str]) -> dict[str, int]:
+    """About how many different words each of `words` follows, over all texts of both classes."""
+    known = labelled.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(words)})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = known.value
+        for batch in batches:
+            pairs = set()
+            for text in batch["text"]:
+                before = ""
+                for block in _word_blocks(text):
+                    pairs.update(zip([before, *block], block))
+                    before = block[-1] if block else before
+            found = [(number[w], before) for before, w in pairs if w in number]
+            if found:
+                yield pd.DataFrame(found, columns=["word", "before"])
+
+    pairs = labelled.select("text").mapInPandas(run, "word int, before string")
+    counts = pairs.groupBy("word").agg(F.approx_count_distinct("before").alias("n"))
+    return {words[r["word"]]: r["n"] for r in counts.collect()}  # at most one row per word with evidence
+
+
+def train(labelled: DataFrame, discount: int = DISCOUNT) -> ToxicityModel:
+    """Fit the two models on `labelled` (`text`, `toxic` 0 or 1, `fold` 0 to 3).
+
+    Folds 0 to 2 give the counts, fold 3 the threshold with the best F1.  Without examples
+    of both classes in either part, nothing is judged toxic.
     """
-    counts = ngram_counts(labelled.where("fold < 3"), order).transform(saved)
-    sums = counts.agg(*[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in ("ordinary", "toxic")]).first().asDict()
-    weights = _weights(counts, {k: discount * n / max(1, sum(sums.values())) for k, n in sums.items()}).transform(saved)
-    model = ToxicityModel(weights, HIGH, order)
-    if not all(sums.values()):
-        return model
-
-    judged = _with_excess(labelled.where("fold = 3").select("toxic", "text").transform(saved), model)
-    spread = judged.select("toxic", F.floor((F.col(EXCESS) - LOW) * (BINS / (HIGH - LOW))).cast("int").alias("bin"))
+    learnt = labelled.where("fold < 3")
+    counts = word_counts(learnt).transform(saved)
+    evident = F.greatest("ordinary", "toxic") > discount
+    sums = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in {
+        "ordinary": F.col("ordinary"), "toxic": F.col("toxic"), "spare_ordinary": F.least("ordinary", F.lit(discount)),
+        "spare_toxic": F.least("toxic", F.lit(discount)), "rare": F.when(~evident, F.col("ordinary") + F.col("toxic"))}.items()]).first()
+    if not sums["ordinary"] or not sums["toxic"]:
+        return ToxicityModel()
+    known = counts.where(evident).toPandas()
+    follows = continuation_counts(learnt, known["word"].tolist())
+    shared = known["word"].map(follows).fillna(0).to_numpy() + 0.5
+    shared /= shared.sum() + sums["rare"]  # a rare word follows a new one each time
+    likely = {k: (np.maximum(known[k] - discount, 0) + sums[f"spare_{k}"] * shared) / sums[k] for k in ("ordinary", "toxic")}
+    ratios = dict(zip(known["word"], np.log(likely["toxic"] / likely["ordinary"])))
+    other = float(np.log(sums["spare_toxic"] / sums["toxic"] * sums["ordinary"] / sums["spare_ordinary"]))
+
+    excess = _excess(labelled, ToxicityModel(ratios, other))
+    judged = labelled.where("fold = 3").select("toxic", F.floor((excess - LOW) * (BINS / (HIGH - LOW))).cast("int").alias("bin"))
     bins = np.zeros((2, BINS + 1))
-    for r in spread.groupBy("toxic", "bin").count().collect():  # at most 2 x BINS rows
+    for r in judged.groupBy("toxic", "bin").count().collect():  # at most 2 x BINS rows
         bins[r["toxic"], min(max(r["bin"], 0), BINS)] += r["count"]
     if not bins.sum(axis=1).all():
-        return model
+        return ToxicityModel()
     caught = bins[:, ::-1].cumsum(axis=1)[:, ::-1]
     f1 = 2 * caught[1] / (caught.sum(axis=0) + bins[1].sum())
     best = np.flatnonzero(f1 >= f1.max() - 1e-9)
-    return ToxicityModel(weights, LOW + float(best.mean()) * (HIGH - LOW) / BINS, order)
+    return ToxicityModel(ratios, other, LOW + float(best.mean()) * (HIGH - LOW) / BINS)
 
 
-def _asked_contexts(order: int):
-    """A function for `mapInArrow` that lists the contexts in each block of documents."""
+def _excess(docs: DataFrame, model: ToxicityModel) -> Column:
+    """The log-likelihood ratio of the most toxic passage of `text`."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.ratios, model.other))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lately, asked = {}, {}
-        for batch in batches:
-            for block, text in zip(batch.column(TOGETHER).to_pylist(), batch.column("text").to_pylist()):
-                slots = lately.setdefault(block, np.zeros(1 << SLOT_BITS, np.uint64))
-                for _, contexts in _ngrams(text, order):
-                    home = contexts >> np.uint64(64 - SLOT_BITS)
-                    new = slots[home] != contexts
-                    slots[home[new]] = contexts[new]
-                    asked.setdefault(block, []).append(np.unique(contexts[new]))
-                if len(asked.get(block, [])) >= 1000:
-                    asked[block] = [np.unique(np.concatenate(asked[block]))]
-        for block, parts in asked.items():
-            contexts = np.unique(np.concatenate(parts)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(contexts), block, np.int64)), pa.array(contexts)], [TOGETHER, "context"])
-
-    return run
-
-
-def _with_excess(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of `docs` and the log-likelihood ratio of the most toxic passage of `text`."""
-    order = model.order
-    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    block = F.pmod(F.xxhash64(*[F.col(f"`{f.name}`") for f in docs.schema if f.dataType.typeName() not in ("map", "variant")]), F.lit(characters // SCORED_TOGETHER + 1))
-    placed = docs.withColumn(TOGETHER, block).repartition(TOGETHER)
-    asked = placed.mapInArrow(_asked_contexts(order), f"{TOGETHER} long, context long")
-    sent = asked.join(model.weights, "context").select(TOGETHER, "context", "gram", "ratio")
-
-    def judge(texts: pa.Table, weights: pa.Table) -> pa.Table:
-        context, gram, ratio = (weights.column(c).combine_chunks() for c in ("context", "gram", "ratio"))
-        has_gram = gram.is_valid().to_numpy(zero_copy_only=False)
-        ratio = ratio.to_numpy(zero_copy_only=False)
-        known = _Lookup(gram.drop_null().to_numpy().view(np.uint64), ratio[has_gram])
-        fallback = _Lookup(context.to_numpy(zero_copy_only=False)[~has_gram].view(np.uint64), ratio[~has_gram])
-        excess = [_excess_of(text.as_py(), order, known, fallback) for text in texts.column("text")]
-        return texts.drop_columns([TOGETHER]).append_column(EXCESS, pa.array(excess, pa.float64()))
-
-    schema = StructType([*docs.schema.fields]).add(EXCESS, DoubleType())
-    return placed.groupBy(TOGETHER).cogroup(sent.groupBy(TOGETHER)).applyInArrow(judge, schema)
+    @F.pandas_udf("double")
+    def excess(texts: pd.Series) -> pd.Series:
+        ratios = _Ratios(*shared.value)
+        return pd.Series([_excess_of(text, ratios) for text in texts], dtype=float)
+
+    return excess("text")
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of `docs`, `score` (0 to 1) and `predicted` (1 from 0.5 on)."""
-    value = 1 / (1 + F.exp(-SLOPE * (F.col(EXCESS) - model.threshold)))
-    scored = _with_excess(docs, model).withColumn("score", value).drop(EXCESS)
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    """All columns of `docs`, `score` (0 to 1) and `predicted` (1 from 0.5 on).
+
+    Null texts count as empty, and texts without words are never toxic.  Each row is judged
+    by its text alone, so repeated rows get equal scores; columns of `docs` that are named
+    like the two new ones are replaced.
+    """
+    value = 1 / (1 + F.exp(-SLOPE * (_excess(docs, model) - model.threshold)))
+    return docs.withColumn("score", value).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def harmless(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of `docs`, unchanged, whose text is not predicted to be toxic."""
-    return _with_excess(docs, model).where(F.col(EXCESS) < model.threshold).drop(EXCESS)
+    return docs.where(_excess(docs, model) < model.threshold)
 
 
-def held_out(doc_id: str = "doc_id"):
+def held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of all ids whose labels are kept for evaluation."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Training rows: labelled documents that are not held out, in four folds by id."""
+def labelled_documents(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
+    """Training rows: labelled documents that are not held out, in four folds by id.
+
+    Of more than `rows` labels, those with the lowest hash of their id are taken.  That
+    bounds the ids sent to every task, so that texts are picked where they are read.
+    """
     known = labels.where("toxic in (0, 1)").where(~held_out()).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id").select(
+    known = known.orderBy(F.xxhash64("doc_id")).limit(rows)
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(
         "text", "toxic", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 - 1).alias("fold"))
 
 

@@ -129,8 +129,9 @@ def continuation_counts(labelled: DataFrame, words: list[str]) -> dict[str, int]
 def train(labelled: DataFrame, discount: int = DISCOUNT) -> ToxicityModel:
     """Fit the two models on `labelled` (`text`, `toxic` 0 or 1, `fold` 0 to 3).
 
-    Folds 0 to 2 give the counts, fold 3 the threshold with the best F1.  Without examples
-    of both classes in either part, nothing is judged toxic.
+    Folds 0 to 2 give the counts, fold 3 the threshold with the best F1 among those that are
+    right at least as often as wrong.  Without one, or without examples of both classes in
+    either part, nothing is judged toxic.
     """
     learnt = labelled.where("fold < 3")
     counts = word_counts(learnt).transform(saved)
@@ -156,7 +157,9 @@ def train(labelled: DataFrame, discount: int = DISCOUNT) -> ToxicityModel:
     if not bins.sum(axis=1).all():
         return ToxicityModel()
     caught = bins[:, ::-1].cumsum(axis=1)[:, ::-1]
-    f1 = 2 * caught[1] / (caught.sum(axis=0) + bins[1].sum())
+    f1 = np.where(2 * caught[1] >= caught.sum(axis=0), 2 * caught[1] / (caught.sum(axis=0) + bins[1].sum()), 0)
+    if not f1.any():
+        return ToxicityModel()
     best = np.flatnonzero(f1 >= f1.max() - 1e-9)
     return ToxicityModel(ratios, other, LOW + float(best.mean()) * (HIGH - LOW) / BINS)
 

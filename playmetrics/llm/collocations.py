@@ -1,23 +1,25 @@
 """Phrases whose words occur together far more often than their parts would by chance.
 
-Every n-gram gets a Rabin-Karp fingerprint from prefix polynomials over words.  The words,
-then the word pairs, are counted by fingerprint, and what is frequent enough is kept as a
-bit table of fixed size.  A phrase can't be more frequent than its pairs, so a last pass
-over the texts looks only at places where all pairs are in the table.  There the words
-themselves are read and counted: two phrases that share a fingerprint stay apart, and only
-phrases that may be frequent ever leave a task as text.
+Every n-gram gets a Rabin-Karp fingerprint from prefix polynomials over words.  Words are
+counted by fingerprint, then pairs, then longer runs, and what is frequent enough is kept as
+a bit table of fixed size.  A phrase can't be more frequent than its parts, so each count
+covers only runs whose parts are in the table before.  A last pass over the texts reads the
+words at the places that are left and counts them as text: phrases that share a fingerprint
+stay apart, and only frequent ones are ever written out.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmetrics.llm.keyfilter import KeyFilter
 from playmetrics.session import saved
 
 LONGEST = 5
@@ -70,9 +72,13 @@ class Words:
         signs = np.random.default_rng([SEED, *lang.encode()]).integers(1, 1 << 63, 256, np.uint64)
         self.words = powers.hashes(signs[codes], self.starts, self.ends)
 
-    def together(self, size: int) -> np.ndarray:
-        """For each word, whether it and the next ones up to `size` lie in one piece."""
-        return self.piece[:max(0, len(self.piece) - size + 1)] == self.piece[size - 1:]
+    def places(self, size: int, shorter: KeyFilter | None) -> np.ndarray:
+        """Where `size` words of one piece begin, both of whose parts of `size` - 1 words may be frequent."""
+        one_piece = self.piece[:max(0, len(self.piece) - size + 1)] == self.piece[size - 1:]
+        if shorter is None:
+            return one_piece
+        known = shorter(self.fingerprints(size - 1))
+        return one_piece & known[:-1] & known[1:]
 
     def fingerprints(self, size: int) -> np.ndarray:
         """Of the `size` words from each word on."""
@@ -104,30 +110,13 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]:
         yield lang, Words(texts, lang, powers)
 
 
-class Frequent:
-    """Fingerprints that may be frequent: no frequent one is missing, few others are in."""
-
-    def __init__(self, counts: DataFrame, min_count: int, bits: int):
-        slot = F.shiftrightunsigned("fingerprint", 64 - bits)
-        marks = counts.where(F.col("n") >= min_count).groupBy(F.shiftright(slot, 6).alias("at")).agg(
-            F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fingerprint, {64 - bits}) & 63 as int))")).alias("marks"))
-        found = marks.toPandas()  # at most 2**(bits - 6) rows
-        self.shift = np.uint64(64 - bits)
-        self.table = np.zeros(1 << (bits - 6), np.uint64)
-        self.table[found["at"].to_numpy(np.int64)] = found["marks"].to_numpy(np.int64).view(np.uint64)
-
-    def __call__(self, fingerprints: np.ndarray) -> np.ndarray:
-        slot = fingerprints >> self.shift
-        return (self.table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def _fingerprint_counts(docs: DataFrame, size: int, usable: Callable[[Words], np.ndarray]) -> DataFrame:
-    """Occurrences of every run of `size` words whose first word is at a `usable` place."""
+def _fingerprint_counts(docs: DataFrame, size: int, shorter: Broadcast | None) -> DataFrame:
+    """Occurrences of every run of `size` words whose parts are among the frequent `shorter` ones."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, total = [], 0
         for _, words in _blocks(batches):
-            held.append(words.fingerprints(size)[usable(words)])
+            held.append(words.fingerprints(size)[words.places(size, shorter and shorter.value)])
             total += len(held[-1])
             if total >= HELD:
                 yield added(held)
@@ -152,25 +141,19 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    one = context.broadcast(Frequent(_fingerprint_counts(texts, 1, lambda w: slice(None)), min_count, filter_bits))
-
-    def pairs(words: Words) -> np.ndarray:
-        known = one.value(words.words)
-        return words.together(2) & known[:-1] & known[1:]
-
-    two = context.broadcast(Frequent(_fingerprint_counts(texts, 2, pairs), min_count, filter_bits))
+    frequent: list[Broadcast] = []  # by number of words
+    for size in range(1, longest + 1):
+        counts = _fingerprint_counts(texts, size, frequent[-1] if frequent else None)
+        frequent.append(context.broadcast(KeyFilter(counts.where(F.col("n") >= min_count), "fingerprint", filter_bits)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[str, Counter] = {}
         for lang, words in _blocks(batches):
             counts = held.setdefault(lang, Counter())
             counts[b""] += len(words.words)
-            counts.update(words.phrases(np.flatnonzero(one.value(words.words)), 1))
-            linked = pairs(words) & two.value(words.fingerprints(2))
-            run_on = linked
-            for size in range(2, longest + 1):
-                counts.update(words.phrases(np.flatnonzero(run_on), size))
-                run_on = run_on[:-1] & linked[size - 1:]
+            for size, known in enumerate(frequent, 1):
+                at = np.flatnonzero(words.places(size, None) & known.value(words.fingerprints(size)))
+                counts.update(words.phrases(at, size))
             if sum(map(len, held.values())) >= HELD // 4:
                 yield from map(rows, held.items())
                 held = {}

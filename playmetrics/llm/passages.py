@@ -19,10 +19,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmetrics.llm.keyfilter import KeyFilter
 from playmetrics.llm.spans import document_key, merged, without
 from playmetrics.session import saved
 
 MIN_WORDS = 8
+FILTER_BITS = 27
 _PLANE = [chr(c) for c in range(1 << 16)]
 SPACE = np.array([c.isspace() for c in _PLANE])
 CAPITAL = np.array([c.isupper() for c in _PLANE])
@@ -94,15 +96,26 @@ def runs(text: str | None, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.n
     return digests.view(np.int64), word[first], until
 
 
-def passage_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """One row per run: `digest`, `doc` (see `document_key`) and `span` (start << 32 | end, in characters)."""
+def passage_runs(docs: DataFrame, min_words: int = MIN_WORDS, wanted: KeyFilter | None = None) -> DataFrame:
+    """One row per run: `digest`, `doc` (see `document_key`) and `span` (start << 32 | end, in characters).
+
+    With `wanted`, runs whose digest is surely not in that filter are left out.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def chosen(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        digests, starts, ends = runs(text, min_words)
+        if shared.value is None:
+            return digests, starts, ends
+        keep = shared.value(digests.view(np.uint64))
+        return digests[keep], starts[keep], ends[keep]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
-                found = [runs(text, min_words) for text in part["text"]]
+                found = [chosen(text) for text in part["text"]]
                 sizes = [len(d) for d, _, _ in found]
                 yield pd.DataFrame({
                     "digest": np.concatenate([d for d, _, _ in found]),
@@ -121,15 +134,15 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     Digests are added up before they are shuffled, and the table of repeated ones is
     written before the join, so a passage that a third of all documents share is spread
-    over tasks.  The runs are computed anew for each step: that costs less than
-    keeping them.
+    over tasks.  The runs are computed anew for the join: that costs less than keeping
+    them, and only those that may be repeated leave their task.
     """
     repeated = (
         passage_runs(docs, min_words).groupBy("digest")
         .agg(F.count("*").alias("times"), F.min(F.struct("doc", "span")).alias("kept"))
         .where("times > 1").select("digest", "kept").transform(saved)
     )
-    later = passage_runs(docs, min_words).join(repeated, "digest").where(F.struct("doc", "span") > F.col("kept"))
+    later = passage_runs(docs, min_words, KeyFilter(repeated, "digest", FILTER_BITS)).join(repeated, "digest").where(F.struct("doc", "span") > F.col("kept"))
     return later.groupBy("doc").agg(F.collect_list("span").alias("spans"))
 
 

@@ -34,7 +34,7 @@ class WordEncoder:
     through the tokenizer whole.  Ids come as little-endian unsigned 32-bit bytes.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 250_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -29,7 +29,7 @@ DISCOUNT = 3
 WINDOW = 3
 LABELLED_ROWS = 200_000
 BLOCK = 1 << 20  # characters of a text that are split into words at once
-HELD = 500_000  # different words that a task adds up before it hands them on
+HELD = 100_000  # different words, or pairs, that a task adds up before it hands them on
 SLOPE = 3.0
 BINS, LOW, HIGH = 1200, -6.0, 12.0
 #: Words are cut after six letters, so inflected forms count together and scripts without spaces have words too.
@@ -109,17 +109,18 @@ def continuation_counts(labelled: DataFrame, words: list[str]) -> dict[str, int]
     known = labelled.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(words)})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = known.value
+        number, pairs = known.value, set()
         for batch in batches:
-            pairs = set()
             for text in batch["text"]:
                 before = ""
                 for block in _word_blocks(text):
-                    pairs.update(zip([before, *block], block))
+                    pairs.update((number[w], b) for b, w in zip([before, *block], block) if w in number)
                     before = block[-1] if block else before
-            found = [(number[w], before) for before, w in pairs if w in number]
-            if found:
-                yield pd.DataFrame(found, columns=["word", "before"])
+                if len(pairs) > HELD:
+                    yield pd.DataFrame(list(pairs), columns=["word", "before"])
+                    pairs = set()
+        if pairs:
+            yield pd.DataFrame(list(pairs), columns=["word", "before"])
 
     pairs = labelled.select("text").mapInPandas(run, "word int, before string")
     counts = pairs.groupBy("word").agg(F.approx_count_distinct("before").alias("n"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from playmetrics.plans import approx, count_topics, countries, customers, history, ingest, listening, operations, publish, tokens, windows
+from playmetrics.plans import approx, count_topics, countries, customers, history, ingest, listening, operations, publish, songs, tokens, windows
+from playmetrics.streaming import totals
 
 JOBS = {
     # ingest and publish
@@ -32,7 +33,10 @@ JOBS = {
     # listeners
     "listening_sessions": listening.listening_sessions,
     "trending_titles": listening.trending_titles,
+    "listener_retention": listening.listener_retention,
     # plays
+    "song_catalog": songs.song_catalog,
+    "title_totals_resized": totals.title_totals_resized,
     "play_history": history.play_history,
     "unknown_play_corrections": countries.unknown_play_corrections,
     # countries

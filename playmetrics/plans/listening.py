@@ -1,4 +1,4 @@
-"""How listeners behave over time: listening sessions, and titles on the rise.
+"""How listeners behave over time: listening sessions, titles on the rise, who comes back.
 
 Plays without a customer or a title are left out after counting (a null counts 0).  A
 filter on the parsed field would move below the parse, and each message be parsed twice.
@@ -66,3 +66,17 @@ def trending_titles(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
         .where((F.col("growth") > 0) & (F.col("day") > first_day))
     )
     return rank_within(grown, ["day"], "growth", k).select("day", "title", "plays", "plays_before", "growth", F.col("rank").cast("int"))
+
+
+def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the customers who first played on a day, how many played again on each later day.
+
+    A customer's days are gathered as a set, which tasks build before the shuffle: its size
+    depends on the time span, not on how much a shared account plays.
+    """
+    days = json_plays(spark, tables_dir).groupBy("customerId").agg(
+        F.collect_set(utc_day("ts")).alias("days"), F.count("customerId").alias("n")).where("n > 0")
+    first = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    groups = first.groupBy("first_day", F.date_diff("day", "first_day").alias("days_after")).agg(F.count(F.lit(1)).alias("customers"))
+    everyone = F.max("customers").over(Window.partitionBy("first_day"))  # the row of day 0 counts all of them
+    return groups.withColumn("share", F.col("customers") / everyone)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmetrics.functions.avro_codec import CUSTOMER, PLAYED
-from playmetrics.plans import approx, count_topics, countries, customers, history, ingest, listening, operations, publish, tokens, windows
+from playmetrics.plans import approx, count_topics, countries, customers, history, ingest, listening, operations, publish, songs, tokens, windows
 from playmetrics.schemas import ENVELOPE
+from playmetrics.sinks.tables import read_current
 from tests import brute as B
 
 
@@ -663,6 +664,46 @@ def test_trending_titles_start_on_the_first_day_with_a_title(spark, tmp_path):
     assert sorted((r["day"].day, r["title"], r["growth"]) for r in found) == [(3, "a", 1), (3, "b", 1)]
 
 
+def test_listener_retention(spark, tables):
+    days = defaultdict(set)
+    for p in B.json_plays(tables):
+        if p["customerId"] is not None:
+            days[p["customerId"]].add(p["ts"].date())
+    size = Counter(min(found) for found in days.values())
+    groups = Counter((min(found), (d - min(found)).days) for found in days.values() for d in found)
+    check(listening.listener_retention(spark, tables), [(first, after, n, n / size[first]) for (first, after), n in groups.items()])
+
+
+def catalog(plays: list[dict]) -> list[tuple]:
+    found = defaultdict(list)
+    for p in plays:
+        if p["title"] is not None:
+            found[songs.likeness(p["title"]), songs.likeness(p["artist"])].append(p)
+
+    def usual(group, field):
+        counts = Counter(p[field] for p in group if p[field] is not None)
+        return min(counts, key=lambda text: (-counts[text], text), default=None)
+
+    return [(*[usual(g, f) for f in ("title", "artist", "album")], len({(p["title"], p["artist"]) for p in g}), len(g)) for g in found.values()]
+
+
+def test_song_catalog(spark, tables):
+    check(songs.song_catalog(spark, tables), catalog(B.json_plays(tables)))
+
+
+def test_alike_spellings_are_one_song(spark, tmp_path):
+    """Spellings made up for the test."""
+    plays = [("Stra\u00dfe", "X", "b"), ("STRASSE", "x ", "a"), ("\u2003strasse\u0085", " X", None), ("Stra\u00dfe", None, None),
+             ("Caf\u00e9  Noir", "Y", None), ("CAFE\u0301\tNOIR", "Y", None), ("Cafe Noir", "Y", None), ("", None, "c"), (" ", None, "c"), ("I", "", None), ("\u0131", "", None)]
+    rows = [(None, json.dumps(dict(zip(("title", "artist", "album"), p))).encode(), "plays.json", 0, i, datetime(2025, 3, 1)) for i, p in enumerate(plays)]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{tmp_path}/play_json_messages.parquet")
+    want = [("STRASSE", " X", "a", 3, 3), ("Stra\u00dfe", None, None, 1, 1), ("CAFE\u0301\tNOIR", "Y", None, 2, 2), ("Cafe Noir", "Y", None, 1, 1),
+            ("", None, "c", 2, 2), ("I", "", None, 1, 1), ("\u0131", "", None, 1, 1)]
+    check(songs.song_catalog(spark, str(tmp_path)), want)
+    assert [songs.write_song_catalog(spark, str(tmp_path), f"{tmp_path}/songs") for _ in range(2)] == [1, 2]
+    check(read_current(spark, f"{tmp_path}/songs"), want)
+
+
 def test_country_counts_snapshot_json(spark, tables):
     known = defaultdict(list)
     for r in B.rows(tables, "customer_snapshot_lines"):

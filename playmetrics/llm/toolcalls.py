@@ -21,17 +21,24 @@ TYPES = {
 
 
 def steps(calls: DataFrame) -> DataFrame:
-    """Place of every call in its conversation's order of dependence: `step` from 0.
+    """Place of every call in its conversation's order of dependence: `step`.
 
     A call comes after all calls whose results it uses (`uses`, ids in the same
-    conversation; unknown ids don't matter).  Each round takes out the calls that wait for
-    nothing, so there are as many rounds as the longest chain has calls.  Calls that wait
-    for each other in a circle, and those that wait for them, have no step.
+    conversation; unknown ids don't matter).  A log normally has calls after what they use:
+    then (turn, call_id) is such an order, and every step is 0, however long its chains are.
+
+    Conversations with a call before one that it uses are ordered in rounds: each takes out
+    the calls that wait for nothing, so there are as many rounds as the longest of their
+    chains has calls, and `step` is the round.  Calls that wait for each other in a circle,
+    and those that wait for them, have no step.
     """
-    named = calls.select(*KEY)
-    waits = calls.select(*KEY, F.explode("uses").alias("used")).distinct()
-    known = named.withColumnRenamed("call_id", "used").distinct()
-    waits = waits.join(known, ["conv_id", "used"]).transform(saved)
+    named = calls.select(*KEY).distinct()
+    places = calls.groupBy(*KEY).agg(F.min(F.struct("turn", "call_id")).alias("place"))
+    waits = calls.select(*KEY, "turn", F.explode("uses").alias("used")).distinct()
+    waits = waits.join(places.select("conv_id", F.col("call_id").alias("used"), "place"), ["conv_id", "used"])
+    waits = waits.withColumn("early", F.struct("turn", "call_id") <= F.col("place")).transform(saved)
+    mixed = waits.where("early").select("conv_id").distinct()
+    waits = waits.join(mixed, "conv_id", "left_semi").select(*KEY, "used").transform(saved)
     rounds, left, number = [], waits.count(), 0
     while left:
         number += 1
@@ -44,12 +51,12 @@ def steps(calls: DataFrame) -> DataFrame:
             break
         left = now
     if not rounds:
-        return named.distinct().withColumn("step", F.lit(0))
+        return named.withColumn("step", F.lit(0))
     waited = rounds[0]
     for more in rounds[1:]:
         waited = waited.unionByName(more)
     waited = waited.groupBy(*KEY).agg(F.when(~F.bool_or(F.col("step").isNull()), F.max("step")).alias("step"), F.lit(True).alias("waited"))
-    return named.distinct().join(waited, KEY, "left").select(*KEY, F.when(F.col("waited"), F.col("step")).otherwise(0).alias("step"))
+    return named.join(waited, KEY, "left").select(*KEY, F.when(F.col("waited"), F.col("step")).otherwise(0).alias("step"))
 
 
 def _problems(arguments: Column, parameters: Column) -> Column:
@@ -97,6 +104,8 @@ def tool_messages(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Dat
     call is valid), message.  Order by (step, turn of the call, call_id, part) within a
     conversation: every result follows its call, and every call the results it uses.
     Messages are canonical JSON: sorted keys, no white space, so equal calls are equal text.
+    Arguments that aren't a JSON object stay in the message as the text they were, and null
+    fields are written as null.
 
     An id links its first call with its first result.  Exact repeats of these are left out;
     other calls and results under the same id, and all with a null conv_id or call_id, are
@@ -111,7 +120,7 @@ def tool_messages(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Dat
     placed = calls.join(steps(calls), KEY, "left").join(
         results.select(*KEY, F.lit(True).alias("has_result"), F.col("turn").alias("answered"), "content"), KEY, "left")
     placed = placed.unionByName(loose_calls, allowMissingColumns=True).join(schemas, "name", "left").withColumn(
-        "given", F.expr("try_variant_get(try_parse_json(arguments), '$', 'map<string,variant>')"))
+        "parsed", F.try_parse_json("arguments")).withColumn("given", F.try_variant_get("parsed", "$", "map<string,variant>"))
     problems = F.concat(
         F.when(F.col("fault").isNotNull(), F.array("fault")).when(F.col("step").isNull(), F.array(F.lit("circular uses"))).otherwise(F.array().cast("array<string>")),
         F.when(F.col("has_result").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
@@ -119,10 +128,10 @@ def tool_messages(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Dat
         .when(F.col("given").isNull(), F.array(F.lit("arguments are not an object")))
         .otherwise(_problems(F.col("given"), F.col("parameters"))),
     )
-    keys = F.array_sort(F.map_keys("given"))
-    canonical = F.map_from_arrays(keys, F.transform(keys, lambda k: F.element_at("given", k)))
-    call = F.to_json(F.struct(canonical.alias("arguments"), F.col("call_id").alias("id"), "name", F.lit("assistant").alias("role")))
-    answer = lambda content: F.to_json(F.struct(content.alias("content"), F.col("call_id").alias("id"), F.lit("tool").alias("role")))
+    arguments = F.when(F.col("given").isNotNull(), F.col("parsed")).otherwise(F.col("arguments").cast("variant"))
+    message = lambda *fields: F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    call = message(arguments.alias("arguments"), F.col("call_id").alias("id"), "name", F.lit("assistant").alias("role"))
+    answer = lambda content: message(content.alias("content"), F.col("call_id").alias("id"), F.lit("tool").alias("role"))
     part = lambda number, turn, message: F.struct(F.lit(number).alias("part"), turn.alias("turn"), message.alias("message"))
     parts = F.array(part(0, F.col("turn"), call), F.when(F.col("has_result"), part(1, F.col("answered"), answer(F.col("content")))))
     linked = placed.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 CALLS = "conv_id long, call_id string, turn long, name string, arguments string, uses array<string>"
 RESULTS = "conv_id long, call_id string, turn long, content string, name string"
@@ -68,5 +69,50 @@ def test_only_exact_repeats_are_left_out(spark):
     assert sorted(texts) == ["x"] * 4 + ["y"] * 3
 
 
+def test_nothing_is_lost_from_broken_arguments_and_null_contents(spark):
+    texts = ['{"text": "cut of', "[1, 2]", '"x"', "", None, "null", '{"text": "a", "text": "b"}', '{"text": null}']
+    rows = run(spark, [(1, str(i), i, "find", text, []) for i, text in enumerate(texts)], [(1, "0", 9, None, None)])
+    calls = [json.loads(r["message"]) for r in rows if r["part"] == 0]
+    assert [c["arguments"] for c in calls] == [*texts[:7], {"text": None}]
+    assert ["arguments are not an object" in r["problems"] for r in rows if r["part"] == 0] == [True] * 7 + [False]
+    assert [r["message"] for r in rows if r["part"] == 1] == ['{"content":null,"id":"0","role":"tool"}']
+
+
+def test_a_long_chain_in_the_order_of_the_log_needs_no_rounds(spark):
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("long chain", "")
+    rows = run(spark, [(1, f"{i:03}", i, "find", '{"text": "x"}', [f"{i - 1:03}"]) for i in range(500)], [])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [r["call_id"] for r in rows] == [f"{i:03}" for i in range(500)]
+    assert not any("circular uses" in r["problems"] for r in rows)
+    assert len(jobs.getJobIdsForGroup("long chain")) < 60
+
+
+def circular(uses: dict[str, set[str]]) -> set[str]:
+    """Calls that can never run, by running all others one at a time."""
+    left = dict(uses)
+    while ready := [c for c, used in left.items() if not used & left.keys()]:
+        del left[ready[0]]
+    return set(left)
+
+
+def test_random_graphs(spark):
+    draw = random.Random(5)
+    calls, graphs = [], {}
+    for conv in range(40):
+        names = [str(i) for i in range(draw.randint(1, 9))]
+        back = draw.random() < 0.5  # whether calls may use later ones
+        graphs[conv] = {n: {u for u in names if draw.random() < 0.25 and (back or int(u) < int(n))} for n in names}
+        calls += [(conv, n, int(n) // 2, "find", '{"text": "x"}', sorted(graphs[conv][n])) for n in names]
+    rows = run(spark, calls, [])
+    for conv, uses in graphs.items():
+        order = [r for r in rows if r["conv_id"] == conv]
+        stuck = circular(uses)
+        assert {r["call_id"] for r in order if "circular uses" in r["problems"]} == stuck
+        place = {r["call_id"]: i for i, r in enumerate(order)}
+        assert len(place) == len(uses)
+        assert all(place[u] < place[n] for n in uses.keys() - stuck for u in uses[n])
+
+
 def test_empty_tables(spark):
     assert run(spark, [], []) == []

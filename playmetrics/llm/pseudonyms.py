@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts, in Spark SQL functions alone.
 
-Card numbers, phone numbers, network addresses, dates, mail addresses and hexadecimal
-secrets are found by pattern and checked; each is then permuted within its own format by
+Card numbers, bank accounts, social security and phone numbers, network addresses, dates,
+mail addresses and hexadecimal secrets are found by pattern and checked; each is then permuted within its own format by
 a keyed Feistel network.  A permutation maps equal values to equal pseudonyms, so
 mentions of one person stay linked across documents, and never joins two values.
 """
@@ -17,18 +17,30 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 KEY_SETTING = "spark.playmetrics.pseudonymKey"
 
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
+EMAIL = r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){1,8}"
 IPV4 = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
-DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
+_HEX = "[0-9a-fA-F]{1,4}"
+IPV6 = rf"(?<![\w:])(?=[a-fA-F:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])"
+DATE = r"(?<![\d/-])\d{4}(?:-\d{2}-|/\d{2}/)\d{2}(?![\d/-])"
+MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+NAMED_MONTH = rf"(?<![\w.,-])\d{{1,2}} (?:{MONTHS}) \d{{4}}(?!\w)"
 YEAR_LAST = r"(?<![\d./-])\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4}(?!\d|[./-]\d)"
 _NEXT = r"[ .()/-]{0,2}\d"  # a digit of a phone number and the signs before it
 # Numbers of fixed length first, so that a number after them isn't taken for their end.
 ABROAD = rf"(?<!\w)\+(?:1(?:{_NEXT}){{10}}|3[34](?:{_NEXT}){{9}}|44(?:{_NEXT}){{10}}|[1-9](?:{_NEXT}){{7,14}})(?!\d)"
 PHONE = rf"{ABROAD}|(?<!\w)(?:\+?\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\)[ .-]?|\(?\d{{3}}\)?[ .-])\d{{3}}[ .-]\d{{4}}(?!\d)"
+# Without a country code: a leading zero (020 7946 0958), or ten digits that can be an area and a line.
+_ALONE = r"(?<![\w.,+-]|\d )"  # not the end of a longer number
+HOME = rf"{_ALONE}(?:0[1-9](?:[ .-]?\d){{8,9}}|[2-9]\d\d[2-9]\d{{6}})(?![\w-]|[ .,]\d)"
+SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
+ACCOUNT = r"(?<!\w)[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)"  # IBAN
 COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 DIGITS = r"(?<!\w)\d[\d -]{11,}\d(?!\w)"  # numbers in a row, among which card numbers are looked for
 SECRET = r"(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w)"
-NUMBERS = rf"(?=[\d+(])(?:{IPV4}|{DATE}|{YEAR_LAST}|{PHONE}|{SECRET})|(?=[a-fA-F]){SECRET}"  # cheap first signs
+NUMBERS = (  # cheap first signs
+    rf"(?=[\d+(])(?:{IPV4}|{DATE}|{YEAR_LAST}|{NAMED_MONTH}|{SOCIAL}|{PHONE}|{HOME}|{IPV6}|{SECRET})"
+    rf"|(?=[a-fA-F])(?:{IPV6}|{SECRET})|(?=[A-Z]{{2}}\d\d){ACCOUNT}"
+)
 
 FIRST_DAY = "1900-01-01"
 DAYS = (319, 229)  # 319 * 229 = 73,049 days: 1900-01-01 to 2099-12-31
@@ -198,22 +210,70 @@ def _cards_among(numbers: Column, key: Column) -> Column:
         F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: card_at(parts, i)), lambda cards: replaced(parts, cards)))
 
 
+def _social(key: Column, value: Column) -> Column:
+    """Permute the social security numbers that can be given out (898 areas, 99 groups, 9,999 serials)."""
+    part = lambda i: F.split(value, "-")[i].cast("int")
+    area = part(0) - F.when(part(0) > 666, 2).otherwise(1)
+    pair = _permute_pair(key, "social", area, (part(1) - 1) * 9999 + part(2) - 1, (F.lit(898), F.lit(99 * 9999)))
+    return _let(pair, lambda p: F.format_string(
+        "%03d-%02d-%04d", p["left"] + F.when(p["left"] >= 665, 2).otherwise(1), F.floor(p["right"] / 9999) + 1, F.pmod(p["right"], F.lit(9999)) + 1))
+
+
+def _account_check(country: Column, account: Column) -> Column:
+    """The two check digits of an IBAN."""
+    text = F.concat(account, country, F.lit("00"))
+
+    def add(rest: Column, i: Column) -> Column:
+        value = F.instr(F.lit(ALPHABETS[0] + ALPHABETS[2]), F.substring(text, i, F.lit(1))) - 1
+        return F.pmod(rest * F.when(value > 9, 100).otherwise(10) + value, F.lit(97))
+
+    return F.lpad((98 - F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(0), add)).cast("string"), 2, "0")
+
+
+def _account(key: Column, value: Column) -> Column:
+    """Permute the IBANs of one country with letters in the same places.
+
+    In groups of four, the match can run on into a word or number behind the IBAN, so the
+    longest beginning with right check digits counts.
+    """
+    groups = F.split(value, " ")
+    squeezed = lambda n: F.array_join(F.slice(groups, 1, n), "")
+    country = F.substring(value, 1, 2)
+    right = lambda n: _let(squeezed(n), lambda t: F.substring(t, 3, 2) == _account_check(country, F.substring(t, F.lit(5), F.length(t))))
+    lengths = F.filter(F.sequence(F.size(groups), F.least(F.size(groups), F.lit(4))), right)
+
+    def new(n: Column) -> Column:
+        account = _let(squeezed(n), lambda t: _permute_text(key, "account", F.substring(t, F.lit(5), F.length(t))))
+        whole = _let(account, lambda a: F.concat(country, _account_check(country, a), a))
+        spaced = F.when(F.size(groups) > 1, F.regexp_replace(whole, "(.{4})(?=.)", "$1 ")).otherwise(whole)
+        return F.array_join(F.concat(F.array(spaced), F.slice(groups, n + 1, F.size(groups))), " ")
+
+    return F.coalesce(F.get(F.transform(F.slice(lengths, 1, 1), new), F.lit(0)), value)
+
+
+def _mail(key: Column, value: Column) -> Column:
+    """Permute the names in front of the @."""
+    name = F.substring_index(value, "@", 1)
+    return F.concat(_permute_text(key, "mail", name), F.substring(value, F.length(name) + 1, F.length(value)))
+
+
 def pseudonym(value: Column, key: Column) -> Column:
-    """The pseudonym of one match, or the match itself if it fails its check."""
+    """The pseudonym of one number, date or secret, or the match itself if it fails its check."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     digits = F.regexp_replace(value, r"\D", "")
     size = F.length(digits)
 
-    name = F.substring_index(value, "@", 1)
-    email = F.concat(_permute_text(key, "mail", name), F.substring(value, F.length(name) + 1, F.length(value)))
-
     octet = lambda i: F.split(value, r"\.")[i].cast("int")
     address = _permute_pair(key, "address", octet(0) * 256 + octet(1), octet(2) * 256 + octet(3), (F.lit(65536), F.lit(65536)))
     dotted = _let(address, lambda a: F.concat_ws(".", *[
         F.floor(a[s] / 256) if high else F.pmod(a[s], F.lit(256)) for s in ("left", "right") for high in (True, False)]))
     valid_address = (octet(0) < 256) & (octet(1) < 256) & (octet(2) < 256) & (octet(3) < 256)
 
-    date = F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date")
+    named, slashes = value.rlike("[A-Z]"), value.contains("/")
+    iso = F.try_to_timestamp(F.translate(value, "/", "-"), F.lit("yyyy-MM-dd"))
+    date = F.when(named, F.try_to_timestamp(value, F.lit("d MMMM yyyy"))).otherwise(iso).cast("date")
+    moved = _let(_permute_date(key, date), lambda d: F.when(named, F.date_format(d, "d MMMM yyyy"))
+                 .when(slashes, F.date_format(d, "yyyy/MM/dd")).otherwise(d.cast("string")))
 
     # The country code and the first digit of the area code stay: they decide whether a number is valid.
     code = F.when(value.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY, 0))).otherwise(0)
@@ -221,12 +281,13 @@ def pseudonym(value: Column, key: Column) -> Column:
         F.substring(digits, F.lit(1), size - moved), _permute_digits(key, "phone", F.substring(digits, size - moved + 1, moved)))))
 
     return (
-        F.when(value.contains("@"), email)
-        .when(whole(IPV4), F.when(valid_address, dotted).otherwise(value))
-        .when(whole(DATE), F.coalesce(_permute_date(key, date).cast("string"), value))
+        F.when(whole(IPV4), F.when(valid_address, dotted).otherwise(value))
+        .when(whole(DATE) | whole(NAMED_MONTH), F.coalesce(moved, value))
+        .when(whole(SOCIAL), _social(key, value))
+        .when(whole(ACCOUNT), _account(key, value))
         .when(whole(YEAR_LAST), F.coalesce(_permute_year_last(key, value), value))
-        .when(whole(SECRET), _secret(key, value))
-        .when(whole(PHONE) & ~value.rlike(r"^\d+$"), phone)
+        .when(whole(SECRET) | whole(IPV6), _secret(key, value))
+        .when((whole(PHONE) & ~value.rlike(r"^\d+$")) | whole(HOME), phone)
         .otherwise(value)
     )
 
@@ -240,14 +301,21 @@ def _secret(key: Column, value: Column) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """All columns of `docs` with personal data in `text` replaced by pseudonyms.
 
-    Values that fail their check (card numbers by their check digit, addresses and dates
-    by their range) stay as they are, as do null and empty texts.  The same key gives the
-    same pseudonyms in every run.
+    Values that fail their check (card and account numbers by their check digits, addresses
+    and dates by their range) stay as they are, as do null and empty texts.  The same key
+    gives the same pseudonyms in every run.  It reaches the tasks as data, so query plans
+    and event logs don't show it.
     """
-    named = _replaced(F.col("text"), F.col("text").contains("@"), EMAIL, lambda v: pseudonym(v, F.lit(key)))
-    cards = lambda part: _replaced(part, part.rlike(r"\d(?:[ -]?\d){12}"), DIGITS, lambda v: _cards_among(v, F.lit(key)))
-    done = docs.withColumn("text", named)
-    return done.withColumn("text", _replaced(F.col("text"), F.col("text").rlike("[0-9]"), NUMBERS, lambda v: pseudonym(v, F.lit(key)), cards))
+    column = "key"
+    while column in docs.columns:
+        column += "_"
+    keyed = docs.withColumn(column, docs.sparkSession.createDataFrame([(key,)], "key string").scalar())
+    secret = F.col(column)
+    named = _replaced(F.col("text"), F.col("text").contains("@"), EMAIL, lambda v: _mail(secret, v))
+    cards = lambda part: _replaced(part, part.rlike(r"\d(?:[ -]?\d){12}"), DIGITS, lambda v: _cards_among(v, secret))
+    done = keyed.withColumn("text", named)
+    done = done.withColumn("text", _replaced(F.col("text"), F.col("text").rlike("[0-9]"), NUMBERS, lambda v: pseudonym(v, secret), cards))
+    return done.drop(column)
 
 
 def _replaced(text: Column, worth_a_look: Column, pattern: str, new: Callable[[Column], Column], rest: Callable[[Column], Column] = lambda part: part) -> Column:

@@ -24,8 +24,6 @@ losing or repeating a record.
 
 from __future__ import annotations
 
-import bisect
-import json
 import logging
 from collections.abc import Callable, Iterator
 
@@ -329,51 +327,55 @@ ENRICHED = T.StructType(
         T.StructField("matched", T.BooleanType()),
     ]
 )
-CHANGES_STATE = T.StructType([T.StructField("changes", T.StringType())])
+#: A customer's changes in order, as one list per field.
+CHANGE_ORDER = ["ev_ms", "partition", "offset", "record"]
+CHANGE_FIELDS = [*CHANGE_ORDER, "name", "country"]
+CHANGES_STATE = "ev_ms array<bigint>, partition array<int>, offset array<bigint>, record array<int>, name array<string>, country array<string>"
 
 
 def _as_of_in_state(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per customer id: merge this batch's changes into the stored history, then
+    """Per customer id: merge this batch's changes into the stored ones, then
     give each of the batch's plays the latest change at or before its time."""
     pdf = pd.concat(list(frames), ignore_index=True)
-    history = json.loads(state.get[0]) if state.exists else []
-    changes = pdf[pdf["ev_kind"] == 0]
-    for r in changes.itertuples(index=False):
-        history.append([int(r.ev_ms), int(r.partition), int(r.offset), int(r.record), r.name, r.country])
-    history.sort(key=lambda c: c[:4])
-    plays = pdf[pdf["ev_kind"] == 1]
+    history = pd.DataFrame(dict(zip(CHANGE_FIELDS, state.get)) if state.exists else {f: [] for f in CHANGE_FIELDS})
+    arrived = pdf.loc[pdf["ev_kind"] == 0, CHANGE_FIELDS]
+    if len(arrived):
+        history = (pd.concat([history, arrived]) if len(history) else arrived).sort_values(CHANGE_ORDER, kind="stable", ignore_index=True)
+        lists = [history[f].astype("int64").tolist() for f in CHANGE_ORDER]
+        state.update((*lists, *[[None if pd.isna(v) else v for v in history[f]] for f in ("name", "country")]))
+    plays = pdf[pdf["ev_kind"] == 1].reset_index(drop=True)
     if len(plays):
-        times = [c[0] for c in history]
-        out = []
-        for r in plays.itertuples(index=False):
-            i = bisect.bisect_right(times, int(r.ev_ms)) - 1
-            c = history[i] if i >= 0 else None
-            out.append(
-                (r.partition, r.offset, r.record, pd.Timestamp(int(r.ev_ms), unit="ms", tz="UTC"),
-                 key[0] if c else r.customerId, r.title, r.artist,
-                 c[5] if c else UNKNOWN, c[4] if c else UNKNOWN, c is not None)
-            )
-        yield pd.DataFrame(out, columns=ENRICHED.fieldNames())
-    if len(changes):
-        state.update((json.dumps(history),))
-
-
-def enrich_as_of_stream(plays: DataFrame, changes: DataFrame) -> DataFrame:
+        latest = np.searchsorted(history["ev_ms"].to_numpy("int64"), plays["ev_ms"].to_numpy("int64"), side="right") - 1
+        found = history[["name", "country"]].reindex(latest).reset_index(drop=True)  # -1: no change yet
+        matched = pd.Series(latest >= 0)
+        yield pd.DataFrame({
+            **{f: plays[f] for f in ("partition", "offset", "record")}, "ts": pd.to_datetime(plays["ev_ms"], unit="ms", utc=True),
+            **{f: plays[f] for f in ("customerId", "title", "artist")}, "country": found["country"].where(matched, UNKNOWN),
+            "customerName": found["name"].where(matched, UNKNOWN), "matched": matched,
+        })
+
+
+def enrich_as_of_stream(plays: DataFrame, changes: DataFrame, spread: int = 4) -> DataFrame:
     """Streaming as-of enrichment: each play takes the latest change of its
     customer id (exact text) at or before its time among the changes that have
-    arrived so far.  Plays without an id skip the state entirely."""
-    common = ["ckey", "ev_kind", "ev_ms", "partition", "offset", "record", "customerId", "title", "artist", "name", "country"]
+    arrived so far.  Plays without an id skip the state entirely.
+
+    The plays of one customer are spread over ``spread`` groups, so that a shared account
+    with most of the plays doesn't wait for one task; each group keeps the customer's
+    changes.  A query keeps the number it was started with.
+    """
+    common = ["ckey", "slot", "ev_kind", "ev_ms", "partition", "offset", "record", "customerId", "title", "artist", "name", "country"]
+    none = F.lit(None).cast("string")
     ch = changes.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("ckey"), F.lit(0).alias("ev_kind"), F.unix_millis("ts").alias("ev_ms"), "partition", "offset", "record",
-        F.lit(None).cast("string").alias("customerId"), F.lit(None).cast("string").alias("title"),
-        F.lit(None).cast("string").alias("artist"), "name", "country",
+        F.col("id").alias("ckey"), F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("slot"), F.lit(0).alias("ev_kind"),
+        F.unix_millis("ts").alias("ev_ms"), "partition", "offset", "record",
+        none.alias("customerId"), none.alias("title"), none.alias("artist"), "name", "country",
     )
     keyed = plays.where(F.col("customerId").isNotNull()).select(
-        F.col("customerId").alias("ckey"), F.lit(1).alias("ev_kind"), F.unix_millis("ts").alias("ev_ms"), "partition", "offset",
-        "record", "customerId", "title", "artist", F.lit(None).cast("string").alias("name"),
-        F.lit(None).cast("string").alias("country"),
+        F.col("customerId").alias("ckey"), F.pmod(F.hash("partition", "offset", "record"), F.lit(spread)).alias("slot"), F.lit(1).alias("ev_kind"),
+        F.unix_millis("ts").alias("ev_ms"), "partition", "offset", "record", "customerId", "title", "artist", none.alias("name"), none.alias("country"),
     )
-    enriched = keyed.select(*common).unionByName(ch.select(*common)).groupBy("ckey").applyInPandasWithState(
+    enriched = keyed.select(*common).unionByName(ch.select(*common)).groupBy("ckey", "slot").applyInPandasWithState(
         _as_of_in_state, ENRICHED, CHANGES_STATE, "append", GroupStateTimeout.NoTimeout
     )
     keyless = plays.where(F.col("customerId").isNull()).select(

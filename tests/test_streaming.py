@@ -486,3 +486,28 @@ def test_scan_from_latest_delivers_what_arrives_later(spark, tmp_path):
     assert run() == [(0, 3), (0, 4), (1, 0)]
     write_messages(src, "c", [play_msg(5, 5, "c")])
     assert run() == [(0, 3), (0, 4), (0, 5), (1, 0)]
+
+
+def test_changes_in_state_serve_a_customer_with_most_plays(spark, tmp_path):
+    """Three batches of made-up changes and plays; each play sees the changes that have arrived by its batch."""
+    change, play = "id string, name string, country string", "customerId string, title string, artist string"
+    place = "partition int, offset long, record int, ts timestamp"
+    at = lambda second: datetime(2025, 3, 1, tzinfo=timezone.utc) + timedelta(seconds=second)
+    changes = [[("hot", "A", "BE", 0, 1, 0, at(100)), ("b", None, None, 0, 2, 0, at(5))], [],
+               [("hot", "A", None, 0, 3, 0, at(50)), ("hot", "B", "NL", 0, 5, 0, at(100)), ("hot", "C", "FR", 0, 4, 0, at(100))]]
+    plays = [[("hot" if i % 7 else ["b", "new", None][i % 3], f"t{i}", None, 1, 1000 * batch + i, 0, at(i)) for i in range(150)] for batch in range(3)]
+    known, want = [], []
+    for arrived, played in zip(changes, plays):
+        known += arrived
+        for customer, title, _, _, offset, _, ts in played:
+            fits = [c for c in known if c[0] == customer and c[6] <= ts]
+            last = max(fits, key=lambda c: (c[6], *c[3:6]), default=None)
+            want.append((offset, customer, title, *((last[2], last[1], True) if last else ("unknown", "unknown", False))))
+    for batch, (arrived, played) in enumerate(zip(changes, plays)):
+        spark.createDataFrame(arrived, f"{change}, {place}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/changes")
+        spark.createDataFrame(played, f"{play}, {place}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/plays")
+        read = lambda name, schema: spark.readStream.schema(f"{schema}, {place}").parquet(f"{tmp_path}/{name}")
+        enriched = jobs.enrich_as_of_stream(read("plays", play), read("changes", change), spread=3)
+        drain(jobs.start(enriched, f"hot_customer_{batch}", "append", jobs.FolderSink(f"{tmp_path}/out"), checkpoint=f"{tmp_path}/cp", trigger={"availableNow": True}))
+    found = jobs.read_batches(spark, f"{tmp_path}/out").select("offset", "customerId", "title", "country", "customerName", "matched")
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[0]) == want

@@ -16,8 +16,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     rounds grows with the logarithm of the longest path, whatever order the ids
     have.  The merged links and the labels are checkpointed between joins: lineage
     stays short, and both sides of each join are shuffled afresh, so adaptive
-    execution can split the partition of a node with very many links.  Null ends
-    and self links are ignored; an empty table gives an empty result.
+    execution can split the partition of a node with very many links.  No join is a
+    broadcast, so the driver never holds a table of nodes.  Null ends and self links
+    are ignored; an empty table gives an empty result.
     """
     links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct().transform(saved)
     labels = None
@@ -35,13 +36,13 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             labels = step.select("node", F.col("to").alias("root"))
         else:
             labels = (
-                labels.join(step.withColumnRenamed("node", "root"), "root", "left")
+                labels.join(step.withColumnRenamed("node", "root").hint("merge"), "root", "left")
                 .select("node", F.coalesce("to", "root").alias("root"))
                 .transform(saved)
             )
         links = (
-            links.join(step.select(F.col("node").alias("a"), F.col("to").alias("a2")), "a")
-            .join(step.select(F.col("node").alias("b"), F.col("to").alias("b2")), "b")
+            links.join(step.select(F.col("node").alias("a"), F.col("to").alias("a2")).hint("merge"), "a")
+            .join(step.select(F.col("node").alias("b"), F.col("to").alias("b2")).hint("merge"), "b")
             .where("a2 <> b2")
             .select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b"))
             .distinct()

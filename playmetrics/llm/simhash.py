@@ -92,7 +92,7 @@ def links(fps: DataFrame, max_distance: int = 2, segments: int = 5, pair_limit:
         for i, masks in enumerate(chains)
     ])).alias("k")).select("fp", "k.start", "k.key")
     sizes = keyed.groupBy("start", "key").count().where("count > 1").transform(saved)
-    grouped = keyed.join(sizes, ["start", "key"]).transform(saved)
+    grouped = keyed.join(sizes.hint("merge"), ["start", "key"]).transform(saved)
 
     small = grouped.where(F.col("count") <= pair_limit)
     differ = F.col("a").bitwiseXOR(F.col("b"))
@@ -105,7 +105,7 @@ def links(fps: DataFrame, max_distance: int = 2, segments: int = 5, pair_limit:
         within |= checks
     pairs = (
         small.select("start", "key", F.col("fp").alias("a"))
-        .join(small.select("start", "key", F.col("fp").alias("b")), ["start", "key"])
+        .join(small.select("start", "key", F.col("fp").alias("b")).hint("merge"), ["start", "key"])
         .where(F.col("a") < F.col("b")).where(within)
         .select("a", "b")
     )
@@ -130,18 +130,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     `component_id` is the smallest doc_id reachable over links of at most
     `max_distance` differing bits.  Null and word-free texts have fingerprint zero and
     are linked like any other; repeated rows stay repeated; other columns of `docs` are
-    not read.  An empty table gives an empty result.
+    not read.  An empty table gives an empty result.  Tables of fingerprints are joined by
+    sorting, never by a broadcast, which would pass them through the driver.
     """
     prints = fingerprints(docs, shingle_words).transform(saved)
     classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).transform(saved)
     roots = connected_components(links(classes.select("fp"), max_distance, segments))
     rooted = (
-        classes.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+        classes.join(roots.withColumnRenamed("node", "fp").hint("merge"), "fp", "left")
         .select("fp", "first_id", F.coalesce("root", "fp").alias("root")).transform(saved)
     )
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id")).transform(saved)
-    members = rooted.join(lowest, "root").select("fp", "component_id").transform(saved)
-    return prints.join(members, "fp", "left").select(
+    members = rooted.join(lowest.hint("merge"), "root").select("fp", "component_id").transform(saved)
+    return prints.join(members.hint("merge"), "fp", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from playmetrics.session import saved
 
 CAPACITY = 2048
+TEXTS_AT_ONCE = 256  # texts whose ids and new words a task holds together
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space for str.split, ordinary characters for the tokenizer
 
 
@@ -29,12 +31,13 @@ class WordEncoder:
     """Encode whole texts with a tokenizer that never joins words across white space.
 
     The ids of a word do not depend on its neighbours, so each distinct word is encoded
-    once and remembered (up to `max_words`, then the memory starts afresh).  Texts where
-    splitting or lower-casing by Python could differ from the tokenizer's own rules go
-    through the tokenizer whole.  Ids come as little-endian unsigned 32-bit bytes.
+    once and remembered.  Beyond `max_words`, only the half learnt first stays, as common
+    words turn up early.  Texts where splitting or lower-casing by Python could differ from
+    the tokenizer's own rules go through the tokenizer whole.  Ids come as little-endian
+    unsigned 32-bit bytes.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 250_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 150_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -73,10 +76,10 @@ class WordEncoder:
             known[word] = known[stem] + known[sign]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.words) > self.max_words:
-            self.words = {}
         out = []
         for text in texts:
+            if len(self.words) > self.max_words:
+                self.words = dict(islice(self.words.items(), self.max_words // 2))
             if "Σ" in text or "<|" in text or not unicodedata.is_normalized("NFC", text) or any(c in text for c in SEPARATORS):
                 out += self._raw([text])
                 continue
@@ -105,14 +108,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         encoder = shared.value.setdefault("encoder", None) or WordEncoder(shared.value["spec"])
         shared.value["encoder"] = encoder
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode([t or "" for t in batch["text"]])):
-                ids += last
-                rows += [
-                    (doc_id, i, i * capacity, len(part) // 4, part)
-                    for i, part in enumerate(ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity))
-                ]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                texts, rows = batch.iloc[first:first + TEXTS_AT_ONCE], []
+                for doc_id, ids in zip(texts["doc_id"], encoder.encode([t or "" for t in texts["text"]])):
+                    ids += last
+                    rows += [
+                        (doc_id, i, i * capacity, len(part) // 4, part)
+                        for i, part in enumerate(ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity))
+                    ]
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, piece int, start long, length long, ids binary")

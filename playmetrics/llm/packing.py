@@ -11,30 +11,35 @@ by their rank among the pieces of equal length.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmetrics.session import saved
 
 CAPACITY = 2048
-TEXTS_AT_ONCE = 256  # texts whose ids and new words a task holds together
+TEXTS_AT_ONCE = 1024  # texts whose ids a task holds together
+GROUP = 1 << 21  # characters of text whose words are looked up together
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space for str.split, ordinary characters for the tokenizer
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # without the apostrophe, which may belong to letters
 
 
 class WordEncoder:
     """Encode whole texts with a tokenizer that never joins words across white space.
 
     The ids of a word do not depend on its neighbours, so each distinct word is encoded
-    once and remembered.  Beyond `max_words`, only the half learnt first stays, as common
-    words turn up early.  Texts where splitting or lower-casing by Python could differ from
-    the tokenizer's own rules go through the tokenizer whole.  Ids come as little-endian
-    unsigned 32-bit bytes.
+    once and remembered, without the signs behind it: there are far fewer stems than words.
+    Beyond `max_words`, only the half learnt first stays, as common words turn up early.
+    Texts where splitting or lower-casing by Python could differ from the tokenizer's own
+    rules go through the tokenizer whole.  Ids come as little-endian unsigned 32-bit bytes.
     """
 
     def __init__(self, tokenizer_json: str, max_words: int = 150_000):
@@ -52,7 +57,7 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _letters(self, words: list[str], block: int = 1000) -> list[bytes]:
+    def _letters(self, words: list[str], block: int = 100) -> list[bytes]:
         """Ids of words made of letters alone, encoded in blocks and cut after each word end."""
         out = []
         blocks = [words[i:i + block] for i in range(0, len(words), block)]
@@ -64,31 +69,55 @@ class WordEncoder:
                 out += self._raw(part)
         return out
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words; one ordinary sign after a letter is a token of its own."""
-        known = self.words
-        cut = {w: (w[:-1], w[-1]) for w in words if w[-1] in ",.;:!?" and w[-2:-1].isalpha()}
-        new = [w for w in words.difference(cut).union(*cut.values()) if w not in known]
-        letters, others = [w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]
-        known.update(zip(letters, self._letters(letters)))
-        known.update(zip(others, self._raw(others)))
-        for word, (stem, sign) in cut.items():
-            known[word] = known[stem] + known[sign]
+    def _learn(self, words: list[str]) -> None:
+        letters, others = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        self.words.update(zip(letters, self._letters(letters)))
+        self.words.update(zip(others, self._raw(others)))
+
+    def _spelt(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words; ordinary signs behind a letter are tokens of their own."""
+        stems = pc.ascii_rtrim(words, SIGNS)
+        cut = pc.and_(pc.not_equal(stems, words), pc.utf8_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
+        behind = pc.replace_substring_regex(words.filter(cut), f"^.*[^{re.escape(SIGNS)}]", "")
+        signs = pc.replace_with_mask(pa.repeat(pa.scalar("", words.type), len(words)), cut, behind)
+        parts = pa.concat_arrays([pc.if_else(cut, stems, words), signs]).dictionary_encode()
+        found = pa.array(map(self.words.get, parts.dictionary.to_pylist()), pa.large_binary())
+        new = parts.dictionary.filter(found.is_null()).to_pylist()
+        self._learn(new)
+        found = pc.replace_with_mask(found, found.is_null(), pa.array(map(self.words.get, new), found.type))
+        ids = found.take(parts.indices)
+        if len(self.words) > self.max_words:
+            self.words = dict(islice(self.words.items(), self.max_words // 2))
+        return pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], pa.scalar(b"", ids.type))
+
+    def _joined(self, texts: list[str]) -> list[bytes]:
+        """Ids of lower-case texts."""
+        words = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+        distinct = words.values.dictionary_encode()
+        ids = self._spelt(distinct.dictionary).take(distinct.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        out = []
-        for text in texts:
-            if len(self.words) > self.max_words:
-                self.words = dict(islice(self.words.items(), self.max_words // 2))
+        out, held, size = [b""] * len(texts), {}, 0
+
+        def join() -> None:
+            for i, ids in zip(held, self._joined([*held.values()])):
+                out[i] = ids
+            held.clear()
+
+        for i, text in enumerate(texts):
             if "Σ" in text or "<|" in text or not unicodedata.is_normalized("NFC", text) or any(c in text for c in SEPARATORS):
-                out += self._raw([text])
+                out[i] = self._raw([text])[0]
                 continue
-            words = text.lower().split()
-            try:
-                out.append(b"".join(map(self.words.__getitem__, words)))
-            except KeyError:
-                self._learn(set(words).difference(self.words))
-                out.append(b"".join(map(self.words.__getitem__, words)))
+            held[i] = text.lower()
+            size += len(text)
+            if size > GROUP:
+                join()
+                size = 0
+        if held:
+            join()
         return out
 
 
@@ -103,23 +132,27 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         shared = docs.sparkSession.sparkContext.broadcast({"spec": f.read()})
     last = np.array([end_id], "<u4").tobytes()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker process keeps its copy of the broadcast, and with it the words learnt in earlier tasks.
         encoder = shared.value.setdefault("encoder", None) or WordEncoder(shared.value["spec"])
         shared.value["encoder"] = encoder
         for batch in batches:
             for first in range(0, len(batch), TEXTS_AT_ONCE):
-                texts, rows = batch.iloc[first:first + TEXTS_AT_ONCE], []
-                for doc_id, ids in zip(texts["doc_id"], encoder.encode([t or "" for t in texts["text"]])):
+                doc_ids, texts = batch.slice(first, TEXTS_AT_ONCE).columns
+                rows = []
+                for row, ids in enumerate(encoder.encode([t or "" for t in texts.to_pylist()])):
                     ids += last
                     rows += [
-                        (doc_id, i, i * capacity, len(part) // 4, part)
+                        (row, i, i * capacity, len(part) // 4, part)
                         for i, part in enumerate(ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity))
                     ]
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                row, *columns = zip(*rows)
+                kinds = pa.int32(), pa.int64(), pa.int64(), pa.binary()
+                yield pa.RecordBatch.from_arrays(
+                    [doc_ids.take(pa.array(row)), *map(pa.array, columns, kinds)], ["doc_id", "piece", "start", "length", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:

@@ -87,6 +87,18 @@ class Words:
         first = np.arange(max(0, len(self.words) - size + 1))
         return self.powers.hashes(self.words, first, first + size)
 
+    def frequent(self, tables: list[KeyFilter]) -> Iterator[tuple[int, np.ndarray]]:
+        """Where runs begin that may be frequent, for 1, 2, 3... words.
+
+        A rare run passes a table by chance, and the more often the fuller the table is, so
+        only runs whose parts have passed the table before are looked up.
+        """
+        passed = np.ones(len(self.words) + 1, bool)
+        for size, table in enumerate(tables, 1):
+            passed = self.places(size, None) & passed[:-1] & passed[1:]
+            passed[passed] = table(self.fingerprints(size)[passed])
+            yield size, np.flatnonzero(passed)
+
     def phrases(self, at: np.ndarray, size: int) -> Iterator[bytes]:
         return map(self.data.__getitem__, map(slice, self.starts[at].tolist(), self.ends[at + size - 1].tolist()))
 
@@ -151,8 +163,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
         for lang, words in _blocks(batches):
             counts = held.setdefault(lang, Counter())
             counts[b""] += len(words.words)
-            for size, known in enumerate(frequent, 1):
-                at = np.flatnonzero(words.places(size, None) & known.value(words.fingerprints(size)))
+            for size, at in words.frequent([table.value for table in frequent]):
                 counts.update(words.phrases(at, size))
             if sum(map(len, held.values())) >= HELD // 4:
                 yield from map(rows, held.items())

@@ -331,6 +331,7 @@ def test_per_partition_stream_time_matches_batch(spark, tmp_path):
     n = table.num_rows
     for i, a in enumerate(range(0, n, n // 3 + 1)):
         pq.write_table(table.slice(a, n // 3 + 1), os.path.join(src, f"part{i}.parquet"))
+        os.utime(os.path.join(src, f"part{i}.parquet"), (1_700_000_000 + i,) * 2)  # files written at once may share a time
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     drain(jobs.start_title_window_counts(message_stream(spark, src, max_files_per_trigger=1), out, checkpoint=cp,
                                          per_partition=True, trigger={"availableNow": True}))

@@ -10,6 +10,7 @@ stay apart, and only frequent ones are ever written out.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,9 +26,10 @@ from playmetrics.session import saved
 LONGEST = 5
 MIN_COUNT = 100
 BREAKS = b".,;:!?\n\x0b\x0c\r"
+PIECE_END = re.compile(f"[{BREAKS.decode()}]")
 FILTER_BITS = 26
-BLOCK = 1 << 21  # bytes of text that are hashed at once
-HELD = 1 << 21  # fingerprints, or phrases, that a task adds up before it hands them on
+BLOCK = 1 << 18  # characters of text that are hashed at once; the arrays for each take about 100 bytes
+HELD = 1 << 20  # fingerprints, or phrases, that a task adds up before it hands them on
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else c for c in range(256))
 KIND = np.array([1 if c == 32 else 2 if c in BREAKS else 0 for c in range(256)], np.uint8)
@@ -103,12 +105,21 @@ class Words:
         return map(self.data.__getitem__, map(slice, self.starts[at].tolist(), self.ends[at + size - 1].tolist()))
 
 
+def _parts(text: str) -> Iterator[str]:
+    """A text, cut about every `BLOCK` characters where a piece ends, as no phrase goes on there."""
+    begin = 0
+    while len(text) - begin > BLOCK and (end := PIECE_END.search(text, begin + BLOCK)):
+        yield text[begin:end.end()]
+        begin = end.end()
+    yield text[begin:]
+
+
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]:
     """The texts of a task by language, a bounded number of bytes at a time."""
     waiting: dict[str, list[str]] = {}
     sizes, powers = Counter(), Powers()
     for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
+        for lang, text in ((lang, part) for lang, text in zip(batch["lang"], batch["text"]) for part in _parts(text)):
             waiting.setdefault(lang, []).append(text)
             sizes[lang] += len(text) + 1
             if sizes[lang] >= BLOCK:
